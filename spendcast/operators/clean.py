@@ -225,3 +225,54 @@ def distinct_profile(df: DataFrame) -> DataFrame:
         .withColumn("kept_clean", F.col("distinct_values") != 1)
         .withColumn("kept_stacking", F.col("non_null_distinct") != 1)
     )
+
+
+def _variant_kind(value: Column) -> Column:
+    t = F.schema_of_variant(value)
+    return (
+        F.when(t == "STRING", "string")
+        .when(t == "BOOLEAN", "boolean")
+        .when(t == "VOID", F.lit(None).cast("string"))
+        .when(t.rlike("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"), "number")
+        .when(t.startswith("ARRAY"), "array")
+        .when(t.startswith("OBJECT"), "object")
+        .otherwise(F.lower(t))
+    )
+
+
+def json_key_paths(df: DataFrame, cells: Iterable[str], max_depth: int = 4) -> DataFrame:
+    """Leaf paths of JSON object cells with their value type and how many cells hold them.
+
+    One pass: each valid object cell is turned into (key, value) rows, and
+    nested objects are opened level by level in the same chain of generators,
+    down to max_depth levels. json_type is the one type of all non-null
+    values, 'mixed' for several, 'null' when every value is JSON null.
+    """
+    stacked = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("cell"), F.col(c).alias("text")) for c in cells])
+        ).alias("c")
+    ).select("c.cell", F.try_parse_json(F.trim(F.col("c.text"))).alias("v"), F.trim(F.col("c.text")).alias("t"))
+    rows = stacked.where(F.col("t").startswith("{") & F.col("t").endswith("}")).select(
+        "cell", F.explode(F.map_entries(F.try_variant_get(F.col("v"), "$", "map<string,variant>"))).alias("e")
+    ).select("cell", F.col("e.key").alias("path"), F.col("e.value").alias("value"))
+    for _ in range(max_depth - 1):
+        obj = F.try_variant_get(F.col("value"), "$", "map<string,variant>")
+        children = F.transform(
+            F.map_entries(obj),
+            lambda e: F.struct(F.concat(F.col("path"), F.lit("."), e["key"]).alias("path"), e["value"].alias("value")),
+        )
+        keep = F.array(F.struct(F.col("path").alias("path"), F.col("value").alias("value")))
+        rows = rows.select("cell", F.explode(F.when(obj.isNotNull(), children).otherwise(keep)).alias("n")).select(
+            "cell", "n.path", "n.value"
+        )
+    typed = rows.select("cell", "path", _variant_kind(F.col("value")).alias("kind"))
+    types = F.array_sort(F.collect_set("kind"))
+    return typed.groupBy("cell", "path").agg(types.alias("_types"), F.count(F.lit(1)).alias("rows")).select(
+        "cell",
+        "path",
+        F.when(F.size("_types") == 0, "null").when(F.size("_types") == 1, F.col("_types")[0]).otherwise("mixed").alias(
+            "json_type"
+        ),
+        F.col("rows").cast("bigint").alias("rows"),
+    )

@@ -15,6 +15,7 @@ from spendcast.functions.dates import calendar_features as calendar_cols
 from spendcast.functions.dates import day_of_week as weekday
 from spendcast.functions.dates import months_to_end as bucket
 from spendcast.operators import aggregate as A
+from spendcast.operators import encode as EN
 from spendcast.operators import features as FE
 from spendcast.operators import folds as FO
 from spendcast.plans.sessions import clean_sessions
@@ -314,3 +315,37 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar attributes and period flags of each distinct session date."""
     dates = FO.daily_counts(_sessions(spark, data_dir)).select("date")
     return dates.select("date", *calendar_cols(F.col("date")))
+
+
+# Encodings of the scoring features' modal levels.
+
+MODE_COLUMNS = ["device_operatingSystem_mode", "geoNetwork_country_mode", "channelGrouping_mode"]
+
+
+def label_encode_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring features' modes as codes in order of first appearance by visitor id."""
+    feats = scoring_features(spark, _sessions(spark, data_dir)).select(KEY, *MODE_COLUMNS)
+    return EN.label_encode(feats, MODE_COLUMNS, [KEY]).select(KEY, *MODE_COLUMNS)
+
+
+def dummy_encode_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring features' modes as 0/1 indicator columns, first sorted level left out."""
+    feats = scoring_features(spark, _sessions(spark, data_dir)).select(KEY, *MODE_COLUMNS)
+    return EN.dummy_encode(feats, MODE_COLUMNS)
+
+
+def encode_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold 2 (training), fold 1 (validation) and scoring rows encoded together."""
+    sessions = _sessions(spark, data_dir)
+    folds = fold_features(spark, sessions).where(F.col("fold").isin(1, 2))
+    train_valid = folds.select(F.when(F.col("fold") == 2, 1).otherwise(0).cast("int").alias("split"), KEY, *MODE_COLUMNS)
+    scoring = scoring_features(spark, sessions).select(F.lit(-1).cast("int").alias("split"), KEY, *MODE_COLUMNS)
+    rows = train_valid.unionByName(scoring)
+    coded = EN.label_encode(rows, MODE_COLUMNS, [(-F.col("split")).alias("neg_split"), F.col(KEY)])
+    return coded.select("split", KEY, *MODE_COLUMNS)
+
+
+def order_by_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1-based position of each scoring visitor in id text order."""
+    feats = scoring_features(spark, _sessions(spark, data_dir)).select(KEY)
+    return EN.row_positions(feats, [KEY], "position").select(KEY, "position")

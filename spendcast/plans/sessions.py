@@ -180,3 +180,8 @@ def reload_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_path(spark, "prepared")
     prepare_and_write(exports_in(spark, data_dir), f"{base}/clean_sessions", f"{base}/quarantine", f"{base}/stage")
     return reload_clean_sessions(spark, f"{base}/clean_sessions", restore_constants=False)
+
+
+def discover_json_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaf keys of the four JSON cells with their value types, from one pass."""
+    return C.json_key_paths(exports_in(spark, data_dir), list(S.JSON_CELLS))
