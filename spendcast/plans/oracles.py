@@ -1,5 +1,235 @@
-"""Reference SQL of queries, as DuckDB text over the tables registered as views."""
+"""Reference SQL of queries, as DuckDB text over the tables registered as views
+under their own names (visits_train, visits_test, oof_preds, forecasts, ...).
+
+Each statement restates what a job returns in plain SQL, independently of the
+Spark plan (semi joins and ranked windows instead of fused aggregates), and
+serves as a cross-check of the job. The clean-session base is shared and kept
+in clean_sessions.sql.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+CLEAN_SESSIONS_SQL = (Path(__file__).with_name("clean_sessions.sql")).read_text()
+
+# The six rolling folds and, per fold, the earliest (m) and latest (a) session
+# date observed inside the feature window.
+FOLD_WINDOWS_SQL = """,
+latest AS (SELECT max(date) AS d_max FROM clean),
+calendar AS (
+    SELECT i + 1 AS fold,
+           CASE WHEN i = 0 THEN d_max - 15
+                ELSE CAST(CAST(d_max - 15 AS TIMESTAMP) - to_months(2 * i) AS DATE) + 1 END AS target_end
+    FROM latest, range(6) t(i)
+),
+folds AS (
+    SELECT CAST(fold AS INTEGER) AS fold,
+           target_end - 61 - 47 - 167 AS feature_start,
+           target_end - 61 - 47 AS feature_end,
+           target_end - 61 AS target_start,
+           target_end
+    FROM calendar
+)"""
+
+FOLD_CALENDAR_SQL = CLEAN_SESSIONS_SQL + FOLD_WINDOWS_SQL + """
+SELECT fold, feature_start, feature_end, target_start, target_end FROM folds
+"""
+
+
+def _features_sql(windows_cte: str, with_target: bool) -> str:
+    numerics = [
+        "totals_hits", "totals_pageviews", "totals_bounces", "totals_newVisits", "totals_timeOnSite",
+        "totals_sessionQualityDim", "totals_transactions", "totals_transactionRevenue",
+        "totals_totalTransactionRevenue", "trafficSource_adwordsClickInfo_page", "customDimensions_index",
+    ]
+    flags = ["device_isMobile", "trafficSource_isTrueDirect", "trafficSource_adwordsClickInfo_isVideoAd"]
+    stats = []
+    for c in numerics:
+        stats.append(f"avg({c}) AS {c}_mean, CAST(coalesce(sum({c}), 0) AS BIGINT) AS {c}_sum")
+    for c in flags:
+        stats.append(f"avg(CAST({c} AS INTEGER)) AS {c}_mean, CAST(coalesce(sum(CAST({c} AS INTEGER)), 0) AS BIGINT) AS {c}_sum")
+    modes = ["device_operatingSystem", "geoNetwork_country", "channelGrouping"]
+    mode_ctes = "".join(
+        f""",
+mode_{c} AS (
+    SELECT fold, fullVisitorId, v AS {c}_mode FROM (
+        SELECT fold, fullVisitorId, v,
+               row_number() OVER (PARTITION BY fold, fullVisitorId ORDER BY n DESC, v) AS rn
+        FROM (SELECT fold, fullVisitorId, {c} AS v, count(*) AS n FROM used WHERE {c} IS NOT NULL GROUP BY ALL)
+    ) WHERE rn = 1
+)"""
+        for c in modes
+    )
+    mode_joins = "".join(f"\n    LEFT JOIN mode_{c} USING (fold, fullVisitorId)" for c in modes)
+    target = ",\n    coalesce(tgt.target, 0.0) AS target" if with_target else ""
+    target_join = "\n    LEFT JOIN tgt USING (fold, fullVisitorId)" if with_target else ""
+    return windows_cte + f""",
+observed AS (
+    SELECT f.fold, f.feature_start, f.feature_end, f.target_start, f.target_end,
+           min(c.date) AS m, max(c.date) AS a
+    FROM folds f JOIN clean c ON c.date BETWEEN f.feature_start AND f.feature_end
+    GROUP BY ALL
+),
+cohort AS (
+    SELECT DISTINCT o.fold, c.fullVisitorId
+    FROM observed o JOIN clean c ON c.date BETWEEN o.feature_start AND o.feature_end
+),
+used AS (
+    SELECT o.fold, o.a, c.* FROM observed o JOIN clean c ON c.date BETWEEN o.feature_start AND o.feature_end
+    UNION ALL
+    SELECT o.fold, o.a, c.* FROM observed o JOIN clean c
+        ON c.date >= CAST(CAST(o.m AS TIMESTAMP) - INTERVAL 7 MONTH AS DATE) AND c.date < o.m
+    WHERE EXISTS (SELECT 1 FROM cohort h WHERE h.fold = o.fold AND h.fullVisitorId = c.fullVisitorId)
+),
+stats AS (
+    SELECT fold, fullVisitorId,
+        {", ".join(stats)},
+        max(visitNumber) AS num_visits,
+        CAST(max(a) - max(date) AS INTEGER) AS recency,
+        count(date) AS frequency
+    FROM used GROUP BY fold, fullVisitorId
+),
+tgt AS (
+    SELECT o.fold, c.fullVisitorId, ln(1 + CAST(sum(c.totals_transactionRevenue) AS DOUBLE)) AS target
+    FROM observed o JOIN clean c ON c.date BETWEEN o.target_start AND o.target_end
+    GROUP BY ALL
+){mode_ctes}
+SELECT stats.*, {", ".join(f"{c}_mode" for c in modes)}{target}
+FROM stats{mode_joins}{target_join}
+"""
+
+
+FOLD_FEATURES_SQL = CLEAN_SESSIONS_SQL + _features_sql(FOLD_WINDOWS_SQL, with_target=True)
+
+# One forecast window ending 2026-01-01: target period is its last 62 days.
+FORECAST_WINDOW_SQL = """,
+folds AS (
+    SELECT 0 AS fold, DATE '2026-01-01' - 61 - 47 - 167 AS feature_start, DATE '2026-01-01' - 61 - 47 AS feature_end,
+           DATE '2026-01-01' - 61 AS target_start, DATE '2026-01-01' AS target_end
+)"""
+
+SCORING_FEATURES_SQL = (
+    "SELECT * EXCLUDE (fold) FROM (\n"
+    + CLEAN_SESSIONS_SQL
+    + _features_sql(FORECAST_WINDOW_SQL, with_target=False)
+    + ")"
+)
+
+COHORT_IDS_SQL = CLEAN_SESSIONS_SQL + FOLD_WINDOWS_SQL + """
+SELECT DISTINCT c.fullVisitorId
+FROM folds f JOIN clean c ON c.date BETWEEN f.feature_start AND f.feature_end
+WHERE f.fold = 1
+"""
+
+ATTACH_TARGET_SQL = CLEAN_SESSIONS_SQL + FOLD_WINDOWS_SQL + """,
+cohort AS (
+    SELECT DISTINCT c.fullVisitorId FROM folds f JOIN clean c ON c.date BETWEEN f.feature_start AND f.feature_end
+    WHERE f.fold = 1
+),
+spend AS (
+    SELECT c.fullVisitorId, sum(c.totals_transactionRevenue) AS revenue
+    FROM folds f JOIN clean c ON c.date BETWEEN f.target_start AND f.target_end
+    WHERE f.fold = 1 GROUP BY ALL
+)
+SELECT cohort.fullVisitorId, coalesce(ln(1 + CAST(spend.revenue AS DOUBLE)), 0.0) AS target
+FROM cohort LEFT JOIN spend USING (fullVisitorId)
+"""
+
+PREPARED_SESSIONS_SQL = CLEAN_SESSIONS_SQL + "SELECT * FROM clean\n"
+
+FILTER_DATE_WINDOW_SQL = CLEAN_SESSIONS_SQL + """
+SELECT fullVisitorId, visitId, visitNumber, date, totals_transactionRevenue
+FROM clean WHERE date BETWEEN DATE '2024-11-29' AND DATE '2025-05-15'
+"""
+
+VISITOR_PROFILE_SQL = CLEAN_SESSIONS_SQL + """,
+modes AS (
+    SELECT fullVisitorId,
+        (SELECT v FROM (SELECT geoNetwork_country AS v, count(*) AS n FROM clean c2
+                        WHERE c2.fullVisitorId = c1.fullVisitorId AND geoNetwork_country IS NOT NULL
+                        GROUP BY 1 ORDER BY n DESC, v LIMIT 1)) AS country_mode,
+        (SELECT v FROM (SELECT channelGrouping AS v, count(*) AS n FROM clean c2
+                        WHERE c2.fullVisitorId = c1.fullVisitorId AND channelGrouping IS NOT NULL
+                        GROUP BY 1 ORDER BY n DESC, v LIMIT 1)) AS channel_mode
+    FROM (SELECT DISTINCT fullVisitorId FROM clean) c1
+)
+SELECT fullVisitorId, min(date) AS first_date, max(date) AS last_date, count(*) AS sessions,
+       count(DISTINCT date) AS active_days, count(*) FILTER (WHERE totals_transactionRevenue > 0) AS paying_sessions,
+       CAST(coalesce(sum(totals_transactionRevenue), 0) AS BIGINT) AS revenue_sum,
+       ln(1 + CAST(coalesce(sum(totals_transactionRevenue), 0) AS DOUBLE)) AS log_revenue,
+       any_value(country_mode) AS country_mode, any_value(channel_mode) AS channel_mode
+FROM clean JOIN modes USING (fullVisitorId)
+GROUP BY fullVisitorId
+"""
+
+# Out-of-fold predictions with copies removed.
+DISTINCT_OOF = "(SELECT DISTINCT ON (model, fold, fullVisitorId) * FROM oof_preds)"
+
+RMSE_BY_FOLD_SQL = f"""
+SELECT fold, count(*) AS n, sqrt(avg((pred - real) * (pred - real))) AS rmse
+FROM {DISTINCT_OOF} WHERE model = 'gbt_base_v1' AND pred IS NOT NULL
+GROUP BY ROLLUP (fold)
+"""
+
+CLIPPING_EFFECT_SQL = f"""
+SELECT model, count(*) AS n,
+       sqrt(avg((pred - real) * (pred - real))) AS rmse_before,
+       sqrt(avg((greatest(pred, 0) - real) * (greatest(pred, 0) - real))) AS rmse_after,
+       sqrt(avg((pred - real) * (pred - real))) - sqrt(avg((greatest(pred, 0) - real) * (greatest(pred, 0) - real))) AS gain
+FROM {DISTINCT_OOF} WHERE pred IS NOT NULL
+GROUP BY model
+"""
+
+AVERAGE_FOLD_PREDICTIONS_SQL = """
+SELECT model, fullVisitorId,
+       CASE WHEN count(predictedLogRevenue) = count(*) THEN avg(greatest(predictedLogRevenue, 0)) END AS predictedLogRevenue
+FROM forecasts GROUP BY model, fullVisitorId
+"""
+
+BLEND_PREDICTIONS_SQL = f"""
+WITH avg_fold AS ({AVERAGE_FOLD_PREDICTIONS_SQL}),
+models AS (SELECT count(DISTINCT model) AS k FROM forecasts)
+SELECT fullVisitorId,
+       CASE WHEN count(predictedLogRevenue) = any_value(k) THEN avg(predictedLogRevenue) END AS predictedLogRevenue
+FROM avg_fold, models GROUP BY fullVisitorId
+"""
+
+OOF_MATRIX_SQL = f"""
+SELECT fold, fullVisitorId,
+       max(pred) FILTER (WHERE model = 'gbt_base_v1') AS gbt_base_v1,
+       max(pred) FILTER (WHERE model = 'gbt_base_v2') AS gbt_base_v2,
+       max(pred) FILTER (WHERE model = 'gbt_calendar_v1') AS gbt_calendar_v1,
+       max(pred) FILTER (WHERE model = 'gbt_dummy_v1') AS gbt_dummy_v1,
+       max(pred) FILTER (WHERE model = 'gbt_recent_v1') AS gbt_recent_v1,
+       arg_min(real, model) AS target
+FROM {DISTINCT_OOF}
+WHERE model IN ('gbt_base_v1', 'gbt_base_v2', 'gbt_calendar_v1', 'gbt_dummy_v1', 'gbt_recent_v1')
+GROUP BY fold, fullVisitorId
+"""
+
+ASSIGN_KFOLD_SQL = """
+SELECT fold, fullVisitorId,
+       CAST(CAST(('0x' || substr(md5('42:' || fold || ':' || fullVisitorId), 1, 8)) AS BIGINT) % 5 AS INTEGER) AS kfold
+FROM (SELECT DISTINCT fold, fullVisitorId FROM oof_preds)
+"""
 
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    """Query name -> DuckDB SQL restating its result."""
+    return {
+        "prepare_sessions": PREPARED_SESSIONS_SQL,
+        "fold_calendar": FOLD_CALENDAR_SQL,
+        "build_fold_features": FOLD_FEATURES_SQL,
+        "build_scoring_features": SCORING_FEATURES_SQL,
+        "cohort_ids": COHORT_IDS_SQL,
+        "attach_target": ATTACH_TARGET_SQL,
+        "filter_date_window": FILTER_DATE_WINDOW_SQL,
+        "visitor_lifetime_profile": VISITOR_PROFILE_SQL,
+        "rmse_by_fold": RMSE_BY_FOLD_SQL,
+        "clipping_effect": CLIPPING_EFFECT_SQL,
+        "average_fold_predictions": AVERAGE_FOLD_PREDICTIONS_SQL,
+        "blend_predictions": BLEND_PREDICTIONS_SQL,
+        "oof_matrix": OOF_MATRIX_SQL,
+        "assign_kfold": ASSIGN_KFOLD_SQL,
+    }
