@@ -33,12 +33,18 @@ def parse_exports(raw: DataFrame, cells: Mapping[str, T.StructType] = S.JSON_CEL
 
     reason is NULL for a valid row, else the first failing check in the order
     date, device, geoNetwork, totals, trafficSource, customDimensions.
+
+    The cell parses are produced by a one-row generator (inline of a one-element
+    array). Filters on the validity then stop above the generator instead of
+    being pushed below it, which would copy every parse into the filter and
+    parse each cell twice; filters on the raw columns and the date still move
+    below it, so rows outside a date range are dropped before any parse.
     """
-    cols = {"_date": parse_session_date(F.col("date"))}
-    for cell, cell_schema in cells.items():
-        cols[f"_p_{cell}"] = parse_object(F.col(cell), cell_schema)
-    cols["_p_customDimensions"] = parse_custom_dimensions(F.col("customDimensions"))
-    df = raw.withColumns(cols)
+    parses = [parse_object(F.col(cell), cell_schema).alias(f"_p_{cell}") for cell, cell_schema in cells.items()]
+    parses.append(parse_custom_dimensions(F.col("customDimensions")).alias("_p_customDimensions"))
+    df = raw.withColumn("_date", parse_session_date(F.col("date"))).select(
+        "*", F.inline(F.array(F.struct(*parses)))
+    )
     ok = {"date": F.col("_date").isNotNull()}
     for cell in cells:
         ok[cell] = object_is_valid(F.col(cell), F.col(f"_p_{cell}"))

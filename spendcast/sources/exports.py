@@ -40,6 +40,21 @@ def read_exports(spark: SparkSession, train_path: str, test_path: str, fmt: str
     return train.unionByName(test)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer splits than cores.
+
+    Parsing the JSON cells is the costly step; a few large files would leave
+    most cores idle. With many input splits (the usual case on a cluster)
+    nothing changes and no shuffle is added.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def exports_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both exports of a table folder holding visits_train and visits_test."""
-    return read_exports(spark, table_path(data_dir, "visits_train"), table_path(data_dir, "visits_test"))
+    return spread(read_exports(spark, table_path(data_dir, "visits_train"), table_path(data_dir, "visits_test")))
