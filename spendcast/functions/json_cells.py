@@ -44,19 +44,24 @@ def object_is_valid(text: Column, parsed: Column) -> Column:
     )
 
 
-def flatten_object(cell: str, parsed: Column, schema: T.StructType, valid: Column | None = None) -> list[Column]:
-    """One column per leaf, named <cell>_<key>[_<key>]; NULL for invalid cells."""
-    out = []
+def leaf_values(cell: str, parsed: Column, schema: T.StructType, valid: Column | None = None) -> dict[str, Column]:
+    """Flattened name -> value of every leaf; NULL where the cell is invalid."""
+    out = {}
     for path, dtype in json_leaves(schema):
         value = parsed
         for key in path:
             value = value.getField(key)
         if valid is not None:
             value = F.when(valid, value)
-        out.append(value.cast(dtype).alias(flat_name(cell, path)))
+        out[flat_name(cell, path)] = value.cast(dtype)
     return out
 
 
+def flatten_object(cell: str, parsed: Column, schema: T.StructType, valid: Column | None = None) -> list[Column]:
+    """One column per leaf, named <cell>_<key>[_<key>]; NULL for invalid cells."""
+    return [value.alias(name) for name, value in leaf_values(cell, parsed, schema, valid).items()]
+
+
 def parse_custom_dimensions(text: Column) -> Column:
     """Parse the custom-dimension list literal (single or double quotes)."""
     return F.from_json(text, CUSTOM_DIMENSIONS_SCHEMA, {"allowSingleQuotes": "true"})

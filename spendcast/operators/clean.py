@@ -20,6 +20,7 @@ from spendcast.functions.json_cells import (
     custom_dimensions_is_valid,
     first_custom_dimension,
     flatten_object,
+    leaf_values,
     object_is_valid,
     parse_custom_dimensions,
     parse_object,
@@ -42,18 +43,15 @@ def parse_exports(raw: DataFrame, cells: Mapping[str, T.StructType] = S.JSON_CEL
     """
     parses = [parse_object(F.col(cell), cell_schema).alias(f"_p_{cell}") for cell, cell_schema in cells.items()]
     parses.append(parse_custom_dimensions(F.col("customDimensions")).alias("_p_customDimensions"))
-    df = raw.withColumn("_date", parse_session_date(F.col("date"))).select(
-        "*", F.inline(F.array(F.struct(*parses)))
-    )
+    df = raw.select("*", parse_session_date(F.col("date")).alias("_date"), F.inline(F.array(F.struct(*parses))))
     ok = {"date": F.col("_date").isNotNull()}
     for cell in cells:
         ok[cell] = object_is_valid(F.col(cell), F.col(f"_p_{cell}"))
     ok["customDimensions"] = custom_dimensions_is_valid(F.col("customDimensions"), F.col("_p_customDimensions"))
-    df = df.withColumns({f"_ok_{name}": expr for name, expr in ok.items()})
     reason = F.lit(None).cast("string")
     for name in reversed(REASON_ORDER):
-        reason = F.when(~F.col(f"_ok_{name}"), F.lit(name)).otherwise(reason)
-    return df.withColumn("reason", reason)
+        reason = F.when(~ok[name], F.lit(name)).otherwise(reason)
+    return df.select("*", *[expr.alias(f"_ok_{name}") for name, expr in ok.items()], reason.alias("reason"))
 
 
 def quarantined_rows(parsed: DataFrame) -> DataFrame:
@@ -161,12 +159,39 @@ def flags_to_factors(df: DataFrame, flags: Iterable[str] = S.FLAGS) -> DataFrame
     return df.withColumns({name: F.col(name).cast("string") for name in flags if name in have})
 
 
+def fill_value(name: str, dtype: str, text: Iterable[str] = S.FILL_NA_TEXT, zero: Iterable[str] = S.FILL_ZERO,
+               true: Iterable[str] = S.FILL_TRUE, false: Iterable[str] = S.FILL_FALSE):
+    """The fill value of a column, typed like the column, or None without a rule."""
+    for names, value in ((text, "NA"), (zero, 0), (true, True), (false, False)):
+        if name in names:
+            return F.lit(value).cast(dtype)
+    return None
+
+
+def clean_column(name: str, value: Column, dtype: str, target: T.DataType) -> Column:
+    """One clean column from its flattened value: fill, then placeholders, then counter cast."""
+    fill = fill_value(name, dtype)
+    if fill is not None:
+        value = F.coalesce(value, fill)
+    if name in S.PLACEHOLDERS:
+        value = F.when(value.isin(S.PLACEHOLDERS[name]), F.lit("NA")).otherwise(value)
+    if name in S.COUNTERS and dtype == "string":
+        value = counter_to_long(value, name)
+    return value.cast(target).alias(name)
+
+
 def clean_sessions_from(parsed: DataFrame) -> DataFrame:
-    """The clean session table: valid rows, flattened, filled, replaced, cast."""
+    """The clean session table: valid rows, flattened, filled, replaced, cast.
+
+    Two projections: the first names every flattened value, the second
+    applies fill, placeholder and counter rules to those names, so each rule
+    refers to a column instead of repeating the extraction expression (which
+    keeps planning of this wide table fast). The optimizer merges both into
+    one projection for execution.
+    """
     flat = flatten_sessions(parsed.where(F.col("reason").isNull()))
-    flat = flat.drop(*[c for c in S.DROPPED_COLUMNS if c in flat.columns])
-    cleaned = cast_counters(replace_placeholders(fill_missing(flat)))
-    return cleaned.select([F.col(name).cast(dtype).alias(name) for name, dtype in S.clean_columns()])
+    types = dict(flat.dtypes)
+    return flat.select(*[clean_column(name, F.col(name), types[name], target) for name, target in S.clean_columns()])
 
 
 def clean_sessions(raw: DataFrame) -> DataFrame:

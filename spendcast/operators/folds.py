@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from spendcast.session import checkpoint_root
+
 
 @dataclass(frozen=True)
 class FoldSpec:
@@ -97,9 +99,19 @@ def observe_windows(daily: DataFrame, calendar: DataFrame, spec: FoldSpec = Fold
     ).withColumn("history_start", F.add_months("first_seen", -spec.history_months)).orderBy("fold")
 
 
+def daily_table(sessions: DataFrame) -> DataFrame:
+    """Daily counts written to the shared checkpoint folder.
+
+    The calendar and the observed bounds both read it, so the sessions are
+    scanned once; the table has one row per calendar day, whatever the data size.
+    """
+    checkpoint_root(sessions.sparkSession)
+    return daily_counts(sessions).checkpoint(eager=True)
+
+
 def fold_windows(sessions: DataFrame, spec: FoldSpec = FoldSpec()) -> DataFrame:
     """The rolling folds with their observed bounds and row counts."""
-    daily = daily_counts(sessions)
+    daily = daily_table(sessions)
     return observe_windows(daily, fold_calendar(daily, spec), spec)
 
 
@@ -123,7 +135,7 @@ def forecast_calendar(spark: SparkSession, end_date, spec: FoldSpec = FoldSpec()
 
 def forecast_windows(sessions: DataFrame, end_date, spec: FoldSpec = FoldSpec()) -> DataFrame:
     """The forecast window with its observed bounds."""
-    return observe_windows(daily_counts(sessions), forecast_calendar(sessions.sparkSession, end_date, spec), spec)
+    return observe_windows(daily_table(sessions), forecast_calendar(sessions.sparkSession, end_date, spec), spec)
 
 
 def collect_windows(sessions: DataFrame, spec: FoldSpec = FoldSpec()) -> list[Row]:

@@ -45,7 +45,7 @@ def _pruned(sessions: DataFrame, rows: list[Row], with_target: bool = True) -> D
 
 def fold_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six rolling folds laid out backwards from the latest session date."""
-    return FO.fold_calendar(FO.daily_counts(_sessions(spark, data_dir)))
+    return FO.fold_calendar(FO.daily_table(_sessions(spark, data_dir)))
 
 
 def assign_time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def assign_time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per fold window, with the row count and date span of all sessions."""
     sessions = _sessions(spark, data_dir)
-    daily = FO.daily_counts(sessions)
+    daily = FO.daily_table(sessions)
     windows = FO.observe_windows(daily, FO.fold_calendar(daily))
     span = daily.agg(
         F.sum("rows").cast("bigint").alias("total_rows"), F.min("date").alias("first_date"),
