@@ -1,4 +1,4 @@
-"""Date column functions: parsing the export's date text and calendar features."""
+"""Date expressions: parsing the export's date text and calendar features."""
 
 from __future__ import annotations
 
@@ -6,34 +6,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_session_date(text: Column) -> Column:
+def parse_session_date_sql(text: str) -> str:
     """Read date text as yyyyMMdd (8 characters) or yyyy-MM-dd (10 characters).
 
     Anything else, including surrounding spaces or an impossible day, is NULL.
     """
+    t = "`" + text.replace("`", "``") + "`"
     return (
-        F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
-        .when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+        f"CASE WHEN {t} RLIKE '^[0-9]{{8}}$' THEN try_to_date({t}, 'yyyyMMdd') "
+        f"WHEN {t} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' THEN try_to_date({t}, 'yyyy-MM-dd') END"
     )
 
 
+def parse_session_date(text: str) -> Column:
+    """Column form of parse_session_date_sql over a column name."""
+    return F.expr(parse_session_date_sql(text))
+
+
 def day_of_week(date: Column) -> Column:
     """Weekday number with Monday = 0 and Sunday = 6."""
     return F.weekday(date)
 
 
-def minus_months(date: Column, months: int | Column) -> Column:
-    """Date shifted back by whole months, the day clipped to the month's end."""
-    months_col = months if isinstance(months, Column) else F.lit(months)
-    return F.add_months(date, -months_col)
-
-
 def months_to_end(date: Column, anchor: Column, months: int = 12) -> Column:
     """Bucket k in 1..months with anchor - k months < date <= anchor - (k-1) months.
 
     m is the plain calendar-month difference; the bucket is m, or m + 1 when the
-    date is on or before anchor shifted back m months. Dates after the anchor
-    and dates older than the last bucket give NULL.
+    date is on or before anchor shifted back m months (the day clipped to the
+    month's end). Dates after the anchor and dates older than the last bucket
+    give NULL.
     """
     m = (F.year(anchor) - F.year(date)) * 12 + (F.month(anchor) - F.month(date))
     k = m + F.when(date <= F.add_months(anchor, -m), 1).otherwise(0)

@@ -1,9 +1,13 @@
-"""Column functions over the JSON text cells of the visit exports.
+"""Expressions over the JSON text cells of the visit exports.
 
 Each object cell is parsed once with an explicit schema. The parse also keeps
 the text of a malformed cell in an extra field, so the same expression yields
 both the values and the validity of the cell; Catalyst prunes the fields a
 query does not use.
+
+The builders return Spark SQL expression text over column names, and the
+Column helpers wrap that text. Wide projections are built from the text in one
+call instead of one JVM call per expression node.
 """
 
 from __future__ import annotations
@@ -17,67 +21,90 @@ from spendcast.schema import CUSTOM_DIMENSIONS_SCHEMA, flat_name, json_leaves
 CORRUPT_FIELD = "_malformed"
 
 
+def q(name: str) -> str:
+    """A column or field name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _with_corrupt_field(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(CORRUPT_FIELD, T.StringType())])
 
 
-def parse_object(text: Column, schema: T.StructType) -> Column:
+def parse_object_sql(text: str, schema: T.StructType) -> str:
     """Parse a JSON object cell; malformed text lands in the extra field."""
-    return F.from_json(
-        text, _with_corrupt_field(schema), {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"}
+    ddl = _with_corrupt_field(schema).simpleString()
+    return (
+        f"from_json({q(text)}, '{ddl}', "
+        f"map('columnNameOfCorruptRecord', '{CORRUPT_FIELD}', 'mode', 'PERMISSIVE'))"
     )
 
 
-def object_is_valid(text: Column, parsed: Column) -> Column:
+def object_is_valid_sql(text: str, parsed: str) -> str:
     """True when the cell holds exactly one JSON object.
 
     The parser stops after the first complete value, so text after the closing
     brace is caught by checking that the trimmed text ends with '}'.
     """
-    trimmed = F.trim(text)
-    return F.coalesce(
-        parsed.isNotNull()
-        & parsed.getField(CORRUPT_FIELD).isNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}"),
-        F.lit(False),
+    trimmed = f"trim({q(text)})"
+    return (
+        f"coalesce({q(parsed)} IS NOT NULL AND {q(parsed)}.{CORRUPT_FIELD} IS NULL "
+        f"AND startswith({trimmed}, '{{') AND endswith({trimmed}, '}}'), false)"
     )
 
 
-def leaf_values(cell: str, parsed: Column, schema: T.StructType, valid: Column | None = None) -> dict[str, Column]:
-    """Flattened name -> value of every leaf; NULL where the cell is invalid."""
+def leaf_sql(cell: str, parsed: str, schema: T.StructType, valid: str | None = None) -> dict[str, str]:
+    """Flattened name -> value text of every leaf; NULL where the cell is invalid."""
     out = {}
     for path, dtype in json_leaves(schema):
-        value = parsed
-        for key in path:
-            value = value.getField(key)
+        value = ".".join([q(parsed), *[q(k) for k in path]])
         if valid is not None:
-            value = F.when(valid, value)
-        out[flat_name(cell, path)] = value.cast(dtype)
+            value = f"CASE WHEN {q(valid)} THEN {value} END"
+        out[flat_name(cell, path)] = f"CAST({value} AS {dtype.simpleString()})"
     return out
 
 
-def flatten_object(cell: str, parsed: Column, schema: T.StructType, valid: Column | None = None) -> list[Column]:
-    """One column per leaf, named <cell>_<key>[_<key>]; NULL for invalid cells."""
-    return [value.alias(name) for name, value in leaf_values(cell, parsed, schema, valid).items()]
-
-
-def parse_custom_dimensions(text: Column) -> Column:
+def parse_custom_dimensions_sql(text: str) -> str:
     """Parse the custom-dimension list literal (single or double quotes)."""
-    return F.from_json(text, CUSTOM_DIMENSIONS_SCHEMA, {"allowSingleQuotes": "true"})
+    return f"from_json({q(text)}, '{CUSTOM_DIMENSIONS_SCHEMA.simpleString()}', map('allowSingleQuotes', 'true'))"
 
 
-def custom_dimensions_is_valid(text: Column, parsed: Column) -> Column:
+def custom_dimensions_is_valid_sql(text: str, parsed: str) -> str:
     """True when the cell is a list whose elements are all objects."""
-    return F.coalesce(
-        parsed.isNotNull()
-        & F.trim(text).startswith("[")
-        & F.forall(parsed, lambda element: element.isNotNull()),
-        F.lit(False),
+    return (
+        f"coalesce({q(parsed)} IS NOT NULL AND startswith(trim({q(text)}), '[') "
+        f"AND forall({q(parsed)}, e -> e IS NOT NULL), false)"
     )
 
 
-def first_custom_dimension(parsed: Column) -> tuple[Column, Column]:
+def first_custom_dimension_sql(parsed: str) -> tuple[str, str]:
     """Index and value text of the first list element; NULLs for an empty list."""
-    first = F.get(parsed, 0)
-    return first.getField("index"), first.getField("value")
+    first = f"get({q(parsed)}, 0)"
+    return f"{first}.`index`", f"{first}.`value`"
+
+
+# Column forms of the same expressions, over column names.
+
+def parse_object(text: str, schema: T.StructType) -> Column:
+    return F.expr(parse_object_sql(text, schema))
+
+
+def object_is_valid(text: str, parsed: str) -> Column:
+    return F.expr(object_is_valid_sql(text, parsed))
+
+
+def flatten_object(cell: str, parsed: str, schema: T.StructType, valid: str | None = None) -> list[Column]:
+    """One column per leaf, named <cell>_<key>[_<key>]; NULL for invalid cells."""
+    return [F.expr(value).alias(name) for name, value in leaf_sql(cell, parsed, schema, valid).items()]
+
+
+def parse_custom_dimensions(text: str) -> Column:
+    return F.expr(parse_custom_dimensions_sql(text))
+
+
+def custom_dimensions_is_valid(text: str, parsed: str) -> Column:
+    return F.expr(custom_dimensions_is_valid_sql(text, parsed))
+
+
+def first_custom_dimension(parsed: str) -> tuple[Column, Column]:
+    index, value = first_custom_dimension_sql(parsed)
+    return F.expr(index), F.expr(value)

@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendcast import schema as S
-from spendcast.functions.dates import parse_session_date
+from spendcast.functions.dates import parse_session_date_sql
 from spendcast.functions.json_cells import (
-    custom_dimensions_is_valid,
-    first_custom_dimension,
-    flatten_object,
-    leaf_values,
-    object_is_valid,
-    parse_custom_dimensions,
-    parse_object,
+    custom_dimensions_is_valid_sql,
+    first_custom_dimension_sql,
+    leaf_sql,
+    object_is_valid_sql,
+    parse_custom_dimensions_sql,
+    parse_object_sql,
+    q,
 )
 
 REASON_ORDER = ["date", "device", "geoNetwork", "totals", "trafficSource", "customDimensions"]
@@ -41,17 +41,18 @@ def parse_exports(raw: DataFrame, cells: Mapping[str, T.StructType] = S.JSON_CEL
     parse each cell twice; filters on the raw columns and the date still move
     below it, so rows outside a date range are dropped before any parse.
     """
-    parses = [parse_object(F.col(cell), cell_schema).alias(f"_p_{cell}") for cell, cell_schema in cells.items()]
-    parses.append(parse_custom_dimensions(F.col("customDimensions")).alias("_p_customDimensions"))
-    df = raw.select("*", parse_session_date(F.col("date")).alias("_date"), F.inline(F.array(F.struct(*parses))))
-    ok = {"date": F.col("_date").isNotNull()}
+    parses = [f"'_p_{cell}', {parse_object_sql(cell, schema)}" for cell, schema in cells.items()]
+    parses.append(f"'_p_customDimensions', {parse_custom_dimensions_sql('customDimensions')}")
+    df = raw.selectExpr(
+        "*", f"{parse_session_date_sql('date')} AS _date", f"inline(array(named_struct({', '.join(parses)})))"
+    )
+    ok = {"date": "_date IS NOT NULL"}
     for cell in cells:
-        ok[cell] = object_is_valid(F.col(cell), F.col(f"_p_{cell}"))
-    ok["customDimensions"] = custom_dimensions_is_valid(F.col("customDimensions"), F.col("_p_customDimensions"))
-    reason = F.lit(None).cast("string")
-    for name in reversed(REASON_ORDER):
-        reason = F.when(~ok[name], F.lit(name)).otherwise(reason)
-    return df.select("*", *[expr.alias(f"_ok_{name}") for name, expr in ok.items()], reason.alias("reason"))
+        ok[cell] = object_is_valid_sql(cell, f"_p_{cell}")
+    ok["customDimensions"] = custom_dimensions_is_valid_sql("customDimensions", "_p_customDimensions")
+    reason = " ".join(f"WHEN NOT _ok_{name} THEN '{name}'" for name in REASON_ORDER)
+    with_ok = df.selectExpr("*", *[f"{expr} AS _ok_{name}" for name, expr in ok.items()])
+    return with_ok.selectExpr("*", f"CASE {reason} END AS reason")
 
 
 def quarantined_rows(parsed: DataFrame) -> DataFrame:
@@ -61,34 +62,70 @@ def quarantined_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def flatten_cells(parsed: DataFrame, cells: Mapping[str, T.StructType] = S.JSON_CELLS,
-                  only_valid_cells: bool = True) -> list[Column]:
-    """Flattened leaf columns of every JSON cell, NULL where the cell is invalid."""
-    out: list[Column] = []
+def flat_cell_sql(cells: Mapping[str, T.StructType] = S.JSON_CELLS, only_valid_cells: bool = True) -> dict[str, str]:
+    """Flattened leaf name -> value text of every JSON cell, NULL where the cell is invalid."""
+    out: dict[str, str] = {}
     for cell, cell_schema in cells.items():
-        valid = F.col(f"_ok_{cell}") if only_valid_cells else None
-        out.extend(flatten_object(cell, F.col(f"_p_{cell}"), cell_schema, valid))
+        out.update(leaf_sql(cell, f"_p_{cell}", cell_schema, f"_ok_{cell}" if only_valid_cells else None))
     return out
 
 
+def flatten_cells(parsed: DataFrame, cells: Mapping[str, T.StructType] = S.JSON_CELLS) -> list[str]:
+    """`value AS name` texts of every JSON leaf, for selectExpr over parse_exports output."""
+    return [f"{value} AS {q(name)}" for name, value in flat_cell_sql(cells).items()]
+
+
 def flatten_sessions(parsed: DataFrame) -> DataFrame:
     """Top-level columns plus one column per JSON leaf and the first custom dimension.
 
     Dates are parsed; custom-dimension fields stay text. Works on any rows of
     parse_exports; callers pick the valid ones.
     """
-    index, value = first_custom_dimension(F.col("_p_customDimensions"))
-    return parsed.select(
-        "fullVisitorId",
-        "visitId",
-        "visitNumber",
-        "visitStartTime",
-        F.col("_date").alias("date"),
-        "channelGrouping",
-        "socialEngagementType",
-        *flatten_cells(parsed),
-        index.alias("customDimensions_index"),
-        value.alias("customDimensions_value"),
+    index, value = first_custom_dimension_sql("_p_customDimensions")
+    return parsed.selectExpr(
+        "fullVisitorId", "visitId", "visitNumber", "visitStartTime", "_date AS date", "channelGrouping",
+        "socialEngagementType", *flatten_cells(parsed),
+        f"{index} AS customDimensions_index", f"{value} AS customDimensions_value",
+    )
+
+
+def _lit(value, dtype: str) -> str:
+    if isinstance(value, bool):
+        return f"CAST({str(value).lower()} AS {dtype})"
+    if isinstance(value, str):
+        return f"CAST('{value}' AS {dtype})"
+    return f"CAST({value} AS {dtype})"
+
+
+def fill_sql(name: str, dtype: str, value: str, text: Iterable[str] = S.FILL_NA_TEXT,
+             zero: Iterable[str] = S.FILL_ZERO, true: Iterable[str] = S.FILL_TRUE,
+             false: Iterable[str] = S.FILL_FALSE) -> str:
+    """The column's value with its fill rule applied (typed like the column)."""
+    for names, fill in ((text, "NA"), (zero, 0), (true, True), (false, False)):
+        if name in names:
+            return f"coalesce({value}, {_lit(fill, dtype)})"
+    return value
+
+
+def placeholder_sql(name: str, value: str, rules: Mapping[str, list[str]] = S.PLACEHOLDERS) -> str:
+    """The value with whole-value, case-sensitive placeholder matches turned into 'NA'."""
+    if name not in rules:
+        return value
+    texts = ", ".join("'" + t.replace("'", "\\'") + "'" for t in rules[name])
+    return f"CASE WHEN {value} IN ({texts}) THEN 'NA' ELSE {value} END"
+
+
+def counter_sql(name: str, value: str) -> str:
+    """Exact text-to-bigint conversion that stops the job on bad input.
+
+    Accepts an optional minus sign and decimal digits; '1.0', spaces or values
+    beyond the 64-bit range raise an error naming the column.
+    """
+    message = f"counter column {name} holds a value that is not a 64-bit integer: "
+    return (
+        f"CASE WHEN {value} IS NULL THEN CAST(NULL AS BIGINT) "
+        f"WHEN {value} RLIKE '^-?[0-9]+$' AND try_cast({value} AS BIGINT) IS NOT NULL THEN try_cast({value} AS BIGINT) "
+        f"ELSE raise_error(concat('{message}', {value})) END"
     )
 
 
@@ -99,19 +136,8 @@ def fill_missing(df: DataFrame, text: Iterable[str] = S.FILL_NA_TEXT, zero: Iter
     Each fill is typed to its column, so a counter still held as text gets '0'.
     Columns the table lacks are skipped.
     """
-    have = dict(df.dtypes)
-    fills: dict[str, Column] = {}
-
-    def put(names: Iterable[str], value):
-        for name in names:
-            if name in have:
-                fills[name] = F.coalesce(F.col(name), F.lit(value).cast(have[name]))
-
-    put(text, "NA")
-    put(zero, 0)
-    put(true, True)
-    put(false, False)
-    return df.withColumns(fills)
+    types = dict(df.dtypes)
+    return df.selectExpr(*[f"{fill_sql(n, types[n], q(n), text, zero, true, false)} AS {q(n)}" for n in df.columns])
 
 
 def replace_placeholders(df: DataFrame, rules: Mapping[str, list[str]] = S.PLACEHOLDERS) -> DataFrame:
@@ -119,37 +145,15 @@ def replace_placeholders(df: DataFrame, rules: Mapping[str, list[str]] = S.PLACE
 
     NULL stays NULL; rules for columns the table lacks are skipped.
     """
-    have = set(df.columns)
-    return df.withColumns(
-        {
-            name: F.when(F.col(name).isin(values), F.lit("NA")).otherwise(F.col(name))
-            for name, values in rules.items()
-            if name in have
-        }
-    )
-
-
-def counter_to_long(text: Column, name: str) -> Column:
-    """Exact text-to-bigint conversion that stops the job on bad input.
-
-    Accepts an optional minus sign and decimal digits; '1.0', spaces or values
-    beyond the 64-bit range raise an error naming the column.
-    """
-    as_long = text.try_cast("bigint")
-    return (
-        F.when(text.isNull(), F.lit(None).cast("bigint"))
-        .when(text.rlike(r"^-?[0-9]+$") & as_long.isNotNull(), as_long)
-        .otherwise(
-            F.raise_error(F.concat(F.lit(f"counter column {name} holds a value that is not a 64-bit integer: "), text))
-        )
-    )
+    return df.selectExpr(*[f"{placeholder_sql(n, q(n), rules)} AS {q(n)}" for n in df.columns])
 
 
 def cast_counters(df: DataFrame, counters: Iterable[str] = S.COUNTERS) -> DataFrame:
     """Counter columns from text to bigint; columns already integral stay."""
-    have = dict(df.dtypes)
-    return df.withColumns(
-        {name: counter_to_long(F.col(name), name) for name in counters if have.get(name) == "string"}
+    types = dict(df.dtypes)
+    wanted = set(counters)
+    return df.selectExpr(
+        *[f"{counter_sql(n, q(n))} AS {q(n)}" if n in wanted and types[n] == "string" else q(n) for n in df.columns]
     )
 
 
@@ -159,39 +163,25 @@ def flags_to_factors(df: DataFrame, flags: Iterable[str] = S.FLAGS) -> DataFrame
     return df.withColumns({name: F.col(name).cast("string") for name in flags if name in have})
 
 
-def fill_value(name: str, dtype: str, text: Iterable[str] = S.FILL_NA_TEXT, zero: Iterable[str] = S.FILL_ZERO,
-               true: Iterable[str] = S.FILL_TRUE, false: Iterable[str] = S.FILL_FALSE):
-    """The fill value of a column, typed like the column, or None without a rule."""
-    for names, value in ((text, "NA"), (zero, 0), (true, True), (false, False)):
-        if name in names:
-            return F.lit(value).cast(dtype)
-    return None
-
-
-def clean_column(name: str, value: Column, dtype: str, target: T.DataType) -> Column:
+def clean_column_sql(name: str, dtype: str, target: T.DataType) -> str:
     """One clean column from its flattened value: fill, then placeholders, then counter cast."""
-    fill = fill_value(name, dtype)
-    if fill is not None:
-        value = F.coalesce(value, fill)
-    if name in S.PLACEHOLDERS:
-        value = F.when(value.isin(S.PLACEHOLDERS[name]), F.lit("NA")).otherwise(value)
+    value = fill_sql(name, dtype, q(name))
+    value = placeholder_sql(name, value)
     if name in S.COUNTERS and dtype == "string":
-        value = counter_to_long(value, name)
-    return value.cast(target).alias(name)
+        value = counter_sql(name, value)
+    return f"CAST({value} AS {target.simpleString()}) AS {q(name)}"
 
 
 def clean_sessions_from(parsed: DataFrame) -> DataFrame:
     """The clean session table: valid rows, flattened, filled, replaced, cast.
 
     Two projections: the first names every flattened value, the second
-    applies fill, placeholder and counter rules to those names, so each rule
-    refers to a column instead of repeating the extraction expression (which
-    keeps planning of this wide table fast). The optimizer merges both into
-    one projection for execution.
+    applies fill, placeholder and counter rules to those names; the optimizer
+    merges both into one projection for execution.
     """
     flat = flatten_sessions(parsed.where(F.col("reason").isNull()))
     types = dict(flat.dtypes)
-    return flat.select(*[clean_column(name, F.col(name), types[name], target) for name, target in S.clean_columns()])
+    return flat.selectExpr(*[clean_column_sql(name, types[name], target) for name, target in S.clean_columns()])
 
 
 def clean_sessions(raw: DataFrame) -> DataFrame:

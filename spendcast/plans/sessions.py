@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendcast import schema as S
-from spendcast.functions.json_cells import first_custom_dimension, object_is_valid
+from spendcast.functions.json_cells import first_custom_dimension_sql, object_is_valid_sql, parse_object_sql, q
 from spendcast.operators import clean as C
 from spendcast.session import work_path
 from spendcast.sources.clean_table import reload_clean_sessions, write_clean_sessions
@@ -32,19 +32,18 @@ def clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_session_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export row with its JSON cells flattened, values as exported."""
     parsed = parsed_exports(spark, data_dir)
-    return parsed.select("fullVisitorId", "visitId", "date", *C.flatten_cells(parsed))
+    return parsed.selectExpr("fullVisitorId", "visitId", "date", *C.flatten_cells(parsed))
 
 
 def union_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both exports stacked by column name, with the export tag and whether the
     traffic cell carries the train-only campaign code."""
     raw = exports_in(spark, data_dir)
-    ts = F.col("trafficSource")
-    keys = F.json_object_keys(ts)
-    parsed_ok = object_is_valid(ts, C.parse_object(ts, S.JSON_CELLS["trafficSource"]))
-    return raw.select(
+    parsed = raw.selectExpr("*", f"{parse_object_sql('trafficSource', S.JSON_CELLS['trafficSource'])} AS _p_ts")
+    return parsed.selectExpr(
         "export", "fullVisitorId", "visitId", "visitNumber", "visitStartTime", "date", "channelGrouping",
-        F.when(parsed_ok, F.array_contains(keys, "campaignCode")).alias("has_campaign_code"),
+        f"CASE WHEN {object_is_valid_sql('trafficSource', '_p_ts')} "
+        "THEN array_contains(json_object_keys(trafficSource), 'campaignCode') END AS has_campaign_code",
     )
 
 
@@ -54,16 +53,15 @@ def parse_session_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
     raw = exports_in(spark, data_dir)
     texts = raw.select(F.col("date").alias("raw_date")).distinct()
-    return texts.select("raw_date", parse(F.col("raw_date")).alias("date"))
+    return texts.select("raw_date", parse("raw_date").alias("date"))
 
 
 def unfold_custom_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """First custom dimension of each row as text, rows with a bad list left out."""
     parsed = parsed_exports(spark, data_dir)
-    index, value = first_custom_dimension(F.col("_p_customDimensions"))
-    return parsed.where(F.col("reason").isNull() | (F.col("reason") != "customDimensions")).select(
-        "fullVisitorId", "visitId", "date",
-        index.alias("customDimensions_index"), value.alias("customDimensions_value"),
+    index, value = first_custom_dimension_sql("_p_customDimensions")
+    return parsed.where(F.col("reason").isNull() | (F.col("reason") != "customDimensions")).selectExpr(
+        "fullVisitorId", "visitId", "date", f"{index} AS customDimensions_index", f"{value} AS customDimensions_value",
     )
 
 
@@ -85,7 +83,7 @@ def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placeholder texts turned into 'NA' over every flattened export row."""
     parsed = parsed_exports(spark, data_dir)
-    flat = parsed.select("fullVisitorId", "visitId", "socialEngagementType", *C.flatten_cells(parsed))
+    flat = parsed.selectExpr("fullVisitorId", "visitId", "socialEngagementType", *C.flatten_cells(parsed))
     rules = {k: v for k, v in S.PLACEHOLDERS.items() if k in flat.columns}
     return C.replace_placeholders(flat, rules).select("fullVisitorId", "visitId", *rules.keys())
 
@@ -130,23 +128,22 @@ def prepare_and_write(raw: DataFrame, clean_path: str, quarantine_path: str, sta
     spark = raw.sparkSession
     parsed = C.parse_exports(raw)
     clean_cols = [name for name, _ in S.clean_columns()]
-    staged = parsed.select(
-        *[F.col(c) for c in ["export", "reason"]],
-        F.col("date").alias("raw_date"),
-        "fullVisitorId", "visitId", "visitNumber", "visitStartTime",
-        F.col("_date").alias("date"), "channelGrouping", "socialEngagementType",
-        *C.flatten_cells(parsed),
-        *[c.alias(n) for c, n in zip(first_custom_dimension(F.col("_p_customDimensions")),
-                                      ["customDimensions_index", "customDimensions_value"])],
-    ).drop(*[c for c in S.DROPPED_COLUMNS if c != "hits"])
-    valid = F.col("reason").isNull()
-    cleaned = C.fill_missing(staged)
-    cleaned = C.replace_placeholders(cleaned)
-    counters = {name: F.when(valid, C.counter_to_long(F.col(name), name)) for name in S.COUNTERS}
-    cleaned = cleaned.withColumns(counters)
-    typed = cleaned.select(
-        *STAGE_EXTRA, *[F.col(n).cast(t).alias(n) for n, t in S.clean_columns()]
+    index, value = first_custom_dimension_sql("_p_customDimensions")
+    dropped = set(S.DROPPED_COLUMNS)
+    staged = parsed.selectExpr(
+        "export", "reason", "date AS raw_date", "fullVisitorId", "visitId", "visitNumber", "visitStartTime",
+        "_date AS date", "channelGrouping", "socialEngagementType",
+        *[f"{v} AS {q(n)}" for n, v in C.flat_cell_sql().items() if n not in dropped],
+        f"{index} AS customDimensions_index", f"{value} AS customDimensions_value",
     )
+    types = dict(staged.dtypes)
+    cleaned = []
+    for name, target in S.clean_columns():
+        v = C.placeholder_sql(name, C.fill_sql(name, types[name], q(name)))
+        if name in S.COUNTERS and types[name] == "string":
+            v = f"CASE WHEN reason IS NULL THEN {C.counter_sql(name, v)} END"
+        cleaned.append(f"CAST({v} AS {target.simpleString()}) AS {q(name)}")
+    typed = staged.selectExpr(*STAGE_EXTRA, *cleaned)
     typed.write.mode("errorifexists").parquet(stage_path)
 
     stage_schema = T.StructType(

@@ -23,8 +23,8 @@ def test_json_cell_keeps_text_and_booleans(spark, tmp_path):
     df = spark.read.schema("id string, j string").csv(str(path), header=True, quote='"', escape='"')
     schema = S.T.StructType([S.T.StructField("a", S.T.StringType()),
                              S.T.StructField("b", S.T.StructType([S.T.StructField("c", S.T.BooleanType())]))])
-    parsed = J.parse_object(F.col("j"), schema)
-    row = df.select("id", *J.flatten_object("j", parsed, schema)).first()
+    parsed = df.select("id", "j", J.parse_object("j", schema).alias("p"))
+    row = parsed.select("id", *J.flatten_object("j", "p", schema)).first()
     assert (row["id"], row["j_a"], row["j_b_c"]) == ("007", "1", True)
 
 
@@ -32,15 +32,16 @@ def test_cut_off_or_trailing_json_is_invalid(spark):
     rows = [('{"a": "1"}',), ('{"a": "1", "b"',), ('{"a": 1} x',), ('[1, 2]',), ('',), (None,)]
     df = spark.createDataFrame(rows, "j string")
     schema = S.T.StructType([S.T.StructField("a", S.T.StringType())])
-    valid = [r[0] for r in df.select(J.object_is_valid(F.col("j"), J.parse_object(F.col("j"), schema))).collect()]
+    parsed = df.select("j", J.parse_object("j", schema).alias("p"))
+    valid = [r[0] for r in parsed.select(J.object_is_valid("j", "p")).collect()]
     assert valid == [True, False, False, False, False, False]
 
 
 def test_first_custom_dimension(spark):
     df = spark.createDataFrame([("[{'index': '4', 'value': 'EMEA'}, {'index': '5', 'value': 'X'}]",), ("[]",)], "c string")
-    parsed = J.parse_custom_dimensions(F.col("c"))
-    index, value = J.first_custom_dimension(parsed)
-    assert [tuple(r) for r in df.select(index, value).collect()] == [("4", "EMEA"), (None, None)]
+    parsed = df.select(J.parse_custom_dimensions("c").alias("p"))
+    index, value = J.first_custom_dimension("p")
+    assert [tuple(r) for r in parsed.select(index, value).collect()] == [("4", "EMEA"), (None, None)]
 
 
 def test_placeholders_replace_whole_values_in_listed_columns(spark):
@@ -59,7 +60,7 @@ def test_counter_text_must_be_an_integer(spark):
 
 def test_date_text_formats(spark):
     df = spark.createDataFrame([("20240101",), ("2024-01-01",), ("20240230",), (" 20240101",), ("2024011",)], "t string")
-    got = [r[0] for r in df.select(D.parse_session_date(F.col("t"))).collect()]
+    got = [r[0] for r in df.select(D.parse_session_date("t")).collect()]
     assert got == [dt.date(2024, 1, 1), dt.date(2024, 1, 1), None, None, None]
 
 
