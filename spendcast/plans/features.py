@@ -190,7 +190,8 @@ def scoring_features(spark: SparkSession, sessions: DataFrame, end_date: str = F
 
 def write_keyed(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a feature table sorted by its key inside each file and read it back."""
-    writer = df.sortWithinPartitions(*(partition_by or []), KEY).write.mode("errorifexists")
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = rows.sortWithinPartitions(*(partition_by or []), KEY).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
