@@ -350,3 +350,20 @@ def order_by_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """1-based position of each scoring visitor in id text order."""
     feats = scoring_features(spark, _sessions(spark, data_dir)).select(KEY)
     return EN.row_positions(feats, [KEY], "position").select(KEY, "position")
+
+
+def revenue_by_channel_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sessions, paying sessions, visitors and revenue per channel and country.
+
+    The data behind the targets, tracked over time: a drop in one channel's
+    paying sessions shows up here before it shows up in model errors. On the
+    written clean table the month filter prunes whole partitions.
+    """
+    rev = F.col("totals_transactionRevenue")
+    sessions = _sessions(spark, data_dir).withColumn("month", F.date_format("date", "yyyy-MM"))
+    return sessions.groupBy("month", "channelGrouping", "geoNetwork_country").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(rev > 0).alias("paying_sessions"),
+        F.count_distinct(KEY).alias("visitors"),
+        F.coalesce(F.sum(rev), F.lit(0)).cast("bigint").alias("revenue_sum"),
+    )

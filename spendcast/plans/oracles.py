@@ -163,6 +163,14 @@ FROM clean JOIN modes USING (fullVisitorId)
 GROUP BY fullVisitorId
 """
 
+REVENUE_BY_CHANNEL_MONTH_SQL = CLEAN_SESSIONS_SQL + """
+SELECT strftime(date, '%Y-%m') AS month, channelGrouping, geoNetwork_country,
+       count(*) AS sessions, count(*) FILTER (WHERE totals_transactionRevenue > 0) AS paying_sessions,
+       count(DISTINCT fullVisitorId) AS visitors,
+       CAST(coalesce(sum(totals_transactionRevenue), 0) AS BIGINT) AS revenue_sum
+FROM clean GROUP BY ALL
+"""
+
 # Out-of-fold predictions with copies removed.
 DISTINCT_OOF = "(SELECT DISTINCT ON (model, fold, fullVisitorId) * FROM oof_preds)"
 
@@ -226,6 +234,7 @@ def oracle_queries() -> dict[str, str]:
         "attach_target": ATTACH_TARGET_SQL,
         "filter_date_window": FILTER_DATE_WINDOW_SQL,
         "visitor_lifetime_profile": VISITOR_PROFILE_SQL,
+        "revenue_by_channel_month": REVENUE_BY_CHANNEL_MONTH_SQL,
         "rmse_by_fold": RMSE_BY_FOLD_SQL,
         "clipping_effect": CLIPPING_EFFECT_SQL,
         "average_fold_predictions": AVERAGE_FOLD_PREDICTIONS_SQL,

@@ -19,6 +19,7 @@ JOBS = {
     "attach_target": features.attach_target,
     "filter_date_window": features.filter_date_window,
     "visitor_lifetime_profile": features.visitor_lifetime_profile,
+    "revenue_by_channel_month": features.revenue_by_channel_month,
     "rmse_by_fold": ensembles.rmse_by_fold,
     "clipping_effect": ensembles.clipping_effect,
     "average_fold_predictions": ensembles.average_fold_predictions,
