@@ -116,6 +116,33 @@ SCORING_FEATURES_SQL = (
     + ")"
 )
 
+ORDER_BY_VISITOR_SQL = f"""
+SELECT fullVisitorId, row_number() OVER (ORDER BY fullVisitorId) AS position
+FROM ({SCORING_FEATURES_SQL})
+"""
+
+
+def _first_appearance_code(column: str) -> str:
+    return f"""
+    {column}_codes AS (
+        SELECT {column} AS v, CAST(row_number() OVER (ORDER BY min(fullVisitorId)) - 1 AS INTEGER) AS code
+        FROM scoring WHERE {column} IS NOT NULL GROUP BY 1
+    )"""
+
+
+LABEL_ENCODE_FACTORS_SQL = f"""
+WITH scoring AS ({SCORING_FEATURES_SQL}),
+{",".join(_first_appearance_code(c) for c in ["device_operatingSystem_mode", "geoNetwork_country_mode", "channelGrouping_mode"])}
+SELECT scoring.fullVisitorId,
+       coalesce(o.code, -1) AS device_operatingSystem_mode,
+       coalesce(g.code, -1) AS geoNetwork_country_mode,
+       coalesce(c.code, -1) AS channelGrouping_mode
+FROM scoring
+LEFT JOIN device_operatingSystem_mode_codes o ON o.v = scoring.device_operatingSystem_mode
+LEFT JOIN geoNetwork_country_mode_codes g ON g.v = scoring.geoNetwork_country_mode
+LEFT JOIN channelGrouping_mode_codes c ON c.v = scoring.channelGrouping_mode
+"""
+
 COHORT_IDS_SQL = CLEAN_SESSIONS_SQL + FOLD_WINDOWS_SQL + """
 SELECT DISTINCT c.fullVisitorId
 FROM folds f JOIN clean c ON c.date BETWEEN f.feature_start AND f.feature_end
@@ -231,6 +258,8 @@ def oracle_queries() -> dict[str, str]:
         "build_fold_features": FOLD_FEATURES_SQL,
         "build_scoring_features": SCORING_FEATURES_SQL,
         "cohort_ids": COHORT_IDS_SQL,
+        "order_by_visitor": ORDER_BY_VISITOR_SQL,
+        "label_encode_factors": LABEL_ENCODE_FACTORS_SQL,
         "attach_target": ATTACH_TARGET_SQL,
         "filter_date_window": FILTER_DATE_WINDOW_SQL,
         "visitor_lifetime_profile": VISITOR_PROFILE_SQL,

@@ -80,12 +80,23 @@ def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled
 
 
+# Columns of the placeholder report, in the order it lists them.
+PLACEHOLDER_COLUMNS = [
+    "socialEngagementType", "device_browserSize", "device_browserVersion", "device_flashVersion", "device_language",
+    "device_mobileDeviceBranding", "device_mobileDeviceInfo", "device_mobileDeviceMarketingName",
+    "device_mobileDeviceModel", "device_mobileInputSelector", "device_operatingSystemVersion", "device_screenColors",
+    "device_screenResolution", "geoNetwork_city", "geoNetwork_cityId", "geoNetwork_latitude", "geoNetwork_longitude",
+    "geoNetwork_networkLocation", "geoNetwork_region", "geoNetwork_metro",
+    "trafficSource_adwordsClickInfo_criteriaParameters", "geoNetwork_networkDomain", "trafficSource_campaign",
+    "trafficSource_keyword",
+]
+
+
 def replace_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placeholder texts turned into 'NA' over every flattened export row."""
     parsed = parsed_exports(spark, data_dir)
     flat = parsed.selectExpr("fullVisitorId", "visitId", "socialEngagementType", *C.flatten_cells(parsed))
-    rules = {k: v for k, v in S.PLACEHOLDERS.items() if k in flat.columns}
-    return C.replace_placeholders(flat, rules).select("fullVisitorId", "visitId", *rules.keys())
+    return C.replace_placeholders(flat.select("fullVisitorId", "visitId", *PLACEHOLDER_COLUMNS))
 
 
 def cast_counters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ JOBS = {
     "build_fold_features": features.build_fold_features,
     "build_scoring_features": features.build_scoring_features,
     "cohort_ids": features.cohort_ids,
+    "order_by_visitor": features.order_by_visitor,
+    "label_encode_factors": features.label_encode_factors,
     "attach_target": features.attach_target,
     "filter_date_window": features.filter_date_window,
     "visitor_lifetime_profile": features.visitor_lifetime_profile,
@@ -35,3 +37,12 @@ def test_job_matches_reference_sql(spark, request, name, folder):
     path = request.getfixturevalue(folder)
     df = JOBS[name](spark, path)
     assert_same(df, duckdb_over(path), oracle_queries()[name])
+
+
+def test_every_row_is_clean_or_quarantined_once(spark, sf001):
+    from spendcast.sources.exports import exports_in
+
+    raw = exports_in(spark, sf001).count()
+    clean = sessions.clean_sessions(spark, sf001).count()
+    bad = sessions.quarantine_bad_sessions(spark, sf001).count()
+    assert clean + bad == raw and bad > 0
