@@ -198,6 +198,51 @@ SELECT strftime(date, '%Y-%m') AS month, channelGrouping, geoNetwork_country,
 FROM clean GROUP BY ALL
 """
 
+def _stats(c: str) -> str:
+    return (
+        f"avg({c}) AS {c}_mean, CAST(coalesce(sum({c}), 0) AS BIGINT) AS {c}_sum, min({c}) AS {c}_min, "
+        f"max({c}) AS {c}_max, stddev_samp({c}) AS {c}_std, var_samp({c}) AS {c}_var, "
+        f"quantile_cont({c}, 0.5) AS {c}_median, count({c}) AS {c}_count, count(DISTINCT {c}) AS {c}_nunique"
+    )
+
+
+AGGREGATE_NUMERIC_SQL = CLEAN_SESSIONS_SQL + f"""
+SELECT fullVisitorId, {_stats("totals_hits")}, {_stats("totals_timeOnSite")}
+FROM clean WHERE fullVisitorId IS NOT NULL GROUP BY fullVisitorId
+"""
+
+AGGREGATE_STD_ZERO_SQL = CLEAN_SESSIONS_SQL + """
+SELECT fullVisitorId, count(totals_hits) AS n,
+       CASE WHEN count(totals_hits) >= 2 THEN stddev_samp(totals_hits) WHEN count(totals_hits) = 1 THEN 0.0 END
+           AS totals_hits_std
+FROM clean GROUP BY fullVisitorId
+"""
+
+CALENDAR_FEATURES_SQL = CLEAN_SESSIONS_SQL + """
+SELECT date, year(date) AS date_Year, month(date) AS date_Month, weekofyear(date) AS date_Week,
+       day(date) AS date_Day, isodow(date) - 1 AS date_Dayofweek, dayofyear(date) AS date_Dayofyear,
+       day(date) = 1 AS date_Is_month_start, day(date + 1) = 1 AS date_Is_month_end,
+       day(date) = 1 AND month(date) IN (1, 4, 7, 10) AS date_Is_quarter_start,
+       day(date + 1) = 1 AND month(date + 1) IN (1, 4, 7, 10) AS date_Is_quarter_end,
+       day(date) = 1 AND month(date) = 1 AS date_Is_year_start,
+       day(date) = 31 AND month(date) = 12 AS date_Is_year_end
+FROM (SELECT DISTINCT date FROM clean)
+"""
+
+DAY_OF_WEEK_SQL = CLEAN_SESSIONS_SQL + """
+SELECT date, isodow(date) - 1 AS date_Dayofweek FROM (SELECT DISTINCT date FROM clean)
+"""
+
+MONTHS_TO_END_SQL = CLEAN_SESSIONS_SQL + """,
+latest AS (SELECT max(date) AS d_max FROM clean)
+SELECT fullVisitorId, visitId, date,
+       (SELECT CAST(min(k) AS INTEGER) FROM range(1, 13) t(k)
+        WHERE date > CAST(CAST(d_max AS TIMESTAMP) - to_months(CAST(k AS INTEGER)) AS DATE)
+          AND date <= CAST(CAST(d_max AS TIMESTAMP) - to_months(CAST(k - 1 AS INTEGER)) AS DATE)) AS months_to_end
+FROM clean, latest
+"""
+
+
 # Out-of-fold predictions with copies removed.
 DISTINCT_OOF = "(SELECT DISTINCT ON (model, fold, fullVisitorId) * FROM oof_preds)"
 
@@ -250,6 +295,61 @@ FROM (SELECT DISTINCT fold, fullVisitorId FROM oof_preds)
 """
 
 
+RANK_BASE_MODELS_SQL = f"""
+WITH d AS (SELECT * FROM {DISTINCT_OOF} WHERE pred IS NOT NULL),
+per_fold AS (SELECT model, fold, sqrt(avg((pred - real) * (pred - real))) AS r FROM d GROUP BY ALL),
+worst AS (SELECT model, first(fold ORDER BY r DESC, fold) AS worst_fold FROM per_fold GROUP BY model),
+pooled AS (
+    SELECT model, count(*) AS n, sqrt(avg((pred - real) * (pred - real))) AS rmse,
+           sqrt(avg((greatest(pred, 0) - real) * (greatest(pred, 0) - real))) AS rmse_clipped
+    FROM d GROUP BY model
+)
+SELECT model, n, rmse, rmse_clipped, worst_fold, CAST(row_number() OVER (ORDER BY rmse, model) AS INTEGER) AS rank
+FROM pooled JOIN worst USING (model)
+"""
+
+TOP_FEATURES_SQL = """
+WITH r AS (SELECT DISTINCT ON (model, fold, feature) * FROM importances WHERE model = 'gbt_base_v1'),
+m AS (SELECT feature, coalesce(sum(splits) FILTER (WHERE fold BETWEEN 1 AND 5), 0) / 5.0 AS mean_splits
+      FROM r GROUP BY feature),
+k AS (SELECT feature, mean_splits, CAST(row_number() OVER (ORDER BY mean_splits DESC, feature) AS INTEGER) AS rank
+      FROM m)
+SELECT r.feature, r.fold, r.splits, r.gain, k.mean_splits, k.rank FROM r JOIN k USING (feature) WHERE k.rank <= 50
+"""
+
+CLIP_PREDICTIONS_SQL = """
+SELECT model, fold, fullVisitorId,
+       CASE WHEN predictedLogRevenue < 0 THEN 0.0 ELSE predictedLogRevenue END AS predictedLogRevenue
+FROM forecasts
+"""
+
+SCORING_MATRIX_SQL = f"""
+WITH a AS ({AVERAGE_FOLD_PREDICTIONS_SQL})
+SELECT v.fullVisitorId,
+       max(predictedLogRevenue) FILTER (WHERE model = 'gbt_base_v1') AS gbt_base_v1,
+       max(predictedLogRevenue) FILTER (WHERE model = 'gbt_base_v2') AS gbt_base_v2,
+       max(predictedLogRevenue) FILTER (WHERE model = 'gbt_calendar_v1') AS gbt_calendar_v1,
+       max(predictedLogRevenue) FILTER (WHERE model = 'gbt_dummy_v1') AS gbt_dummy_v1,
+       max(predictedLogRevenue) FILTER (WHERE model = 'gbt_recent_v1') AS gbt_recent_v1
+FROM (SELECT DISTINCT fullVisitorId FROM forecasts) v LEFT JOIN a USING (fullVisitorId)
+GROUP BY v.fullVisitorId
+"""
+
+# Weights of the second blend, as in the job.
+BLEND_WEIGHTED_SQL = f"""
+WITH a AS ({AVERAGE_FOLD_PREDICTIONS_SQL}),
+weights(model, w) AS (VALUES ('gbt_base_v1', 1 / 16), ('gbt_base_v2', 5 / 16), ('gbt_recent_v1', 5 / 16),
+                             ('gbt_calendar_v1', 5 / 16)),
+b AS (
+    SELECT fullVisitorId,
+           CASE WHEN count(predictedLogRevenue) = 4 THEN sum(w * predictedLogRevenue) END AS predictedLogRevenue
+    FROM a JOIN weights USING (model) GROUP BY fullVisitorId
+)
+SELECT v.fullVisitorId, b.predictedLogRevenue
+FROM (SELECT DISTINCT fullVisitorId FROM forecasts) v LEFT JOIN b USING (fullVisitorId)
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL restating its result."""
     return {
@@ -270,4 +370,14 @@ def oracle_queries() -> dict[str, str]:
         "blend_predictions": BLEND_PREDICTIONS_SQL,
         "oof_matrix": OOF_MATRIX_SQL,
         "assign_kfold": ASSIGN_KFOLD_SQL,
+        "aggregate_numeric": AGGREGATE_NUMERIC_SQL,
+        "aggregate_std_zero": AGGREGATE_STD_ZERO_SQL,
+        "calendar_features": CALENDAR_FEATURES_SQL,
+        "day_of_week": DAY_OF_WEEK_SQL,
+        "months_to_end": MONTHS_TO_END_SQL,
+        "rank_base_models": RANK_BASE_MODELS_SQL,
+        "top_features": TOP_FEATURES_SQL,
+        "clip_predictions": CLIP_PREDICTIONS_SQL,
+        "scoring_matrix": SCORING_MATRIX_SQL,
+        "blend_weighted": BLEND_WEIGHTED_SQL,
     }
