@@ -72,17 +72,20 @@ def fit_fold(folds: DataFrame, train_fold: int, valid_fold: int, scoring: DataFr
 def walk_forward(folds: DataFrame, scoring: DataFrame | None, n_models: int = 5,
                  spec: M.BoostSpec = M.BoostSpec()) -> WalkForward:
     """Model k trains on fold k+1 and validates on fold k, for k = 1..n_models."""
-    oofs, scores, imps, rounds = [], [], [], {}
-    for k in range(1, n_models + 1):
+
+    def fit(k: int):
         fitted, coded = fit_fold(folds, k + 1, k, scoring, spec)
+        return fitted, coded, M.split_importances(fitted)
+
+    fits = [fit(k) for k in range(1, n_models + 1)]
+    oofs, scores, imps, rounds = [], [], [], {}
+    for k, (fitted, coded, importances) in enumerate(fits, start=1):
         rounds[k] = fitted.best_round
-        oofs.append(
-            M.predict(fitted, coded.where("split = 0"), [KEY, F.col("target").alias("real")])
-            .withColumn("fold", F.lit(k).cast("int"))
-        )
+        fold = F.lit(k).cast("int")
+        oofs.append(M.predict(fitted, coded.where("split = 0"), [KEY, F.col("target").alias("real")]).withColumn("fold", fold))
         if scoring is not None:
-            scores.append(M.predict(fitted, coded.where("split = -1"), [KEY]).withColumn("fold", F.lit(k).cast("int")))
-        imps.append(M.split_importances(fitted).withColumn("fold", F.lit(k).cast("int")))
+            scores.append(M.predict(fitted, coded.where("split = -1"), [KEY]).withColumn("fold", fold))
+        imps.append(importances.withColumn("fold", fold))
     return WalkForward(
         oof=union(oofs).select("fold", KEY, "pred", "real"),
         scores=union(scores).select("fold", KEY, F.col("pred").alias(E.SCORE)) if scores else None,
@@ -156,21 +159,33 @@ def stacking_rows(oof: DataFrame, models=PE.BASE_MODELS) -> tuple[DataFrame, lis
     return matrix, inputs
 
 
+def stack_on(matrix: DataFrame, scoring: DataFrame, inputs: list[str], k: int = 5,
+             spec: M.BoostSpec = M.BoostSpec()):
+    """One second-level model per held-out kfold part.
+
+    Returns the out-of-fold predictions (each row scored by the model that did
+    not train on its part) and the mean clipped forecast of the k models.
+    """
+
+    def fit(part: int):
+        held_out = F.col("kfold") == part
+        return M.fit_early_stopped(matrix.where(~held_out), matrix.where(held_out), inputs, "target", spec)
+
+    fits = [fit(p) for p in range(k)]
+    oofs = [M.predict(f, matrix.where(F.col("kfold") == p), ["fold", KEY, "kfold", F.col("target").alias("real")])
+            for p, f in enumerate(fits)]
+    scores = [M.predict(f, scoring, [KEY]) for f in fits]
+    stacked_oof = union(oofs).select("fold", KEY, "kfold", "pred", "real")
+    stacked_scores = union(scores).groupBy(KEY).agg(F.avg(E.clip(F.col("pred"))).alias(E.SCORE))
+    return stacked_oof, stacked_scores
+
+
 def stack(oof: DataFrame, forecasts: DataFrame, k: int = 5, spec: M.BoostSpec = M.BoostSpec()):
-    """Second-level trees on base predictions, one model per held-out kfold part."""
+    """Second-level trees on the base models' OOF predictions."""
     matrix, inputs = stacking_rows(oof)
     matrix = matrix.checkpoint(eager=True)
     scoring = E.scoring_matrix(forecasts, PE.BASE_MODELS).checkpoint(eager=True)
-    oofs, scores = [], []
-    for part in range(k):
-        fitted = M.fit_early_stopped(matrix.where(F.col("kfold") != part), matrix.where(F.col("kfold") == part),
-                                     inputs, "target", spec)
-        oofs.append(M.predict(fitted, matrix.where(F.col("kfold") == part),
-                              ["fold", KEY, "kfold", F.col("target").alias("real")]))
-        scores.append(M.predict(fitted, scoring, [KEY]).withColumn("part", F.lit(part)))
-    stacked_oof = union(oofs).select("fold", KEY, "kfold", "pred", "real")
-    stacked_scores = union(scores).groupBy(KEY).agg(F.avg(E.clip(F.col("pred"))).alias(E.SCORE))
-    return stacked_oof, stacked_scores
+    return stack_on(matrix, scoring, inputs, k, spec)
 
 
 def stacked_oof_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,13 +242,7 @@ def forecast_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stack_variants(oof: DataFrame, scores: DataFrame, models: list[str], k: int = 5,
                    spec: M.BoostSpec = M.BoostSpec()):
+    """Second-level trees on this run's own base model variants."""
     matrix = E.assign_kfold(E.oof_matrix(oof, models)).checkpoint(eager=True)
     scoring = E.scoring_matrix(scores, models).checkpoint(eager=True)
-    oofs, parts = [], []
-    for part in range(k):
-        fitted = M.fit_early_stopped(matrix.where(F.col("kfold") != part), matrix.where(F.col("kfold") == part),
-                                     models, "target", spec)
-        oofs.append(M.predict(fitted, matrix.where(F.col("kfold") == part),
-                              ["fold", KEY, "kfold", F.col("target").alias("real")]))
-        parts.append(M.predict(fitted, scoring, [KEY]))
-    return union(oofs), union(parts).groupBy(KEY).agg(F.avg(E.clip(F.col("pred"))).alias(E.SCORE))
+    return stack_on(matrix, scoring, models, k, spec)
