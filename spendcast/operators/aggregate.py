@@ -13,11 +13,6 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _numeric(c: Column) -> Column:
-    return c
 
 
 def _sum(c: Column) -> Column:
@@ -128,7 +123,3 @@ def aggregate_numeric(df: DataFrame, keys: Sequence[str], columns: Sequence[str]
 def aggregate_mode(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """`<column>_mode` per key group for the given categorical columns."""
     return aggregate_entities(df, keys, (), factors=columns, numerics=[])
-
-
-def cast_bigint_sums(df: DataFrame) -> DataFrame:
-    return df.select([F.col(n).cast(T.LongType()).alias(n) if n.endswith("_sum") else F.col(n) for n in df.columns])
