@@ -122,6 +122,9 @@ FROM ({SCORING_FEATURES_SQL})
 """
 
 
+MODE_COLUMNS = ["device_operatingSystem_mode", "geoNetwork_country_mode", "channelGrouping_mode"]
+
+
 def _first_appearance_code(column: str) -> str:
     return f"""
     {column}_codes AS (
@@ -132,7 +135,7 @@ def _first_appearance_code(column: str) -> str:
 
 LABEL_ENCODE_FACTORS_SQL = f"""
 WITH scoring AS ({SCORING_FEATURES_SQL}),
-{",".join(_first_appearance_code(c) for c in ["device_operatingSystem_mode", "geoNetwork_country_mode", "channelGrouping_mode"])}
+{",".join(_first_appearance_code(c) for c in MODE_COLUMNS)}
 SELECT scoring.fullVisitorId,
        coalesce(o.code, -1) AS device_operatingSystem_mode,
        coalesce(g.code, -1) AS geoNetwork_country_mode,
@@ -143,6 +146,33 @@ LEFT JOIN geoNetwork_country_mode_codes g ON g.v = scoring.geoNetwork_country_mo
 LEFT JOIN channelGrouping_mode_codes c ON c.v = scoring.channelGrouping_mode
 """
 
+def _split_codes(column: str) -> str:
+    return f"""
+codes_{column} AS (
+    SELECT {column} AS v,
+           CAST(row_number() OVER (ORDER BY min({{'s': -split, 'id': fullVisitorId}})) - 1 AS INTEGER) AS code
+    FROM tagged WHERE {column} IS NOT NULL GROUP BY 1
+)"""
+
+
+# Fold 2 (split 1), fold 1 (split 0) and scoring rows (split -1) coded together,
+# levels numbered by first appearance in (split descending, visitor id) order.
+ENCODE_SPLITS_SQL = f"""
+WITH folds AS ({FOLD_FEATURES_SQL}),
+scoring AS ({SCORING_FEATURES_SQL}),
+tagged AS (
+    SELECT CAST(CASE WHEN fold = 2 THEN 1 ELSE 0 END AS INTEGER) AS split, fullVisitorId, {", ".join(MODE_COLUMNS)}
+    FROM folds WHERE fold IN (1, 2)
+    UNION ALL
+    SELECT CAST(-1 AS INTEGER) AS split, fullVisitorId, {", ".join(MODE_COLUMNS)} FROM scoring
+),
+{",".join(_split_codes(c) for c in MODE_COLUMNS)}
+SELECT t.split, t.fullVisitorId,
+       {", ".join(f"coalesce(codes_{c}.code, -1) AS {c}" for c in MODE_COLUMNS)}
+FROM tagged t
+{" ".join(f"LEFT JOIN codes_{c} ON codes_{c}.v = t.{c}" for c in MODE_COLUMNS)}
+"""
+
 COHORT_IDS_SQL = CLEAN_SESSIONS_SQL + FOLD_WINDOWS_SQL + """
 SELECT DISTINCT c.fullVisitorId
 FROM folds f JOIN clean c ON c.date BETWEEN f.feature_start AND f.feature_end
@@ -360,6 +390,7 @@ def oracle_queries() -> dict[str, str]:
         "cohort_ids": COHORT_IDS_SQL,
         "order_by_visitor": ORDER_BY_VISITOR_SQL,
         "label_encode_factors": LABEL_ENCODE_FACTORS_SQL,
+        "encode_splits": ENCODE_SPLITS_SQL,
         "attach_target": ATTACH_TARGET_SQL,
         "filter_date_window": FILTER_DATE_WINDOW_SQL,
         "visitor_lifetime_profile": VISITOR_PROFILE_SQL,
