@@ -165,3 +165,21 @@ def test_submission_text_has_fixed_decimals(spark):
     df = spark.createDataFrame([(0.001953125,), (None,), (12345.5,)], "x double")
     got = [r[0] for r in df.select(E.format_score(F.col("x"))).collect()]
     assert got == ["0.00195313", None, "12345.50000000"]
+
+
+def test_json_key_discovery_reports_types_and_counts(spark):
+    rows = [
+        ('{"a": "1", "n": {"x": 2, "y": true}, "z": null}',),
+        ('{"a": 3, "n": {"x": 2.5}, "z": null}',),
+        ('{"a": "2", "n": {}}',),
+        ('{"a": "1", "b"',),
+        ('{"a": 1} trailing',),
+    ]
+    df = spark.createDataFrame(rows, "c string")
+    got = {(r["path"]): (r["json_type"], r["rows"]) for r in C.json_key_paths(df, ["c"]).collect()}
+    assert got == {
+        "a": ("mixed", 3),
+        "n.x": ("number", 2),
+        "n.y": ("boolean", 1),
+        "z": ("null", 2),
+    }
