@@ -146,6 +146,7 @@ LEFT JOIN geoNetwork_country_mode_codes g ON g.v = scoring.geoNetwork_country_mo
 LEFT JOIN channelGrouping_mode_codes c ON c.v = scoring.channelGrouping_mode
 """
 
+
 def _split_codes(column: str) -> str:
     return f"""
 codes_{column} AS (
@@ -195,6 +196,39 @@ FROM cohort LEFT JOIN spend USING (fullVisitorId)
 
 PREPARED_SESSIONS_SQL = CLEAN_SESSIONS_SQL + "SELECT * FROM clean\n"
 
+QUARANTINE_SQL = CLEAN_SESSIONS_SQL + """,
+reasons AS (
+    SELECT export, fullVisitorId, visitId, date AS raw_date,
+           CASE WHEN d IS NULL THEN 'date'
+                WHEN NOT ok_device THEN 'device'
+                WHEN NOT ok_geoNetwork THEN 'geoNetwork'
+                WHEN NOT ok_totals THEN 'totals'
+                WHEN NOT ok_trafficSource THEN 'trafficSource'
+                WHEN NOT coalesce(json_type(cd) = 'ARRAY'
+                     AND coalesce(list_bool_and(list_transform(CAST(cd AS JSON[]), lambda e: json_type(e) = 'OBJECT')), true),
+                     false) THEN 'customDimensions'
+           END AS reason
+    FROM checked
+)
+SELECT * FROM reasons WHERE reason IS NOT NULL
+"""
+
+NON_RETURNING_SQL = CLEAN_SESSIONS_SQL + FOLD_WINDOWS_SQL + """
+SELECT DISTINCT c.fullVisitorId
+FROM folds f JOIN clean c ON c.date BETWEEN f.feature_start AND f.feature_end
+WHERE f.fold = 1 AND NOT EXISTS (
+    SELECT 1 FROM clean t WHERE t.fullVisitorId = c.fullVisitorId AND t.date BETWEEN f.target_start AND f.target_end
+)
+"""
+
+LOG_REVENUE_TARGET_SQL = CLEAN_SESSIONS_SQL + FOLD_WINDOWS_SQL + """
+SELECT c.fullVisitorId, CAST(sum(c.totals_transactionRevenue) AS BIGINT) AS revenue_sum,
+       ln(1 + CAST(sum(c.totals_transactionRevenue) AS DOUBLE)) AS target
+FROM folds f JOIN clean c ON c.date BETWEEN f.target_start AND f.target_end
+WHERE f.fold = 1
+GROUP BY c.fullVisitorId
+"""
+
 FILTER_DATE_WINDOW_SQL = CLEAN_SESSIONS_SQL + """
 SELECT fullVisitorId, visitId, visitNumber, date, totals_transactionRevenue
 FROM clean WHERE date BETWEEN DATE '2024-11-29' AND DATE '2025-05-15'
@@ -384,6 +418,9 @@ def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL restating its result."""
     return {
         "prepare_sessions": PREPARED_SESSIONS_SQL,
+        "quarantine_bad_sessions": QUARANTINE_SQL,
+        "non_returning_visitors": NON_RETURNING_SQL,
+        "log_revenue_target": LOG_REVENUE_TARGET_SQL,
         "fold_calendar": FOLD_CALENDAR_SQL,
         "build_fold_features": FOLD_FEATURES_SQL,
         "build_scoring_features": SCORING_FEATURES_SQL,
