@@ -36,6 +36,24 @@ FOLD_CALENDAR_SQL = CLEAN_SESSIONS_SQL + FOLD_WINDOWS_SQL + """
 SELECT fold, feature_start, feature_end, target_start, target_end FROM folds
 """
 
+ASSIGN_TIME_FOLDS_SQL = CLEAN_SESSIONS_SQL + FOLD_WINDOWS_SQL + """
+SELECT f.fold, 'feature' AS role, c.fullVisitorId, c.visitId, c.date
+FROM folds f JOIN clean c ON c.date BETWEEN f.feature_start AND f.feature_end
+UNION ALL
+SELECT f.fold, 'target' AS role, c.fullVisitorId, c.visitId, c.date
+FROM folds f JOIN clean c ON c.date BETWEEN f.target_start AND f.target_end
+"""
+
+FOLD_SUMMARY_SQL = CLEAN_SESSIONS_SQL + FOLD_WINDOWS_SQL + """
+SELECT f.fold,
+       (SELECT count(*) FROM clean c WHERE c.date BETWEEN f.feature_start AND f.feature_end) AS feature_rows,
+       (SELECT count(*) FROM clean c WHERE c.date BETWEEN f.target_start AND f.target_end) AS target_rows,
+       (SELECT count(*) FROM clean) AS total_rows,
+       (SELECT min(date) FROM clean) AS first_date,
+       (SELECT max(date) FROM clean) AS last_date
+FROM folds f
+"""
+
 
 def _features_sql(windows_cte: str, with_target: bool) -> str:
     numerics = [
@@ -422,6 +440,8 @@ def oracle_queries() -> dict[str, str]:
         "non_returning_visitors": NON_RETURNING_SQL,
         "log_revenue_target": LOG_REVENUE_TARGET_SQL,
         "fold_calendar": FOLD_CALENDAR_SQL,
+        "assign_time_folds": ASSIGN_TIME_FOLDS_SQL,
+        "fold_summary": FOLD_SUMMARY_SQL,
         "build_fold_features": FOLD_FEATURES_SQL,
         "build_scoring_features": SCORING_FEATURES_SQL,
         "cohort_ids": COHORT_IDS_SQL,
