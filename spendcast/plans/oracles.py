@@ -55,6 +55,31 @@ FROM folds f
 """
 
 
+def _used_sql(windows_cte: str) -> str:
+    """Fold windows plus the observed bounds, the cohort and its used rows (window and history)."""
+    return windows_cte + """,
+observed AS (
+    SELECT f.fold, f.feature_start, f.feature_end, f.target_start, f.target_end,
+           min(c.date) AS m, max(c.date) AS a
+    FROM folds f JOIN clean c ON c.date BETWEEN f.feature_start AND f.feature_end
+    GROUP BY ALL
+),
+cohort AS (
+    SELECT DISTINCT o.fold, c.fullVisitorId
+    FROM observed o JOIN clean c ON c.date BETWEEN o.feature_start AND o.feature_end
+),
+history AS (
+    SELECT o.fold, o.a, c.* FROM observed o JOIN clean c
+        ON c.date >= CAST(CAST(o.m AS TIMESTAMP) - INTERVAL 7 MONTH AS DATE) AND c.date < o.m
+    WHERE EXISTS (SELECT 1 FROM cohort h WHERE h.fold = o.fold AND h.fullVisitorId = c.fullVisitorId)
+),
+used AS (
+    SELECT o.fold, o.a, c.* FROM observed o JOIN clean c ON c.date BETWEEN o.feature_start AND o.feature_end
+    UNION ALL
+    SELECT * FROM history
+)"""
+
+
 def _features_sql(windows_cte: str, with_target: bool) -> str:
     numerics = [
         "totals_hits", "totals_pageviews", "totals_bounces", "totals_newVisits", "totals_timeOnSite",
@@ -82,24 +107,7 @@ mode_{c} AS (
     mode_joins = "".join(f"\n    LEFT JOIN mode_{c} USING (fold, fullVisitorId)" for c in modes)
     target = ",\n    coalesce(tgt.target, 0.0) AS target" if with_target else ""
     target_join = "\n    LEFT JOIN tgt USING (fold, fullVisitorId)" if with_target else ""
-    return windows_cte + f""",
-observed AS (
-    SELECT f.fold, f.feature_start, f.feature_end, f.target_start, f.target_end,
-           min(c.date) AS m, max(c.date) AS a
-    FROM folds f JOIN clean c ON c.date BETWEEN f.feature_start AND f.feature_end
-    GROUP BY ALL
-),
-cohort AS (
-    SELECT DISTINCT o.fold, c.fullVisitorId
-    FROM observed o JOIN clean c ON c.date BETWEEN o.feature_start AND o.feature_end
-),
-used AS (
-    SELECT o.fold, o.a, c.* FROM observed o JOIN clean c ON c.date BETWEEN o.feature_start AND o.feature_end
-    UNION ALL
-    SELECT o.fold, o.a, c.* FROM observed o JOIN clean c
-        ON c.date >= CAST(CAST(o.m AS TIMESTAMP) - INTERVAL 7 MONTH AS DATE) AND c.date < o.m
-    WHERE EXISTS (SELECT 1 FROM cohort h WHERE h.fold = o.fold AND h.fullVisitorId = c.fullVisitorId)
-),
+    return _used_sql(windows_cte) + f""",
 stats AS (
     SELECT fold, fullVisitorId,
         {", ".join(stats)},
@@ -192,6 +200,36 @@ FROM tagged t
 {" ".join(f"LEFT JOIN codes_{c} ON codes_{c}.v = t.{c}" for c in MODE_COLUMNS)}
 """
 
+# Fold 1 measures over the cohort's used rows.
+FOLD_ONE_USED_SQL = CLEAN_SESSIONS_SQL + _used_sql(FOLD_WINDOWS_SQL)
+
+COHORT_HISTORY_SQL = FOLD_ONE_USED_SQL + """
+SELECT fullVisitorId, visitId, date FROM history WHERE fold = 1
+"""
+
+PAYING_VISITS_SQL = FOLD_ONE_USED_SQL + """
+SELECT fullVisitorId, CAST(nullif(count(*) FILTER (WHERE totals_transactionRevenue > 0), 0) AS BIGINT) AS num_paying_visits
+FROM used WHERE fold = 1 GROUP BY fullVisitorId
+"""
+
+MODAL_WEEKDAY_SQL = FOLD_ONE_USED_SQL + """
+SELECT fullVisitorId, CAST(first(wd ORDER BY n DESC, wd) AS INTEGER) AS date_Dayofweek_mode
+FROM (SELECT fullVisitorId, isodow(date) - 1 AS wd, count(*) AS n FROM used WHERE fold = 1 GROUP BY ALL)
+GROUP BY fullVisitorId
+"""
+
+NUM_VISITS_SQL = FOLD_ONE_USED_SQL + """
+SELECT fullVisitorId, max(visitNumber) AS num_visits FROM used WHERE fold = 1 GROUP BY fullVisitorId
+"""
+
+RECENCY_SQL = FOLD_ONE_USED_SQL + """
+SELECT fullVisitorId, CAST(max(a) - max(date) AS INTEGER) AS recency FROM used WHERE fold = 1 GROUP BY fullVisitorId
+"""
+
+FREQUENCY_SQL = FOLD_ONE_USED_SQL + """
+SELECT fullVisitorId, count(date) AS frequency FROM used WHERE fold = 1 GROUP BY fullVisitorId
+"""
+
 COHORT_IDS_SQL = CLEAN_SESSIONS_SQL + FOLD_WINDOWS_SQL + """
 SELECT DISTINCT c.fullVisitorId
 FROM folds f JOIN clean c ON c.date BETWEEN f.feature_start AND f.feature_end
@@ -445,6 +483,12 @@ def oracle_queries() -> dict[str, str]:
         "build_fold_features": FOLD_FEATURES_SQL,
         "build_scoring_features": SCORING_FEATURES_SQL,
         "cohort_ids": COHORT_IDS_SQL,
+        "cohort_history": COHORT_HISTORY_SQL,
+        "paying_visits": PAYING_VISITS_SQL,
+        "modal_weekday": MODAL_WEEKDAY_SQL,
+        "num_visits": NUM_VISITS_SQL,
+        "recency": RECENCY_SQL,
+        "frequency": FREQUENCY_SQL,
         "order_by_visitor": ORDER_BY_VISITOR_SQL,
         "label_encode_factors": LABEL_ENCODE_FACTORS_SQL,
         "encode_splits": ENCODE_SPLITS_SQL,
