@@ -363,6 +363,61 @@ FROM clean, latest
 """
 
 
+def _mode_cte(name: str, source: str, keys: list[str], column: str) -> str:
+    key_list = ", ".join(keys)
+    return f"""{name} AS (
+    SELECT {key_list}, first(v ORDER BY n DESC, v) AS {column}_mode
+    FROM (SELECT {key_list}, {column} AS v, count(*) AS n FROM {source} WHERE {column} IS NOT NULL GROUP BY ALL)
+    GROUP BY {key_list}
+)"""
+
+
+AGGREGATE_MODE_COLUMNS = ["device_operatingSystem", "geoNetwork_country", "channelGrouping", "geoNetwork_city"]
+
+AGGREGATE_MODE_SQL = CLEAN_SESSIONS_SQL + ",\n" + ",\n".join(
+    _mode_cte(f"m_{c}", "clean", ["fullVisitorId"], c) for c in AGGREGATE_MODE_COLUMNS
+) + f"""
+SELECT v.fullVisitorId, {", ".join(f"m_{c}.{c}_mode" for c in AGGREGATE_MODE_COLUMNS)}
+FROM (SELECT DISTINCT fullVisitorId FROM clean) v
+{" ".join(f"LEFT JOIN m_{c} USING (fullVisitorId)" for c in AGGREGATE_MODE_COLUMNS)}
+"""
+
+AGGREGATE_ENTITIES_SQL = CLEAN_SESSIONS_SQL + """,
+keyed AS (SELECT * FROM clean WHERE geoNetwork_country IS NOT NULL AND channelGrouping IS NOT NULL),
+""" + _mode_cte("os", "keyed", ["geoNetwork_country", "channelGrouping"], "device_operatingSystem") + """
+SELECT geoNetwork_country, channelGrouping,
+       avg(totals_hits) AS cc_totals_hits_mean, CAST(coalesce(sum(totals_hits), 0) AS BIGINT) AS cc_totals_hits_sum,
+       avg(totals_transactionRevenue) AS cc_totals_transactionRevenue_mean,
+       CAST(coalesce(sum(totals_transactionRevenue), 0) AS BIGINT) AS cc_totals_transactionRevenue_sum,
+       any_value(os.device_operatingSystem_mode) AS cc_device_operatingSystem_mode
+FROM keyed LEFT JOIN os USING (geoNetwork_country, channelGrouping)
+GROUP BY geoNetwork_country, channelGrouping
+"""
+
+
+def _trailing(k: int) -> str:
+    inside = f"bucket <= {k}"
+    return (
+        f"CASE WHEN count(*) FILTER (WHERE {inside}) > 0 "
+        f"THEN CAST(coalesce(sum(totals_hits) FILTER (WHERE {inside}), 0) AS BIGINT) END AS m{k}_totals_hits_sum, "
+        f"avg(totals_hits) FILTER (WHERE {inside}) AS m{k}_totals_hits_mean, "
+        f"CASE WHEN count(*) FILTER (WHERE {inside}) > 0 "
+        f"THEN CAST(coalesce(sum(totals_pageviews) FILTER (WHERE {inside}), 0) AS BIGINT) END AS m{k}_totals_pageviews_sum"
+    )
+
+
+TRAILING_MONTH_AGGREGATES_SQL = CLEAN_SESSIONS_SQL + _used_sql(FOLD_WINDOWS_SQL) + f""",
+bucketed AS (
+    SELECT *, (SELECT min(k) FROM range(1, 4) t(k)
+               WHERE date > CAST(CAST(a AS TIMESTAMP) - to_months(CAST(k AS INTEGER)) AS DATE)
+                 AND date <= CAST(CAST(a AS TIMESTAMP) - to_months(CAST(k - 1 AS INTEGER)) AS DATE)) AS bucket
+    FROM used WHERE fold = 1
+)
+SELECT fullVisitorId, {", ".join(_trailing(k) for k in (1, 2, 3))}
+FROM bucketed GROUP BY fullVisitorId
+"""
+
+
 # Out-of-fold predictions with copies removed.
 DISTINCT_OOF = "(SELECT DISTINCT ON (model, fold, fullVisitorId) * FROM oof_preds)"
 
@@ -503,6 +558,9 @@ def oracle_queries() -> dict[str, str]:
         "oof_matrix": OOF_MATRIX_SQL,
         "assign_kfold": ASSIGN_KFOLD_SQL,
         "aggregate_numeric": AGGREGATE_NUMERIC_SQL,
+        "aggregate_mode": AGGREGATE_MODE_SQL,
+        "aggregate_entities": AGGREGATE_ENTITIES_SQL,
+        "trailing_month_aggregates": TRAILING_MONTH_AGGREGATES_SQL,
         "aggregate_std_zero": AGGREGATE_STD_ZERO_SQL,
         "calendar_features": CALENDAR_FEATURES_SQL,
         "day_of_week": DAY_OF_WEEK_SQL,
