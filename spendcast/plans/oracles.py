@@ -418,6 +418,48 @@ FROM bucketed GROUP BY fullVisitorId
 """
 
 
+UNION_EXPORTS_SQL = """
+WITH raw AS (
+    SELECT 'train' AS export, * EXCLUDE (hits) FROM visits_train
+    UNION ALL BY NAME
+    SELECT 'test' AS export, * EXCLUDE (hits) FROM visits_test
+)
+SELECT export, fullVisitorId, visitId, visitNumber, visitStartTime, date, channelGrouping,
+       CASE WHEN json_type(CASE WHEN json_valid(trafficSource) THEN trafficSource END) = 'OBJECT'
+            THEN list_contains(json_keys(CASE WHEN json_valid(trafficSource) THEN trafficSource END), 'campaignCode')
+       END AS has_campaign_code
+FROM raw
+"""
+
+PARSE_SESSION_DATE_SQL = """
+SELECT raw_date,
+       CASE WHEN regexp_full_match(raw_date, '[0-9]{8}') THEN CAST(try_strptime(raw_date, '%Y%m%d') AS DATE)
+            WHEN regexp_full_match(raw_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(raw_date, '%Y-%m-%d') AS DATE)
+       END AS date
+FROM (SELECT date AS raw_date FROM visits_train UNION SELECT date FROM visits_test)
+"""
+
+JOIN_FEATURE_BLOCKS_SQL = CLEAN_SESSIONS_SQL + _used_sql(FOLD_WINDOWS_SQL) + """,
+paying AS (
+    SELECT fullVisitorId, CAST(nullif(count(*) FILTER (WHERE totals_transactionRevenue > 0), 0) AS BIGINT) AS n
+    FROM used WHERE fold = 1 GROUP BY fullVisitorId
+),
+weekday AS (
+    SELECT fullVisitorId, CAST(first(wd ORDER BY n DESC, wd) AS INTEGER) AS wd
+    FROM (SELECT fullVisitorId, isodow(date) - 1 AS wd, count(*) AS n FROM used WHERE fold = 1 GROUP BY ALL)
+    GROUP BY fullVisitorId
+),
+spend AS (
+    SELECT c.fullVisitorId, CAST(sum(c.totals_transactionRevenue) AS BIGINT) AS revenue_sum
+    FROM folds f JOIN clean c ON c.date BETWEEN f.target_start AND f.target_end
+    WHERE f.fold = 1 GROUP BY c.fullVisitorId
+)
+SELECT h.fullVisitorId, paying.n AS num_paying_visits, weekday.wd AS date_Dayofweek_mode, spend.revenue_sum
+FROM (SELECT fullVisitorId FROM cohort WHERE fold = 1) h
+LEFT JOIN paying USING (fullVisitorId) LEFT JOIN weekday USING (fullVisitorId) LEFT JOIN spend USING (fullVisitorId)
+"""
+
+
 # Out-of-fold predictions with copies removed.
 DISTINCT_OOF = "(SELECT DISTINCT ON (model, fold, fullVisitorId) * FROM oof_preds)"
 
@@ -529,6 +571,9 @@ def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL restating its result."""
     return {
         "prepare_sessions": PREPARED_SESSIONS_SQL,
+        "union_exports": UNION_EXPORTS_SQL,
+        "parse_session_date": PARSE_SESSION_DATE_SQL,
+        "join_feature_blocks": JOIN_FEATURE_BLOCKS_SQL,
         "quarantine_bad_sessions": QUARANTINE_SQL,
         "non_returning_visitors": NON_RETURNING_SQL,
         "log_revenue_target": LOG_REVENUE_TARGET_SQL,
