@@ -460,6 +460,51 @@ LEFT JOIN paying USING (fullVisitorId) LEFT JOIN weekday USING (fullVisitorId) L
 """
 
 
+def _leaf(cell: str, path: str) -> str:
+    return f"json_extract_string(CASE WHEN ok_{cell} THEN {cell} END, '$.{path}')"
+
+
+# Fill rules only (no placeholder replacement), over the validated rows.
+FILL_MISSING_VALUES_SQL = CLEAN_SESSIONS_SQL + f"""
+SELECT fullVisitorId, visitId,
+       coalesce({_leaf("trafficSource", "adContent")}, 'NA') AS trafficSource_adContent,
+       coalesce({_leaf("trafficSource", "adwordsClickInfo.adNetworkType")}, 'NA') AS trafficSource_adwordsClickInfo_adNetworkType,
+       coalesce({_leaf("trafficSource", "adwordsClickInfo.slot")}, 'NA') AS trafficSource_adwordsClickInfo_slot,
+       coalesce({_leaf("trafficSource", "adwordsClickInfo.gclId")}, 'NA') AS trafficSource_adwordsClickInfo_gclId,
+       coalesce({_leaf("trafficSource", "keyword")}, 'NA') AS trafficSource_keyword,
+       coalesce({_leaf("trafficSource", "referralPath")}, 'NA') AS trafficSource_referralPath,
+       coalesce(json_extract_string(cd, '$[0].value'), 'NA') AS customDimensions_value,
+       CAST(coalesce({_leaf("totals", "transactionRevenue")}, '0') AS BIGINT) AS totals_transactionRevenue,
+       CAST(coalesce({_leaf("trafficSource", "adwordsClickInfo.page")}, '0') AS BIGINT) AS trafficSource_adwordsClickInfo_page,
+       CAST(coalesce({_leaf("totals", "sessionQualityDim")}, '0') AS BIGINT) AS totals_sessionQualityDim,
+       CAST(coalesce({_leaf("totals", "bounces")}, '0') AS BIGINT) AS totals_bounces,
+       CAST(coalesce({_leaf("totals", "timeOnSite")}, '0') AS BIGINT) AS totals_timeOnSite,
+       CAST(coalesce({_leaf("totals", "newVisits")}, '0') AS BIGINT) AS totals_newVisits,
+       CAST(coalesce({_leaf("totals", "pageviews")}, '0') AS BIGINT) AS totals_pageviews,
+       CAST(coalesce(json_extract_string(cd, '$[0].index'), '0') AS BIGINT) AS customDimensions_index,
+       CAST(coalesce({_leaf("totals", "transactions")}, '0') AS BIGINT) AS totals_transactions,
+       CAST(coalesce({_leaf("totals", "totalTransactionRevenue")}, '0') AS BIGINT) AS totals_totalTransactionRevenue,
+       coalesce(CAST({_leaf("trafficSource", "adwordsClickInfo.isVideoAd")} AS BOOLEAN), true)
+           AS trafficSource_adwordsClickInfo_isVideoAd,
+       coalesce(CAST({_leaf("trafficSource", "isTrueDirect")} AS BOOLEAN), false) AS trafficSource_isTrueDirect
+FROM valid
+"""
+
+CAST_COUNTERS_SQL = CLEAN_SESSIONS_SQL + """
+SELECT fullVisitorId, visitId, customDimensions_index, totals_bounces, totals_newVisits, totals_pageviews, totals_hits,
+       totals_sessionQualityDim, totals_visits, totals_timeOnSite, trafficSource_adwordsClickInfo_page,
+       totals_transactions, totals_transactionRevenue, totals_totalTransactionRevenue
+FROM clean
+"""
+
+FLAGS_TO_FACTORS_SQL = CLEAN_SESSIONS_SQL + """
+SELECT fullVisitorId, visitId, CAST(device_isMobile AS VARCHAR) AS device_isMobile,
+       CAST(trafficSource_adwordsClickInfo_isVideoAd AS VARCHAR) AS trafficSource_adwordsClickInfo_isVideoAd,
+       CAST(trafficSource_isTrueDirect AS VARCHAR) AS trafficSource_isTrueDirect
+FROM clean
+"""
+
+
 # Out-of-fold predictions with copies removed.
 DISTINCT_OOF = "(SELECT DISTINCT ON (model, fold, fullVisitorId) * FROM oof_preds)"
 
@@ -571,6 +616,9 @@ def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL restating its result."""
     return {
         "prepare_sessions": PREPARED_SESSIONS_SQL,
+        "fill_missing_values": FILL_MISSING_VALUES_SQL,
+        "cast_counters": CAST_COUNTERS_SQL,
+        "flags_to_factors": FLAGS_TO_FACTORS_SQL,
         "union_exports": UNION_EXPORTS_SQL,
         "parse_session_date": PARSE_SESSION_DATE_SQL,
         "join_feature_blocks": JOIN_FEATURE_BLOCKS_SQL,
