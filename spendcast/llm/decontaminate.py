@@ -21,14 +21,11 @@ def words(text: str) -> Column:
 def seeds(table: DataFrame, key: str, tokens: str, masks: tuple[str, ...]) -> DataFrame:
     """One row (key, hash, at) per mask and start position of each row's token array."""
     def of_mask(number: int, mask: str) -> str:
-        kept = ", ".join(f"get({tokens}, at + {place})" for place, bit in enumerate(mask) if bit == "1")
-        return f"IF(at + {len(mask)} <= size({tokens}), xxhash64({number}, {kept}), NULL)"
-    hashes = ", ".join(of_mask(number, mask) for number, mask in enumerate(masks))
-    return (
-        table.where(f"size({tokens}) >= {min(map(len, masks))}")
-        .select(key, tokens, F.explode(F.expr(f"sequence(0, size({tokens}) - {min(map(len, masks))})")).alias("at"))
-        .select(key, "at", F.explode(F.expr(f"array({hashes})")).alias("hash")).where("hash IS NOT NULL")
-    )
+        kept = ", ".join(f"{tokens}[i + {at}]" for at, bit in enumerate(mask) if bit == "1")
+        return (f"IF(size({tokens}) >= {len(mask)}, transform(sequence(0, size({tokens}) - {len(mask)}), "
+                f"i -> named_struct('hash', xxhash64({number}, {kept}), 'at', i)), array())")
+    every = ", ".join(of_mask(number, mask) for number, mask in enumerate(masks))
+    return table.select(key, F.explode(F.expr(f"concat({every})")).alias("seed")).select(key, "seed.hash", "seed.at")
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS, span: int = 20,
