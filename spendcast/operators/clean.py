@@ -124,7 +124,7 @@ def counter_sql(name: str, value: str) -> str:
     message = f"counter column {name} holds a value that is not a 64-bit integer: "
     return (
         f"CASE WHEN {value} IS NULL THEN CAST(NULL AS BIGINT) "
-        f"WHEN {value} RLIKE '^-?[0-9]+$' AND try_cast({value} AS BIGINT) IS NOT NULL THEN try_cast({value} AS BIGINT) "
+        f"WHEN {value} RLIKE '^-?[0-9]+\\\\z' AND try_cast({value} AS BIGINT) IS NOT NULL THEN try_cast({value} AS BIGINT) "
         f"ELSE raise_error(concat('{message}', {value})) END"
     )
 
