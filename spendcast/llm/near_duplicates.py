@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -76,17 +75,21 @@ def band_hashes(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
     return docs.select("doc_id", text_key().alias("text_key"), sign("text").alias("bands")).where("bands IS NOT NULL")
 
 
-def verified(pairs: DataFrame, docs: DataFrame, size: int, threshold: float) -> DataFrame:
-    """The pairs (a, b) of text keys whose full n-gram sets are similar enough."""
+def ngram_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """(text_key, runs) of the texts of docs whose key is in wanted."""
     @F.pandas_udf("array<long>")
     def runs(texts: pd.Series) -> pd.Series:
         return pd.Series([shingles(text, size).view(np.int64) for text in texts], dtype=object)
 
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct(), "candidates")
-    sets = stored(
+    return (
         docs.select(text_key().alias("text_key"), "text").join(wanted, "text_key", "left_semi")
         .groupBy("text_key").agg(F.any_value("text").alias("text"))
-        .select("text_key", runs("text").alias("runs")), "ngram-sets")
+        .select("text_key", runs("text").alias("runs"))
+    )
+
+
+def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) of text keys whose full n-gram sets are similar enough."""
     both = F.size(F.array_intersect("runs_a", "runs_b"))
     return (
         pairs.join(sets.select(F.col("text_key").alias("a"), F.col("runs").alias("runs_a")), "a")
@@ -95,6 +98,48 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, threshold: float) ->
     )
 
 
+def still_open(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members (bucket, text_key) of buckets that hold several classes, with their class as root."""
+    placed = members.join(classes, members["text_key"] == classes["node"], "left").select(
+        *members.columns, F.coalesce("root", "text_key").alias("root"))
+    split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return stored(placed.join(split, "bucket").select(*placed.columns), "open-members")
+
+
+def rare_grams(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """(bucket, text_key, n, reach) with the rarest n-grams of the members' texts as buckets.
+
+    Two sets of Jaccard similarity t share an n-gram among the rarest
+    n - ceil(t * n) + 1 of each, so no similar pair is lost, while texts that
+    only have a common passage part. n is the size of the text's set and reach
+    the number of its n-grams from this one on, rarest first.
+    """
+    grams = stored(
+        sets.join(members.select("text_key").distinct(), "text_key", "left_semi")
+        .select("text_key", F.size("runs").alias("n"), F.explode("runs").alias("gram")), "open-grams")
+    shared = grams.groupBy("gram").agg(F.count("*").alias("texts")).where("texts > 1")
+    listed = grams.join(shared, "gram").groupBy("text_key", "n").agg(
+        F.sort_array(F.collect_list(F.struct("texts", "gram"))).alias("grams"))
+    return (
+        listed.select("text_key", "n", F.size("grams").alias("listed"), F.posexplode("grams").alias("at", "rare"))
+        .select(F.col("rare.gram").alias("bucket"), "text_key", "n", (F.col("listed") - F.col("at")).alias("reach"))
+        .where(F.col("reach") >= threshold * F.col("n") - 1e-6)
+    )
+
+
+def pairs_left(members: DataFrame) -> int:
+    """Pairs of different classes over all buckets of members (bucket, root)."""
+    parts = members.groupBy("bucket", "root").agg(F.count("*").cast("double").alias("n"))
+    return parts.groupBy("bucket").agg((F.pow(F.sum("n"), 2) - F.sum(F.col("n") * F.col("n"))).alias("n")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)) / 2).first()[0]
+
+
+def without(pairs: DataFrame, seen: DataFrame) -> DataFrame:
+    """Pairs (a, b), smaller key first, that are not in seen."""
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(
+        seen, ["a", "b"], "left_anti")
+
+
 def near_duplicate_classes(docs: DataFrame, size: int = 5, threshold: float = 0.8, recall: float = 0.999,
                            most_hashes: int = 128) -> DataFrame:
     """Class and links of every row of docs (doc_id, text).
@@ -104,8 +149,10 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, threshold: float = 0.
 
     Equal texts are one node. In each band bucket, the text that shares most
     buckets leads, and all others are verified against it, so a large group
-    costs one pair per text. Texts of a bucket that are then still in different
-    classes are verified against each other. n_links counts a row's exact copies
+    costs one pair per text. Texts whose buckets then still hold several classes
+    are put into new buckets by their rarest n-grams. While these hold many pairs
+    of different classes, each gets another leader, drawn by hash, until that
+    joins few more; the pairs left that can be similar are all verified. n_links counts a row's exact copies
     and the verified pairs of its text; pairs that the leader already connects
     are not expanded. Null texts and texts without words are alone in their class
     (class_id is their own id) and have no links.
@@ -118,26 +165,38 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, threshold: float = 0.
     members = texts.select("text_key", F.explode("bands").alias("bucket"))
     shared = stored(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
     members = stored(members.join(shared, "bucket"), "bucket-members")
+    sets = stored(ngram_sets(docs, members.select("text_key").distinct(), size), "ngram-sets")
     crowd = members.groupBy("text_key").agg(F.sum("n").alias("crowd"))
     leaders = (
         members.join(crowd, "text_key").groupBy("bucket")
         .agg(F.max(F.struct("crowd", "text_key")).alias("lead")).select("bucket", F.col("lead.text_key").alias("a")))
-    star = stored(members.join(leaders, "bucket").where("a <> text_key")
-                  .select("a", F.col("text_key").alias("b")).distinct(), "leader-pairs")
-    links = stored(verified(star, docs, size, threshold), "leader-links")
+    seen = stored(
+        members.join(leaders, "bucket").where("a <> text_key")
+        .select(F.least("a", "text_key").alias("a"), F.greatest("a", "text_key").alias("b")).distinct(), "leader-pairs")
+    links = stored(verified(seen, sets, threshold), "leader-links")
     classes = smallest_member(links)
+    open_members = still_open(rare_grams(still_open(members, classes), sets, threshold), classes)
+    turn, before, left = 0, math.inf, pairs_left(open_members)
+    while left > 4 * open_members.count() and left < 0.9 * before:
+        turn += 1
+        leaders = open_members.groupBy("bucket").agg(
+            F.min_by(F.struct("text_key", "root"), F.xxhash64(F.lit(turn), "bucket", "text_key")).alias("lead"))
+        pairs = stored(without(
+            open_members.join(leaders, "bucket").where("root <> lead.root")
+            .select(F.col("lead.text_key").alias("a"), F.col("text_key").alias("b")), seen), "leader-pairs")
+        found = stored(verified(pairs, sets, threshold), "leader-links")
+        seen = seen.union(pairs)
+        links = links.union(found)
+        classes = smallest_member(links)
+        open_members = still_open(open_members.drop("root"), classes)
+        before, left = left, pairs_left(open_members)
 
-    placed = members.join(classes, members["text_key"] == classes["node"], "left").select(
-        "bucket", "text_key", F.coalesce("root", "text_key").alias("root"))
-    split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    open_members = stored(placed.join(split, "bucket").select("bucket", "text_key", "root"), "open-members")
     one, other = open_members.alias("one"), open_members.alias("other")
-    rest = stored(
-        one.join(other, (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.root") < F.col("other.root")))
-        .select(F.col("one.text_key").alias("a"), F.col("other.text_key").alias("b")).distinct()
-        .join(star, ["a", "b"], "left_anti")
-        .join(star.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"), "open-pairs")
-    links = stored(links.union(verified(rest, docs, size, threshold)), "links")
+    enough = F.least("one.reach", "other.reach") * (1 + threshold) >= threshold * (F.col("one.n") + F.col("other.n")) - 1e-6
+    rest = stored(without(
+        one.join(other, (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.root") < F.col("other.root")) & enough)
+        .select(F.col("one.text_key").alias("a"), F.col("other.text_key").alias("b")), seen), "open-pairs")
+    links = stored(links.union(verified(rest, sets, threshold)), "links")
     classes = smallest_member(links)
 
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("pairs"))
