@@ -45,9 +45,8 @@ def average_fold_predictions(forecasts: DataFrame, col: str = SCORE) -> DataFram
 
 def model_matrix(df: DataFrame, keys: Sequence[str], models: Sequence[str], value: str,
                  extra: Sequence[Column] = ()) -> DataFrame:
-    """One row per key and one column per listed model (its value, NULL if absent)."""
-    listed = df.where(F.col("model").isin(list(models)))
-    return listed.groupBy(*keys).agg(
+    """One row per key of any model and one column per listed model (its value, NULL if absent)."""
+    return df.groupBy(*keys).agg(
         *[F.max(F.when(F.col("model") == m, F.col(value))).alias(m) for m in models], *extra
     )
 
@@ -55,7 +54,7 @@ def model_matrix(df: DataFrame, keys: Sequence[str], models: Sequence[str], valu
 def oof_matrix(oof: DataFrame, models: Sequence[str]) -> DataFrame:
     """Out-of-fold predictions side by side per (fold, visitor), with the target.
 
-    Copies count once; target is `real` of the first listed model by name
+    Copies count once; target is `real` of the first model by name
     that has the key.
     """
     rows = dedupe_copies(oof, ["model", "fold", KEY])

@@ -9,6 +9,8 @@ and error metrics reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,7 +23,7 @@ from spendcast.operators import model as M
 from spendcast.plans import ensembles as PE
 from spendcast.plans import features as PF
 from spendcast.plans import sessions as PS
-from spendcast.session import work_path
+from spendcast.session import checkpoint_root, work_path
 from spendcast.sources.clean_table import reload_clean_sessions
 from spendcast.sources.predictions import write_submission
 
@@ -34,6 +36,13 @@ def union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def side_by_side(fit: Callable, parts: Iterable[int]) -> list:
+    """Results of independent fits, whose small jobs share the cluster."""
+    parts = list(parts)
+    with ThreadPoolExecutor(len(parts)) as pool:
+        return list(pool.map(fit, parts))
+
+
 @dataclass
 class WalkForward:
     oof: DataFrame
@@ -77,7 +86,7 @@ def walk_forward(folds: DataFrame, scoring: DataFrame | None, n_models: int = 5,
         fitted, coded = fit_fold(folds, k + 1, k, scoring, spec)
         return fitted, coded, M.split_importances(fitted)
 
-    fits = [fit(k) for k in range(1, n_models + 1)]
+    fits = side_by_side(fit, range(1, n_models + 1))
     oofs, scores, imps, rounds = [], [], [], {}
     for k, (fitted, coded, importances) in enumerate(fits, start=1):
         rounds[k] = fitted.best_round
@@ -171,7 +180,7 @@ def stack_on(matrix: DataFrame, scoring: DataFrame, inputs: list[str], k: int =
         held_out = F.col("kfold") == part
         return M.fit_early_stopped(matrix.where(~held_out), matrix.where(held_out), inputs, "target", spec)
 
-    fits = [fit(p) for p in range(k)]
+    fits = side_by_side(fit, range(k))
     oofs = [M.predict(f, matrix.where(F.col("kfold") == p), ["fold", KEY, "kfold", F.col("target").alias("real")])
             for p, f in enumerate(fits)]
     scores = [M.predict(f, scoring, [KEY]) for f in fits]
@@ -182,6 +191,7 @@ def stack_on(matrix: DataFrame, scoring: DataFrame, inputs: list[str], k: int =
 
 def stack(oof: DataFrame, forecasts: DataFrame, k: int = 5, spec: M.BoostSpec = M.BoostSpec()):
     """Second-level trees on the base models' OOF predictions."""
+    checkpoint_root(oof.sparkSession)
     matrix, inputs = stacking_rows(oof)
     matrix = matrix.checkpoint(eager=True)
     scoring = E.scoring_matrix(forecasts, PE.BASE_MODELS).checkpoint(eager=True)

@@ -546,7 +546,6 @@ SELECT fold, fullVisitorId,
        max(pred) FILTER (WHERE model = 'gbt_recent_v1') AS gbt_recent_v1,
        arg_min(real, model) AS target
 FROM {DISTINCT_OOF}
-WHERE model IN ('gbt_base_v1', 'gbt_base_v2', 'gbt_calendar_v1', 'gbt_dummy_v1', 'gbt_recent_v1')
 GROUP BY fold, fullVisitorId
 """
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendcast.operators import model as M
+from spendcast.operators.ensemble import oof_matrix
 
 
 def test_patience_rule_picks_the_best_round():
@@ -40,3 +41,20 @@ def test_trees_beat_the_mean_and_use_the_planted_feature(spark, planted):
     imp = {r["feature"]: r for r in M.split_importances(fitted).collect()}
     assert imp["x1"]["splits"] > imp["x2"]["splits"]
     assert all(r["gain"] >= 0 and (r["splits"] > 0 or r["gain"] == 0) for r in imp.values())
+
+
+def test_oof_matrix_keeps_keys_of_unlisted_models(spark):
+    rows = [("a", 1, "01", 0.5, 2.0), ("other", 1, "02", 0.7, 3.0)]
+    oof = spark.createDataFrame(rows, "model string, fold int, fullVisitorId string, pred double, real double")
+    found = {r.fullVisitorId: (r.a, r.target) for r in oof_matrix(oof, ["a"]).collect()}
+    assert found == {"01": (0.5, 2.0), "02": (None, 3.0)}
+
+
+def test_first_trees_predict_as_a_shorter_fit(spark):
+    rows = [(float(i % 17), float(i % 5), float(i % 17) * 2 + i % 5) for i in range(400)]
+    table = M.assemble(spark.createDataFrame(rows, "x double, y double, target double"), ["x", "y"], "target")
+    table = table.coalesce(1)
+    long, short = (M._regressor(M.BoostSpec(), rounds, "target").fit(table) for rounds in (6, 3))
+    cut = M.first_trees(long, 3)
+    assert cut.treeWeights == short.treeWeights
+    assert cut.transform(table).select("prediction").collect() == short.transform(table).select("prediction").collect()
