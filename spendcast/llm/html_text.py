@@ -19,11 +19,15 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
              "strong sub sup time tt u var wbr".split())
 VOID = set("area base col embed hr input link meta param source track".split())
 SILENT = set("script style head title noscript template textarea select button svg iframe object canvas".split())
+# Elements that hold running text.
+PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption".split())
 # Words in tag names, classes, ids and roles that speak for and against main text.
 MAIN_WORDS = set("article main content post entry story body text prose".split())
 SIDE_WORDS = set("ad ads advert advertisement aside banner breadcrumb comment comments complementary consent cookie "
                  "disclaimer footer form header login menu nav navbar navigation newsletter notice pagination "
                  "popup promo related reply search share sidebar social sponsored subscribe toolbar widget".split())
+MAIN_NAMES, SIDE_NAMES = sorted(MAIN_WORDS), sorted(SIDE_WORDS)
+TAGS = set("article main nav aside footer header form".split())
 
 
 class Page(HTMLParser):
@@ -91,7 +95,11 @@ class Page(HTMLParser):
             self.links[self.stack[-1]] += len(data) * self.in_link
 
     def features(self) -> np.ndarray:
-        """Per element: depth, text and link density of its subtree, place among siblings, hint words above and below."""
+        """Per element: depth, text and links of its subtree, the same of its parent, running text beside it, hint words.
+
+        Of the hint words at and above an element, the nearest count, and how little of the page's text an element
+        named like a side part holds: a wrapper with such a name holds most of it.
+        """
         count = len(self.tags)
         parent = np.array(self.parents)
         chars, links, nodes, commas = np.zeros(count), np.array(self.links, float), np.ones(count), np.zeros(count)
@@ -101,16 +109,21 @@ class Page(HTMLParser):
         for node in range(count - 1, 0, -1):
             for sums in (chars, links, nodes, commas):
                 sums[parent[node]] += sums[node]
+        share = chars / (chars[0] + 1)
         main = np.array([bool(h & MAIN_WORDS) for h in self.hints], float)
         side = np.array([bool(h & SIDE_WORDS) for h in self.hints], float)
-        above_main, above_side = main.copy(), side.copy()
+        nearest, least_side = main - 2 * side, np.where(side > 0, share, 1)
         for node in range(1, count):
-            above_main[node] = max(above_main[node], above_main[parent[node]])
-            above_side[node] = max(above_side[node], above_side[parent[node]])
+            nearest[node] = nearest[node] or nearest[parent[node]]
+            least_side[node] = min(least_side[node], least_side[parent[node]])
         siblings = np.bincount(parent[1:], minlength=count)[parent] if count > 1 else np.ones(count)
+        density = links / (chars + 1)
+        prose = np.array([tag in PROSE for tag in self.tags], float)
+        running = np.bincount(parent[1:], (chars * prose)[1:], count)
         return np.column_stack([
-            self.depths, np.log1p(chars), links / (chars + 1), chars / nodes, chars / (chars[0] + 1), commas / (chars + 1),
-            siblings, chars / (chars[parent] + 1), main, side, above_main, above_side])
+            self.depths, np.log1p(chars), density, chars / nodes, share, commas / (chars + 1), siblings,
+            chars / (chars[parent] + 1), main, side, nearest, least_side, prose, share[parent], density[parent],
+            np.log1p(running), np.log1p(running[parent]), running[parent] / (running.max() + 1)])
 
     def kept(self, chances: np.ndarray) -> np.ndarray:
         """The likeliest labels in which no element without main text has a descendant with it."""
@@ -124,30 +137,58 @@ class Page(HTMLParser):
         return keep
 
 
-def sample_pages(count: int, seed: int = 5) -> list[tuple[list[float], float]]:
-    """Labelled elements of generated layouts: the usual parts of a page in many arrangements."""
-    rng = random.Random(seed)
+def sample_page(rng: random.Random) -> str:
+    """A generated page whose blocks of main text start with @.
 
+    Half of the side parts that their content gives away have no telling name, and elements around the main text may
+    be named after side parts, so names alone do not tell what an element holds.
+    """
     def prose(low: int, high: int) -> str:
         return " ".join("x" * rng.randint(2, 9) + rng.choice(["", "", "", "", ",", "."]) for _ in range(rng.randint(low, high)))
 
-    def part(name: str) -> str:
-        tag = name if name in ("nav", "aside", "footer", "header", "form") and rng.random() < .5 else f'div class="{name}"'
-        inner = rng.choice([
-            lambda: "<ul>" + "".join(f'<li><a href="#">{prose(1, 3)}</a></li>' for _ in range(rng.randint(2, 9))) + "</ul>",
-            lambda: prose(3, 30), lambda: "".join(f"<p>{prose(3, 60)}</p>" for _ in range(rng.randint(1, 5)))])()
-        return f"<{tag}>{inner}</{tag.split()[0]}>"
+    def link(high: int = 3) -> str:
+        return f'<a href="#">{prose(1, high)}</a>'
+
+    def element(word: str, inner: str) -> str:
+        tag = word if word in TAGS and rng.random() < .5 else "div"
+        name = f' class="{rng.choice(["", "has-", "page-"])}{word}"' if word and tag == "div" else ""
+        return f"<{tag}{name}>{inner}</{tag}>"
+
+    def side_part() -> str:
+        telling, inner = rng.choice([
+            (False, lambda: "<ul>" + "".join(f"<li>{link()}</li>" for _ in range(rng.randint(2, 12))) + "</ul>"),
+            (False, lambda: rng.choice([" ", " | "]).join(link() for _ in range(rng.randint(2, 9)))),
+            (False, lambda: "".join(f"<div>{link(9)} {prose(1, 6)}</div>" for _ in range(rng.randint(2, 6)))),
+            (False, lambda: f"{prose(3, 25)} {rng.choice(['', link()])}"),
+            (False, lambda: f"<p>{prose(3, 25)}</p>{rng.choice(['', link()])}"),
+            (True, lambda: "".join(f"<p>{prose(3, 60)}</p>" for _ in range(rng.randint(1, 5))))])
+        return element(rng.choice(SIDE_NAMES) if telling or rng.random() < .5 else "", inner())
+
+    def main_block() -> str:
+        if rng.random() < .1:
+            return "<ul>" + "".join(f"<li>@{prose(2, 25)}</li>" for _ in range(rng.randint(2, 6))) + "</ul>"
+        end = f" {link()} {prose(3, 20)}" if rng.random() < .2 else ""
+        return f"<p>@{prose(1, rng.choice([5, 60, 200]))}{end}</p>"
+
+    page = f"<h1>@{prose(1, 12)}</h1>" * (rng.random() < .8) + f"<p>@{prose(20, 60)}</p>" * (rng.random() < .8) + "".join(
+        main_block() + (side_part() if rng.random() < .1 else "") for _ in range(rng.randint(1, 12)))
+    if rng.random() < .8:
+        page = element(rng.choice(["", *MAIN_NAMES]), page)
+    for _ in range(rng.randint(0, 3)):
+        page = "".join(side_part() for _ in range(rng.randint(0, 3))) + page + "".join(side_part() for _ in range(rng.randint(0, 3)))
+        page = element(rng.choice(["", rng.choice(MAIN_NAMES), rng.choice(SIDE_NAMES)]), page)
+    if rng.random() < .1:
+        return page
+    before, after = ("".join(side_part() for _ in range(rng.randint(0, 3))) for _ in range(2))
+    name = rng.choice(["", "", f' class="has-{rng.choice(SIDE_NAMES)}"'])
+    return f"<html><body{name}>{before}{page}{after}</body></html>"
+
 
-    rows = []
-    names = sorted(SIDE_WORDS)
+def sample_elements(count: int, seed: int = 5) -> list[tuple[list[float], float]]:
+    """Features of the elements of generated pages, and whether they hold main text."""
+    rng, rows = random.Random(seed), []
     for _ in range(count):
-        body = "".join(f"<p>{'@' + prose(1, rng.choice([5, 60, 200]))}</p>" + (part(rng.choice(names)) if rng.random() < .1 else "")
-                       for _ in range(rng.randint(1, 12)))
-        holder = rng.choice(["article", "main", *(f'div class="{w}"' for w in sorted(MAIN_WORDS)), "div", "section"])
-        main = f"<{holder}><h1>@{prose(2, 12)}</h1>{body}</{holder.split()[0]}>"
-        parts = [part(rng.choice(names)) for _ in range(rng.randint(1, 6))]
-        parts.insert(rng.randint(0, len(parts)), main)
-        page = Page(f"<html><body>{''.join(parts)}</body></html>")
+        page = Page(sample_page(rng))
         holds = np.zeros(len(page.tags))
         for node, text in page.blocks:
             while text.startswith("@") and node >= 0:
@@ -157,10 +198,10 @@ def sample_pages(count: int, seed: int = 5) -> list[tuple[list[float], float]]:
     return rows
 
 
-def fit_trees(spark: SparkSession, pages: int = 300) -> np.ndarray:
+def fit_trees(spark: SparkSession, pages: int = 600) -> np.ndarray:
     """Boosted trees as an array (tree, node, [feature, threshold, left, right, value])."""
-    rows = spark.createDataFrame(sample_pages(pages), "x array<double>, label double")
-    model = GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.3, seed=3).fit(
+    rows = spark.createDataFrame(sample_elements(pages), "x array<double>, label double")
+    model = GBTClassifier(maxIter=30, maxDepth=4, stepSize=0.3, seed=3).fit(
         rows.select(array_to_vector("x").alias("features"), "label").coalesce(1))
     trees = []
     for weight, text in zip(model.treeWeights, re.split(r"\n  Tree \d+.*\n", model.toDebugString)[1:]):

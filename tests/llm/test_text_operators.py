@@ -118,3 +118,16 @@ def test_main_text_leaves_out_side_parts(spark):
     pages = spark.createDataFrame([(1, "u", html), (2, "u", None), (3, "u", "")], "page_id long, url string, html string")
     got = [r.text for r in html_text.extract_text(pages, html_text.fit_trees(spark)).collect()]
     assert got == ["A & B\n\n" + prose(1, 60) + "\n\nLast one, with more words here.", "", ""]
+
+
+def test_main_text_is_found_whatever_the_parts_are_named(spark):
+    trees = html_text.fit_trees(spark)
+    assert len({int(feature) for feature, threshold, *_ in trees.reshape(-1, 5) if threshold < np.inf}) > 5
+    first, last = prose(3, 70), prose(4, 70)
+    menu = "<ul>" + "".join(f"<li><a href=x>Item {i}</a></li>" for i in range(6)) + "</ul>"
+    story = f"<h1>Title</h1><p>{first}</p><p>Short one.</p><p>{last}</p>"
+    for html in [
+            f"<body class='has-sidebar'><div>{menu}</div><article>{story}</article></body>",
+            f"<body><div class='page-header-fixed'><article>{story}</article></div></body>",
+            f"<body><div class='zq'>{menu}</div><div class='k1'>{story}</div><div>Buy shoes <a href=x>here now</a></div></body>"]:
+        assert html_text.main_text(html, trees).split("\n\n") == ["Title", first, "Short one.", last]
