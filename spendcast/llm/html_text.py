@@ -19,8 +19,10 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
              "strong sub sup time tt u var wbr".split())
 VOID = set("area base col embed hr input link meta param source track".split())
 SILENT = set("script style head title noscript template textarea select button svg iframe object canvas".split())
+# What a head can hold; anything else ends it, as its end tag may be left out.
+HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 # Elements that hold running text.
-PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption".split())
+PROSE = set("text p h1 h2 h3 h4 h5 h6 blockquote pre figcaption".split())
 # Words in tag names, classes, ids and roles that speak for and against main text.
 MAIN_WORDS = set("article main content post entry story body text prose".split())
 SIDE_WORDS = set("ad ads advert advertisement aside banner breadcrumb comment comments complementary consent cookie "
@@ -31,24 +33,46 @@ TAGS = set("article main nav aside footer header form".split())
 
 
 class Page(HTMLParser):
-    """Block elements of a page in document order, each parent before its children."""
+    """Block elements of a page, each parent before its children, and the blocks of text in document order."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.depths, self.hints, self.links = ["page"], [-1], [0], [set()], [0]
         self.blocks: list[tuple[int, str]] = []
-        self.stack, self.run, self.in_link, self.silent = [0], [], False, []
+        self.block_links: list[int] = []
+        self.stack, self.run, self.run_links, self.in_link, self.silent = [0], [], 0, False, []
         self.feed(html)
         self.close()
         self.end_block()
+        self.part_loose_text()
+
+    def add(self, tag: str, parent: int, depth: int, hints: set[str]) -> int:
+        self.tags.append(tag)
+        self.parents.append(parent)
+        self.depths.append(depth)
+        self.hints.append(hints)
+        self.links.append(0)
+        return len(self.tags) - 1
 
     def end_block(self) -> None:
         text = " ".join("".join(self.run).split())
         if text:
             self.blocks.append((self.stack[-1], text))
-        self.run = []
+            self.block_links.append(self.run_links)
+        self.run, self.run_links = [], 0
+
+    def part_loose_text(self) -> None:
+        """Make text that stands directly in the page or beside other elements an element of its own."""
+        holders = {0, *self.parents}
+        for at, (node, text) in enumerate(self.blocks):
+            if node in holders or self.tags[node] in ("html", "body"):
+                node = self.add("text", node, self.depths[node] + 1, set())
+                self.blocks[at] = node, text
+            self.links[node] += self.block_links[at]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.silent[:1] == ["head"] and (tag == "body" or self.silent == ["head"] and tag not in HEAD):
+            self.silent = []
         if tag in SILENT:
             self.silent.append(tag)
         if self.silent or tag in VOID:
@@ -58,18 +82,12 @@ class Page(HTMLParser):
             self.run += [" "] if tag == "br" else []
             return
         self.end_block()
-        if "body" == tag:
-            self.silent = []
         open_tag = self.tags[self.stack[-1]]
         if open_tag == "p" or (open_tag == tag and tag in ("li", "tr", "td", "th", "dt", "dd", "option")):
             self.stack.pop()
         words = " ".join([tag, *(value or "" for name, value in attrs if name in ("class", "id", "role"))])
-        self.tags.append(tag)
-        self.parents.append(self.stack[-1])
-        self.depths.append(len(self.stack))
-        self.hints.append(set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", words).lower())))
-        self.links.append(0)
-        self.stack.append(len(self.tags) - 1)
+        hints = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", words).lower()))
+        self.stack.append(self.add(tag, self.stack[-1], len(self.stack), hints))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         if tag not in SILENT:
@@ -90,9 +108,11 @@ class Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.silent == ["head"] and data.strip():
+            self.silent = []
         if not self.silent:
             self.run.append(data)
-            self.links[self.stack[-1]] += len(data) * self.in_link
+            self.run_links += len(data) * self.in_link
 
     def features(self) -> np.ndarray:
         """Per element: depth, text and links of its subtree, the same of its parent, running text beside it, hint words.
@@ -155,6 +175,8 @@ def sample_page(rng: random.Random) -> str:
         return f"<{tag}{name}>{inner}</{tag}>"
 
     def side_part() -> str:
+        if rng.random() < .1:
+            return f"<div>{link()}</div>{prose(2, 12)}<div>{link()}</div>"
         telling, inner = rng.choice([
             (False, lambda: "<ul>" + "".join(f"<li>{link()}</li>" for _ in range(rng.randint(2, 12))) + "</ul>"),
             (False, lambda: rng.choice([" ", " | "]).join(link() for _ in range(rng.randint(2, 9)))),
@@ -167,9 +189,14 @@ def sample_page(rng: random.Random) -> str:
     def main_block() -> str:
         if rng.random() < .1:
             return "<ul>" + "".join(f"<li>@{prose(2, 25)}</li>" for _ in range(rng.randint(2, 6))) + "</ul>"
+        if rng.random() < loose:
+            return f" @{prose(3, rng.choice([20, 60, 200]))}<br>"
         end = f" {link()} {prose(3, 20)}" if rng.random() < .2 else ""
         return f"<p>@{prose(1, rng.choice([5, 60, 200]))}{end}</p>"
 
+    loose = rng.choice([0, 0, 0, .3, 1])
+    if rng.random() < .05:
+        return rng.choice(["{}", "<body>{}</body>"]).format(f"@{prose(1, rng.choice([5, 200]))}")
     page = f"<h1>@{prose(1, 12)}</h1>" * (rng.random() < .8) + f"<p>@{prose(20, 60)}</p>" * (rng.random() < .8) + "".join(
         main_block() + (side_part() if rng.random() < .1 else "") for _ in range(rng.randint(1, 12)))
     if rng.random() < .8:
@@ -236,7 +263,7 @@ def main_text(html: str | None, trees: np.ndarray) -> str:
         at = np.where(x[row, feature.astype(int)] <= threshold, left, right).astype(int)
     margin = trees[tree, at, 4].sum(1)
     keep = page.kept(np.clip(1 / (1 + np.exp(-2 * margin)), 1e-4, 1 - 1e-4))
-    return "\n\n".join(text for node, text in page.blocks if keep[node] and page.tags[node] not in ("page", "html", "body"))
+    return "\n\n".join(text for node, text in page.blocks if keep[node])
 
 
 def extract_text(pages: DataFrame, trees: np.ndarray) -> DataFrame:

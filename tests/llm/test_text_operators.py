@@ -131,3 +131,17 @@ def test_main_text_is_found_whatever_the_parts_are_named(spark):
             f"<body><div class='page-header-fixed'><article>{story}</article></div></body>",
             f"<body><div class='zq'>{menu}</div><div class='k1'>{story}</div><div>Buy shoes <a href=x>here now</a></div></body>"]:
         assert html_text.main_text(html, trees).split("\n\n") == ["Title", first, "Short one.", last]
+
+
+def test_text_outside_blocks_and_after_an_open_head_is_found(spark):
+    trees = html_text.fit_trees(spark)
+    first, last = prose(3, 70), prose(4, 70)
+    menu = "<ul>" + "".join(f"<li><a href=x>Item {i}</a></li>" for i in range(6)) + "</ul>"
+    for html, want in [
+            (f"<html><head><title>T</title><body><p>{first}</p><p>{last}</p></body></html>", [first, last]),
+            (f"<head><meta name=a><title>T</title><p>{first}</p><p>{last}</p>", [first, last]),
+            (f"<head><title>T</title>{first}", [first]),
+            (f"<body><nav>{menu}</nav>{first}<br><br>{last}</body>", [f"{first} {last}"]),
+            (first, [first]), ("Hello <b>world</b>", ["Hello world"]),
+            (f"<body><nav>{menu}</nav><article><p>{first}</p><p>{last}</p></article>Copyright Example</body>", [first, last])]:
+        assert html_text.main_text(html, trees).split("\n\n") == want
