@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from spendcast.llm.storage import stored
 
-# Token positions that count in a seed (1) or may differ (0). The first passes
-# over a change in every fifth word, the second over one in every third.
-MASKS = ("111101111", "11011011011")
+# Token positions that count in a seed (1) or may differ (0), with the least and
+# most words of the items that need it. However the changes are placed, an item
+# or 20 words of it with a fifth changed keep a seed: 16 places that agree lie in
+# at most five runs, so one has four words. Items of up to four words must agree
+# in full.
+MASKS = {"1": (1, 1), "11": (2, 2), "111": (3, 5), "1111": (4, 1 << 30), "11011": (5, 15)}
 
 
 def words(text: str) -> Column:
@@ -18,17 +21,17 @@ def words(text: str) -> Column:
     return F.transform(F.filter(split, lambda word: word != ""), lambda word: F.xxhash64(word))
 
 
-def seeds(table: DataFrame, key: str, tokens: str, masks: tuple[str, ...]) -> DataFrame:
-    """One row (key, hash, at) per mask and start position of each row's token array."""
-    def of_mask(number: int, mask: str) -> str:
+def seeds(table: DataFrame, key: str, tokens: str, masks: dict[str, tuple[int, int]]) -> DataFrame:
+    """One row (key, hash, at) per mask and start position of each row's token array, if its size is in the mask's range."""
+    def of_mask(mask: str, least: int, most: int) -> str:
         kept = ", ".join(f"{tokens}[i + {at}]" for at, bit in enumerate(mask) if bit == "1")
-        return (f"IF(size({tokens}) >= {len(mask)}, transform(sequence(0, size({tokens}) - {len(mask)}), "
-                f"i -> named_struct('hash', xxhash64({number}, {kept}), 'at', i)), array())")
-    every = ", ".join(of_mask(number, mask) for number, mask in enumerate(masks))
+        return (f"IF(size({tokens}) BETWEEN {max(least, len(mask))} AND {most}, transform(sequence(0, size({tokens}) - {len(mask)}), "
+                f"i -> named_struct('hash', xxhash64('{mask}', {kept}), 'at', i)), array())")
+    every = ", ".join(of_mask(mask, *sizes) for mask, sizes in masks.items())
     return table.select(key, F.explode(F.expr(f"concat({every})")).alias("seed")).select(key, "seed.hash", "seed.at")
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS, span: int = 20,
+def find_passages(docs: DataFrame, benchmark: DataFrame, masks: dict[str, tuple[int, int]] = MASKS, span: int = 20,
                   share: float = 0.8) -> DataFrame:
     """Benchmark items found in docs (doc_id, text): one row per document row and item.
 
@@ -36,17 +39,18 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...]
     `span` words in a row (all words of a shorter item) agree in at least
     `share` of the places. Returns doc_id, item_id, text_key (MD5 of the text)
     and matched, the agreeing words at the best alignment. Null and empty texts
-    hold nothing; items with fewer words than the shortest mask are not looked
-    for. Copies of a text are compared once.
+    hold nothing. Copies of a text are compared once.
     """
     items = stored(
         benchmark.select("item_id", words("text").alias("item")).where("size(item) > 0").distinct()
         .withColumn("item_key", F.xxhash64("item_id", "item")), "benchmark-words")
     item_seeds = stored(
         seeds(items, "item_key", "item", masks).withColumnRenamed("at", "item_at").distinct(), "benchmark-seeds")
+    sizes = [row[0] for row in items.select(F.size("item")).distinct().collect()]
+    used = {mask: (1, 1 << 30) for mask, (least, most) in masks.items() if any(least <= size <= most for size in sizes)}
     texts = docs.select("doc_id", "text", F.md5(F.col("text").cast("binary")).alias("text_key"))
     hits = stored(
-        seeds(texts.select("text_key", words("text").alias("tokens")), "text_key", "tokens", masks)
+        seeds(texts.select("text_key", words("text").alias("tokens")), "text_key", "tokens", used or masks)
         .join(item_seeds, "hash")
         .select("text_key", "item_key", (F.col("at") - F.col("item_at")).alias("shift")).distinct(),
         "benchmark-hits")

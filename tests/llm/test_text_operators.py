@@ -57,6 +57,19 @@ def test_passages_are_found_despite_changed_words(spark):
     assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()) == [2, 3, 4]
 
 
+def test_short_passages_are_found_wherever_words_changed(spark):
+    items = {size: prose(60 + size, size).split() for size in (1, 2, 4, 5, 6, 9, 10, 15, 20)}
+    texts, want = [], []
+    for size, item in items.items():
+        for changed in itertools.islice(itertools.combinations(range(size), size // 5), 0, None, 1 + size ** 3 // 200):
+            text = " ".join("other" if at in changed else word for at, word in enumerate(item))
+            texts.append((len(texts), f"{prose(90, 5)} {text} {prose(91, 5)}"))
+            want.append((texts[-1][0], size))
+    benchmark = spark.createDataFrame([(size, " ".join(item)) for size, item in items.items()], "item_id long, text string")
+    found = decontaminate.find_passages(documents(spark, texts), benchmark)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == want
+
+
 def test_prefix_counts_equal_encoding_each_prefix():
     from tokenizers import Tokenizer
     model = Tokenizer.from_file(VOCABULARY)
