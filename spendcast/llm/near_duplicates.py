@@ -140,8 +140,59 @@ def without(pairs: DataFrame, seen: DataFrame) -> DataFrame:
         seen, ["a", "b"], "left_anti")
 
 
+def similar(one: list[np.ndarray], other: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Whether the n-gram sets of each pair (row of one, column of other) are similar enough."""
+    sets = [*one, *other]
+    sizes = np.array([len(runs) for runs in sets])
+    _, gram, texts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, shared = np.repeat(np.arange(len(sets)), sizes), texts[gram] > 1
+    _, gram = np.unique(gram[shared], return_inverse=True)
+    order = np.argsort(gram, kind="stable")
+    row, gram = row[shared][order], gram[order]
+    both = np.zeros((len(one), len(other)), np.float32)
+    for first in range(0, gram[-1] + 1 if len(gram) else 0, CHUNK):
+        start, end = np.searchsorted(gram, [first, first + CHUNK])
+        holds = np.zeros((len(sets), min(CHUNK, gram[-1] + 1 - first)), np.float32)
+        holds[row[start:end], gram[start:end] - first] = 1
+        both += holds[:len(one)] @ holds[len(one):].T
+    return both >= threshold * (sizes[:len(one), None] + sizes[len(one):] - both.astype(float))
+
+
+def link_counts(members: DataFrame, threshold: float, per_block: int = 1000, block_grams: int = 1 << 21) -> DataFrame:
+    """(text_key, links): the rows with other, similar texts, of each text of members (root, text_key, copies, runs).
+
+    All pairs of a class are compared. Large classes are dealt into blocks, and
+    each pair of blocks adds up its links without listing them.
+    """
+    classes = stored(members.groupBy("root").agg(
+        F.count("*").alias("texts"), F.sum(F.size("runs")).alias("grams")).where("texts > 1").withColumn(
+        "blocks", F.ceil(F.greatest(F.col("texts") / per_block, F.col("grams") / block_grams))), "class-blocks")
+    parts = max(64, (classes.agg(F.sum(F.col("grams") * F.col("blocks"))).first()[0] or 0) * 4 // block_grams)
+
+    def count(block: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, texts in block.groupby("root"):
+            low, high = texts[texts["block"] == texts["low"]], texts[texts["block"] == texts["high"]]
+            linked = similar(list(low["runs"]), list(high["runs"]), threshold)
+            if texts["low"].iat[0] == texts["high"].iat[0]:
+                np.fill_diagonal(linked, False)
+            else:
+                found.append(pd.DataFrame({"text_key": high["text_key"], "links": low["copies"].to_numpy() @ linked}))
+            found.append(pd.DataFrame({"text_key": low["text_key"], "links": linked @ high["copies"].to_numpy()}))
+        return pd.concat(found)
+
+    dealt = (
+        members.join(classes, "root").withColumn("block", F.expr("pmod(xxhash64(text_key), blocks)"))
+        .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+        .select(F.when(F.col("blocks") > 1, F.xxhash64("root")).otherwise(F.pmod(F.xxhash64("root"), F.lit(parts))).alias("part"),
+                F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                "root", "block", "text_key", "copies", "runs"))
+    return dealt.repartition(parts, "part", "low", "high").groupBy("part", "low", "high").applyInPandas(
+        count, "text_key binary, links long").groupBy("text_key").agg(F.sum("links").alias("links"))
+
+
 def near_duplicate_classes(docs: DataFrame, size: int = 5, threshold: float = 0.8, recall: float = 0.999,
-                           most_hashes: int = 128) -> DataFrame:
+                           most_hashes: int = 128, count_links: bool = True) -> DataFrame:
     """Class and links of every row of docs (doc_id, text).
 
     Returns doc_id, text_key, class_id (smallest doc_id of the class), class_key
@@ -152,9 +203,8 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, threshold: float = 0.
     costs one pair per text. Texts whose buckets then still hold several classes
     are put into new buckets by their rarest n-grams. While these hold many pairs
     of different classes, each gets another leader, drawn by hash, until that
-    joins few more; the pairs left that can be similar are all verified. n_links counts a row's exact copies
-    and the verified pairs of its text; pairs that the leader already connects
-    are not expanded. Null texts and texts without words are alone in their class
+    joins few more; the pairs left that can be similar are all verified. n_links counts the other rows of the
+    class with an equal or similar text; it is null without count_links. Null texts and texts without words are alone in their class
     (class_id is their own id) and have no links.
     """
     bands, rows = band_shape(threshold, recall, most_hashes)
@@ -199,21 +249,24 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, threshold: float = 0.
     links = stored(links.union(verified(rest, sets, threshold)), "links")
     classes = smallest_member(links)
 
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("pairs"))
     nodes = stored(
         texts.drop("bands").join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
-        .join(degrees.withColumnRenamed("node", "text_key"), "text_key", "left")
         .withColumn("root", F.coalesce("root", "text_key")), "class-members")
+    n_links = F.lit(None).cast("long")
+    if count_links:
+        counts = link_counts(nodes.select("root", "text_key", "copies").join(sets, "text_key"), threshold)
+        nodes = stored(nodes.join(counts, "text_key", "left"), "linked-members")
+        n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
     summary = nodes.groupBy("root").agg(
         F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size"),
         F.min(F.struct(F.col("first_id").isNull(), "first_id", "text_key")).getField("text_key").alias("class_key"))
     described = stored(
         nodes.join(summary, "root").select(
-            "text_key", "class_id", "class_key", "class_size",
-            (F.col("copies") - 1 + F.coalesce("pairs", F.lit(0))).alias("n_links")), "classes")
+            "text_key", "class_id", "class_key", "class_size", n_links.alias("n_links")), "classes")
     return docs.select("doc_id", text_key().alias("text_key")).join(described, "text_key", "left").select(
         "doc_id", "text_key", F.when(F.col("class_key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-        "class_key", F.coalesce("class_size", F.lit(1)).alias("class_size"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        "class_key", F.coalesce("class_size", F.lit(1)).alias("class_size"),
+        (F.coalesce("n_links", F.lit(0)) if count_links else n_links).alias("n_links"))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +276,7 @@ def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
     """One row of docs per near-duplicate class, that with the smallest id; texts without words all stay."""
-    found = near_duplicate_classes(docs)
+    found = near_duplicate_classes(docs, count_links=False)
     dropped = stored(
         found.where("class_size > 1").select("text_key", "class_key", "class_id").distinct(), "class-choices")
     marked = docs.withColumn("_key", text_key()).join(

@@ -37,16 +37,30 @@ def test_near_duplicate_classes_match_brute_force(spark):
     texts = [" ".join(base[:i * 9] + ["new"] + base[i * 9 + 1:]) for i in range(12)] + [" ".join(base)] * 3
     texts += [prose(i, 60) for i in range(2, 8)] + [None, None, "", "one two", "one two"]
     docs = documents(spark, enumerate(texts))
-    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    rows = near_duplicates.near_duplicate_classes(docs).collect()
+    got = {r.doc_id: r.class_id for r in rows}
     sets = [set(near_duplicates.shingles(t, 5).tolist()) for t in texts]
     assert len(got) == len(texts) and got[21] == 21 and got[22] == 22
     for a, b in itertools.combinations(range(len(texts)), 2):
         if sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
             assert got[a] == got[b]
+    assert {r.doc_id: r.n_links for r in rows} == {a: sum(
+        a != b and len(one) > 0 and len(one & other) >= 0.8 * len(one | other) for b, other in enumerate(sets))
+        for a, one in enumerate(sets)}
     assert near_duplicates.keep_one_per_class(docs).count() == len(set(got.values()))
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_links_of_a_class_in_many_blocks_match_brute_force(spark):
+    rng = random.Random(4)
+    sets = [sorted(rng.sample(range(24), 20)) for _ in range(40)]
+    rows = [(b"r", bytes([i]), 1 + i % 3, runs) for i, runs in enumerate(sets)]
+    members = spark.createDataFrame(rows, "root binary, text_key binary, copies long, runs array<long>")
+    got = {r.text_key[0]: r.links for r in near_duplicates.link_counts(members, 0.8, per_block=7).collect()}
+    assert got == {a: sum(1 + b % 3 for b, other in enumerate(sets) if a != b and len({*one} & {*other}) >= 0.8 * len(
+        {*one} | {*other})) for a, one in enumerate(sets)}
+
+
 def test_passages_are_found_despite_changed_words(spark):
     item = prose(50, 30)
     changed = " ".join("other" if i % 6 == 3 else w for i, w in enumerate(item.split()))
