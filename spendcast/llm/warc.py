@@ -101,6 +101,7 @@ def salvage(data: bytes) -> Iterator[dict]:
                 member = zlib.decompressobj(31)
                 content = member.decompress(data[at:])
                 if not member.eof:
+                    yield from (row for row in salvage(content) if "problem" not in row)
                     raise ValueError("cut gzip member")
                 found, end = list(salvage(content)), len(data) - len(member.unused_data)
                 if any("problem" in row for row in found):

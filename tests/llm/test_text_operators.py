@@ -126,6 +126,14 @@ def test_archive_round_trip_and_salvage(spark, tmp_path):
     assert [r.get("payload", b"gap") for r in found] == [b"hi", b"gap", b"hi", b"gap", b"hi"]
 
 
+def test_records_before_the_cut_of_a_gzip_member_are_kept():
+    bodies = [prose(i, 40).encode() for i in range(20)]
+    records = [b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(body), body) for body in bodies]
+    found = list(warc.salvage(gzip.compress(b"".join(records))[:-200]))
+    kept = [row["payload"] for row in found if "problem" not in row]
+    assert len(kept) > 15 and kept == bodies[:len(kept)] and found[-1]["problem"] == "cut gzip member"
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(1).normal(size=(600, 8)).round(3)
     vectors[100:300] = vectors[100]
