@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 # How rank files of this kind cut a text into words before merging bytes.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 MOST_CACHED = 1_000_000
+NONE = 1 << 40  # above every rank
 
 
 class BytePairs(dict):
@@ -37,6 +38,25 @@ class BytePairs(dict):
         """Merge the adjacent pair of lowest rank, the leftmost of equals, until no pair has a rank."""
         if word in self.ranks:
             return [self.ranks[word]]
+        parts = self.merged_in_heap(word) if len(word) > 200 else self.merged_in_list(word)
+        return [self.ranks[part] for part in parts]
+
+    def merged_in_list(self, word: bytes) -> list[bytes]:
+        rank = self.ranks.get
+        parts = [word[i:i + 1] for i in range(len(word))]
+        pairs = [rank(word[i:i + 2], NONE) for i in range(len(word) - 1)]
+        while pairs and (lowest := min(pairs)) < NONE:
+            at = pairs.index(lowest)
+            parts[at] += parts.pop(at + 1)
+            del pairs[at]
+            if at:
+                pairs[at - 1] = rank(parts[at - 1] + parts[at], NONE)
+            if at < len(pairs):
+                pairs[at] = rank(parts[at] + parts[at + 1], NONE)
+        return parts
+
+    def merged_in_heap(self, word: bytes) -> list[bytes]:
+        """The same for long words, whose pairs take too long to look through for every merge."""
         size = len(word)
         parts = [word[i:i + 1] for i in range(size)]
         before, after = list(range(-1, size)), list(range(1, size + 2))
@@ -55,7 +75,7 @@ class BytePairs(dict):
                     joined = parts[at] + parts[after[at]]
                     if joined in self.ranks:
                         heappush(pairs, (self.ranks[joined], at, joined))
-        return [self.ranks[part] for part in parts if part]
+        return [part for part in parts if part]
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, WORDS.findall(text)))
