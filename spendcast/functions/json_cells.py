@@ -1,9 +1,9 @@
 """Expressions over the JSON text cells of the visit exports.
 
-Each object cell is parsed once with an explicit schema. The parse also keeps
-the text of a malformed cell in an extra field, so the same expression yields
-both the values and the validity of the cell; Catalyst prunes the fields a
-query does not use.
+Each cell is parsed once with an explicit schema, as the first element of a
+list whose second element marks the end. A cell that is cut off, or that holds
+more than one value, leaves no such list, so the parse yields both the values
+and the validity of the cell.
 
 The builders return Spark SQL expression text over column names, and the
 Column helpers wrap that text. Wide projections are built from the text in one
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from spendcast.schema import CUSTOM_DIMENSIONS_SCHEMA, flat_name, json_leaves
 
-CORRUPT_FIELD = "_malformed"
+END = "_end"
 
 
 def q(name: str) -> str:
@@ -26,37 +26,34 @@ def q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _with_corrupt_field(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(CORRUPT_FIELD, T.StringType())])
+def _as_text(schema: T.StructType) -> T.StructType:
+    """The schema with every leaf read as text, so that no value of another JSON type fails the cell."""
+    return T.StructType([
+        T.StructField(f.name, _as_text(f.dataType) if isinstance(f.dataType, T.StructType) else T.StringType())
+        for f in schema.fields])
 
 
 def parse_object_sql(text: str, schema: T.StructType) -> str:
-    """Parse a JSON object cell; malformed text lands in the extra field."""
-    ddl = _with_corrupt_field(schema).simpleString()
+    """Parse a JSON object cell to a list of the object and the end mark."""
+    ddl = T.StructType([*_as_text(schema).fields, T.StructField(END, T.StringType())]).simpleString()
     return (
-        f"from_json({q(text)}, '{ddl}', "
-        f"map('columnNameOfCorruptRecord', '{CORRUPT_FIELD}', 'mode', 'PERMISSIVE'))"
+        f"from_json(concat('[', {q(text)}, ',{{\"{END}\":\"1\"}}]'), 'array<{ddl}>', "
+        "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"
     )
 
 
-def object_is_valid_sql(text: str, parsed: str) -> str:
-    """True when the cell holds exactly one JSON object.
-
-    The parser stops after the first complete value, so text after the closing
-    brace is caught by checking that the trimmed text ends with '}'.
-    """
-    trimmed = f"trim({q(text)})"
-    return (
-        f"coalesce({q(parsed)} IS NOT NULL AND {q(parsed)}.{CORRUPT_FIELD} IS NULL "
-        f"AND startswith({trimmed}, '{{') AND endswith({trimmed}, '}}'), false)"
-    )
+def object_is_valid_sql(parsed: str) -> str:
+    """True when the cell holds exactly one JSON object, white space around it aside."""
+    return f"coalesce(size({q(parsed)}) = 2 AND get({q(parsed)}, 0) IS NOT NULL AND get({q(parsed)}, 1).{END} = '1', false)"
 
 
 def leaf_sql(cell: str, parsed: str, schema: T.StructType, valid: str | None = None) -> dict[str, str]:
     """Flattened name -> value text of every leaf; NULL where the cell is invalid."""
     out = {}
     for path, dtype in json_leaves(schema):
-        value = ".".join([q(parsed), *[q(k) for k in path]])
+        value = ".".join([f"get({q(parsed)}, 0)", *[q(k) for k in path]])
+        if isinstance(dtype, T.BooleanType):
+            value = f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END"
         if valid is not None:
             value = f"CASE WHEN {q(valid)} THEN {value} END"
         out[flat_name(cell, path)] = f"CAST({value} AS {dtype.simpleString()})"
@@ -64,22 +61,26 @@ def leaf_sql(cell: str, parsed: str, schema: T.StructType, valid: str | None = N
 
 
 def parse_custom_dimensions_sql(text: str) -> str:
-    """Parse the custom-dimension list literal (single or double quotes)."""
-    return f"from_json({q(text)}, '{CUSTOM_DIMENSIONS_SCHEMA.simpleString()}', map('allowSingleQuotes', 'true'))"
+    """Parse the custom-dimension list literal (single or double quotes) to a list of it and the end mark."""
+    return (
+        f"from_json(concat('[', {q(text)}, ',[{{\"index\":\"{END}\"}}]]'), "
+        f"'array<{CUSTOM_DIMENSIONS_SCHEMA.simpleString()}>', "
+        "map('allowSingleQuotes', 'true', 'allowNonNumericNumbers', 'false'))"
+    )
 
 
-def custom_dimensions_is_valid_sql(text: str, parsed: str) -> str:
-    """True when the cell is a list whose elements are all objects."""
+def custom_dimensions_is_valid_sql(parsed: str) -> str:
+    """True when the cell is one list whose elements are all objects."""
     return (
-        f"coalesce({q(parsed)} IS NOT NULL AND startswith(trim({q(text)}), '[') "
-        f"AND forall({q(parsed)}, e -> e IS NOT NULL), false)"
+        f"coalesce(size({q(parsed)}) = 2 AND get(get({q(parsed)}, 1), 0).`index` = '{END}' "
+        f"AND forall(get({q(parsed)}, 0), e -> e IS NOT NULL), false)"
     )
 
 
 def first_custom_dimension_sql(parsed: str) -> tuple[str, str]:
-    """Index and value text of the first list element; NULLs for an empty list."""
-    first = f"get({q(parsed)}, 0)"
-    return f"{first}.`index`", f"{first}.`value`"
+    """Index and value text of the first list element; NULLs for an empty or invalid list."""
+    first = f"CASE WHEN {custom_dimensions_is_valid_sql(parsed)} THEN get(get({q(parsed)}, 0), 0) END"
+    return f"({first}).`index`", f"({first}).`value`"
 
 
 # Column forms of the same expressions, over column names.
@@ -88,8 +89,8 @@ def parse_object(text: str, schema: T.StructType) -> Column:
     return F.expr(parse_object_sql(text, schema))
 
 
-def object_is_valid(text: str, parsed: str) -> Column:
-    return F.expr(object_is_valid_sql(text, parsed))
+def object_is_valid(parsed: str) -> Column:
+    return F.expr(object_is_valid_sql(parsed))
 
 
 def flatten_object(cell: str, parsed: str, schema: T.StructType, valid: str | None = None) -> list[Column]:
@@ -101,8 +102,8 @@ def parse_custom_dimensions(text: str) -> Column:
     return F.expr(parse_custom_dimensions_sql(text))
 
 
-def custom_dimensions_is_valid(text: str, parsed: str) -> Column:
-    return F.expr(custom_dimensions_is_valid_sql(text, parsed))
+def custom_dimensions_is_valid(parsed: str) -> Column:
+    return F.expr(custom_dimensions_is_valid_sql(parsed))
 
 
 def first_custom_dimension(parsed: str) -> tuple[Column, Column]:

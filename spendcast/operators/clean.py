@@ -48,8 +48,8 @@ def parse_exports(raw: DataFrame, cells: Mapping[str, T.StructType] = S.JSON_CEL
     )
     ok = {"date": "_date IS NOT NULL"}
     for cell in cells:
-        ok[cell] = object_is_valid_sql(cell, f"_p_{cell}")
-    ok["customDimensions"] = custom_dimensions_is_valid_sql("customDimensions", "_p_customDimensions")
+        ok[cell] = object_is_valid_sql(f"_p_{cell}")
+    ok["customDimensions"] = custom_dimensions_is_valid_sql("_p_customDimensions")
     reason = " ".join(f"WHEN NOT _ok_{name} THEN '{name}'" for name in REASON_ORDER)
     with_ok = df.selectExpr("*", *[f"{expr} AS _ok_{name}" for name, expr in ok.items()])
     return with_ok.selectExpr("*", f"CASE {reason} END AS reason")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import itertools
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,13 +30,28 @@ def test_json_cell_keeps_text_and_booleans(spark, tmp_path):
     assert (row["id"], row["j_a"], row["j_b_c"]) == ("007", "1", True)
 
 
-def test_cut_off_or_trailing_json_is_invalid(spark):
-    rows = [('{"a": "1"}',), ('{"a": "1", "b"',), ('{"a": 1} x',), ('[1, 2]',), ('',), (None,)]
-    df = spark.createDataFrame(rows, "j string")
-    schema = S.T.StructType([S.T.StructField("a", S.T.StringType())])
-    parsed = df.select("j", J.parse_object("j", schema).alias("p"))
-    valid = [r[0] for r in parsed.select(J.object_is_valid("j", "p")).collect()]
-    assert valid == [True, False, False, False, False, False]
+def test_a_cell_must_be_exactly_one_json_object(spark):
+    valid = ['{"a": "1"}', ' {"a": 1}\n', "{}", '{"f": "true", "n": "text"}', '{"n": {"p": 5}}']
+    broken = ['{"a": "1", "b"', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1} junk}', '{"a": 1}] [{"a": 2}',
+              "{'a': 1}", '{"a": NaN}', "[1, 2]", "null", "5", "", None]
+    df = spark.createDataFrame([(text,) for text in valid + broken], "j string").coalesce(1)
+    schema = S.T.StructType.fromDDL("a string, f boolean, n struct<p: string>")
+    parsed = df.select("j", J.parse_object("j", schema).alias("p")).withColumn("ok", J.object_is_valid("p"))
+    rows = parsed.select("ok", *J.flatten_object("j", "p", schema, "ok")).collect()
+    assert [row.ok for row in rows] == [True] * len(valid) + [False] * len(broken)
+    assert tuple(rows[3])[1:] == (None, True, None) and rows[4].j_n_p == "5"
+    assert all(tuple(row)[1:] == (None, None, None) for row in rows[len(valid):])
+
+
+def test_custom_dimensions_must_be_one_list_of_objects(spark):
+    valid = ["[]", "[{'index': '4', 'value': \"it's\"}]", '[{"index": "4"}]\n']
+    broken = ["[{'index': '4'}] junk", "{'index': '4'}", "[{'index': '4'}, 5]", "[1]", "[null]", "[],[]", "", None]
+    df = spark.createDataFrame([(text,) for text in valid + broken], "c string").coalesce(1)
+    index, value = J.first_custom_dimension("p")
+    rows = df.select(J.parse_custom_dimensions("c").alias("p")).select(
+        J.custom_dimensions_is_valid("p").alias("ok"), index.alias("index"), value.alias("value")).collect()
+    assert [row.ok for row in rows] == [True] * len(valid) + [False] * len(broken)
+    assert [tuple(row)[1:] for row in rows] == [(None, None), ("4", "it's"), ("4", None)] + [(None, None)] * len(broken)
 
 
 def test_first_custom_dimension(spark):
@@ -162,9 +179,9 @@ def test_kfold_hash_matches_md5(spark):
 
 
 def test_submission_text_has_fixed_decimals(spark):
-    df = spark.createDataFrame([(0.001953125,), (None,), (12345.5,)], "x double")
+    df = spark.createDataFrame([(0.001953125,), (0.123456785,), (None,), (12345.5,), (-0.0,)], "x double").coalesce(1)
     got = [r[0] for r in df.select(E.format_score(F.col("x"))).collect()]
-    assert got == ["0.00195313", None, "12345.50000000"]
+    assert got == ["0.00195312", "0.12345678", None, "12345.50000000", "0.00000000"]
 
 
 def test_json_key_discovery_reports_types_and_counts(spark):
@@ -183,3 +200,20 @@ def test_json_key_discovery_reports_types_and_counts(spark):
         "n.y": ("boolean", 1),
         "z": ("null", 2),
     }
+
+
+def test_blend_weights_have_the_lowest_error(spark):
+    rng = np.random.default_rng(2)
+    real = rng.normal(size=80)
+    preds = {"a": real + rng.normal(size=80), "b": real + rng.normal(size=80) * 2, "c": -real, "d": rng.normal(size=80)}
+    rows = [(m, 1, str(i), float(p), float(real[i])) for m, column in preds.items() for i, p in enumerate(column)]
+    rows += [("a", 2, "x", 1.0, 1.0), *[(m, 3, "y", None, 1.0) for m in preds], rows[0]]
+    oof = spark.createDataFrame(rows, "model string, fold int, fullVisitorId string, pred double, real double")
+    weights, n, error, equal = E.fit_blend_weights(oof)
+    sides = np.maximum(np.column_stack(list(preds.values())), 0)
+    steps = [np.array(w) / 20 for w in itertools.product(range(21), repeat=4) if sum(w) == 20]
+    best = min(np.sqrt(np.mean((sides @ w - real) ** 2)) for w in steps)
+    assert n == 80 and abs(sum(weights.values()) - 1) < 1e-9 and min(weights.values()) >= 0
+    assert error <= best + 1e-9 and error == pytest.approx(np.sqrt(np.mean((sides @ list(weights.values()) - real) ** 2)))
+    assert equal == pytest.approx(np.sqrt(np.mean((sides.mean(axis=1) - real) ** 2)))
+    assert E.fit_blend_weights(oof.where("fold > 1")) == ({"a": 0.25, "b": 0.25, "c": 0.25, "d": 0.25}, 0, None, None)
