@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,6 +106,63 @@ def blend(averaged: DataFrame, weights: Mapping[str, float] | None = None, col:
     return visitors.join(blended, KEY, "left")
 
 
+def lowest_error_weights(products: np.ndarray, with_real: np.ndarray, tolerance: float = 1e-8) -> np.ndarray:
+    """Weights w >= 0 that sum to 1 with the lowest w'Pw - 2 w'r, for the mean products P and r.
+
+    Accelerated projected gradient steps. They end when the bound on what any
+    other weights could gain is below tolerance times the error's scale.
+    """
+    models = len(with_real)
+    weights = ahead = np.full(models, 1 / models)
+    step = 1 / (2 * max(np.linalg.eigvalsh(products)[-1], np.finfo(float).tiny))
+    pace = 1.0
+    for _ in range(100_000):
+        slope = 2 * (products @ weights - with_real)
+        if slope @ weights - slope.min() <= tolerance * abs(products).max():
+            break
+        moved = ahead - step * 2 * (products @ ahead - with_real)
+        falling = np.sort(moved)[::-1]
+        excess = (np.cumsum(falling) - 1) / np.arange(1, models + 1)
+        moved = np.maximum(moved - excess[np.flatnonzero(falling > excess)[-1]], 0)
+        if (ahead - moved) @ (moved - weights) > 0:
+            pace = 1.0
+        following = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
+        ahead, weights, pace = moved + (pace - 1) / following * (moved - weights), moved, following
+    return weights
+
+
+def fit_blend_weights(oof: DataFrame) -> tuple[dict[str, float], int, float | None, float | None]:
+    """Blend weights with the lowest out-of-fold error: weights by model, rows used, and the RMSE with them and with equal ones.
+
+    Negative predictions count as 0; a key counts if every model has a prediction for it. The rows
+    shrink to the summed products between models in one aggregate, so only a
+    table of models by models reaches the driver. Without a usable row the weights are equal.
+    """
+    models = [row["model"] for row in oof.select("model").distinct().orderBy("model").collect()]
+    if not models:
+        return {}, 0, None, None
+    rows = oof_matrix(oof, models)
+    sides = [clip(F.col(f"`{model}`")) for model in models] + [F.col("target")]
+    usable = F.lit(True)
+    for side in sides:
+        usable = usable & side.isNotNull()
+    pairs = [(i, j) for i in range(len(sides)) for j in range(i + 1)]
+    found = rows.where(usable).agg(F.count("*"), *[F.avg(sides[i] * sides[j]) for i, j in pairs]).first()
+    equal = np.full(len(models), 1 / len(models))
+    if not found[0]:
+        return dict(zip(models, equal.tolist())), 0, None, None
+    products = np.zeros((len(sides), len(sides)))
+    for (i, j), value in zip(pairs, found[1:]):
+        products[i, j] = products[j, i] = value
+    weights = lowest_error_weights(products[:-1, :-1], products[:-1, -1])
+
+    def error(used: np.ndarray) -> float:
+        apart = np.append(used, -1.0)
+        return float(np.sqrt(max(apart @ products @ apart, 0.0)))
+
+    return dict(zip(models, weights.tolist())), found[0], error(weights), error(equal)
+
+
 def squared_error(pred: Column, real: Column) -> Column:
     return F.pow(pred - real, 2)
 
@@ -187,5 +246,12 @@ def top_features(importances: DataFrame, model: str, k: int = 50, folds: Sequenc
 
 
 def format_score(c: Column, decimals: int = 8) -> Column:
-    """Fixed-point text, rounded half-up, no exponent or thousands separator."""
-    return F.when(c.isNotNull(), F.format_string(f"%.{decimals}f", c))
+    """Fixed-point text of the exact value of a double: no exponent, ties to the even last digit, NULL stays NULL.
+
+    Spark's own formatting rounds the shortest text of the double instead, which is wrong near ties.
+    """
+    @F.pandas_udf("string")
+    def fixed(scores: pd.Series) -> pd.Series:
+        return scores.map(lambda score: f"{score + 0.0:.{decimals}f}", na_action="ignore")
+
+    return fixed(c)

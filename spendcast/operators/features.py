@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spendcast.functions.dates import day_of_week, months_to_end
@@ -195,3 +195,59 @@ def join_feature_blocks(left: DataFrame, blocks: Sequence[DataFrame], keys: Sequ
     for block in blocks:
         out = out.join(block, list(keys), "left")
     return out
+
+
+# Features from totals that can be added up in any order.
+
+TOTALS_KEY = [KEY, "date", *FEATURE_FACTORS]
+
+
+def session_totals(sessions: DataFrame, numerics: Sequence[str] = FEATURE_NUMERICS) -> DataFrame:
+    """Sessions added up by visitor, day and levels: everything that the features need, as sums, counts and maxima."""
+    types = dict(sessions.dtypes)
+    values = {c: F.col(c).cast("int") if types[c] == "boolean" else F.col(c) for c in numerics}
+    return sessions.groupBy(*TOTALS_KEY).agg(
+        F.count(F.lit(1)).alias("rows"), F.max("visitNumber").alias("visitNumber"),
+        *[F.sum(value).cast("bigint").alias(f"{c}_sum") for c, value in values.items()],
+        *[F.count(value).alias(f"{c}_count") for c, value in values.items()])
+
+
+def features_from_totals(totals: DataFrame, window: Row, history_months: int,
+                         numerics: Sequence[str] = FEATURE_NUMERICS) -> DataFrame:
+    """The rows of fold_features for one fold, from session_totals instead of sessions.
+
+    The first and last date seen in the feature window, on which history and
+    recency hang, come from the totals as well.
+    """
+    in_window = F.col("date").between(F.lit(window["feature_start"]), F.lit(window["feature_end"]))
+    seen = totals.where(in_window).agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
+    if seen["first"] is None:
+        seen = {"first": window["feature_start"], "last": window["feature_end"]}
+    history_start = F.add_months(F.lit(seen["first"]), -history_months)
+    tagged = totals.withColumns({
+        IN_WINDOW: in_window, IN_USED: F.col("date").between(history_start, F.lit(window["feature_end"])),
+        IN_TARGET: F.col("date").between(F.lit(window["target_start"]), F.lit(window["target_end"]))})
+    used = tagged.where(IN_USED)
+
+    def added(name: str) -> Column:
+        return F.sum(F.when(F.col(IN_USED), F.col(name)))
+
+    stats = []
+    for c in numerics:
+        stats += [F.try_divide(added(f"{c}_sum"), added(f"{c}_count")).alias(f"{c}_mean"),
+                  F.coalesce(added(f"{c}_sum"), F.lit(0)).cast("bigint").alias(f"{c}_sum")]
+    revenue = F.sum(F.when(F.col(IN_TARGET), F.col(f"{REVENUE}_sum")))
+    measures = tagged.groupBy(KEY).agg(
+        *stats, F.max(F.when(F.col(IN_USED), F.col("visitNumber"))).alias("num_visits"),
+        F.datediff(F.lit(seen["last"]), F.max(F.when(F.col(IN_USED), F.col("date")))).cast("int").alias("recency"),
+        added("rows").cast("bigint").alias("frequency"), F.coalesce(F.log1p(revenue), F.lit(0.0)).alias("target"),
+        F.bool_or(IN_WINDOW).alias("_cohort")).where("_cohort").drop("_cohort")
+
+    levels = F.explode(F.array(*[F.struct(F.lit(c).alias("factor"), F.col(c).alias("level")) for c in FEATURE_FACTORS]))
+    counts = used.select(KEY, "rows", levels.alias("_l")).where("_l.level IS NOT NULL").groupBy(
+        KEY, "_l.factor", "_l.level").agg(F.sum("rows").alias("n"))
+    modes = counts.groupBy(KEY).agg(*[
+        F.min(F.when(F.col("factor") == c, F.struct(-F.col("n"), "level")))["level"].alias(f"{c}_mode") for c in FEATURE_FACTORS])
+    joined = measures.join(modes, KEY, "left").withColumn("fold", F.lit(window["fold"]).cast("int"))
+    names = [f"{c}_{stat}" for c in numerics for stat in FEATURE_STATS] + [f"{c}_mode" for c in FEATURE_FACTORS]
+    return joined.select("fold", KEY, *names, "num_visits", "recency", "frequency", "target")

@@ -14,6 +14,7 @@ from spendcast.sources.predictions import (
     FORECAST_SCHEMA,
     IMPORTANCE_SCHEMA,
     OOF_SCHEMA,
+    read_submissions,
     read_table,
     write_submission as write_submission_file,
 )
@@ -114,3 +115,27 @@ def prediction_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_submission(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the equal-weight blend as a submission CSV and read it back."""
     return write_submission_file(blended(spark, data_dir), out_path or work_path(spark, "submission"))
+
+
+def fit_blend_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Blend weights with the lowest out-of-fold error; the forecasts blended with them are written."""
+    weights, n, error, equal_error = E.fit_blend_weights(oof_preds(spark, data_dir))
+    blend = blended(spark, data_dir, weights)
+    write_submission_file(blend, f"{out_dir or work_path(spark, 'blend_fitted')}/submission")
+    return spark.createDataFrame(
+        [(model, weight, n, error, equal_error) for model, weight in weights.items()],
+        "model string, weight double, n bigint, blend_rmse double, equal_rmse double")
+
+
+def blend_prediction_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Blend the submissions in a folder, one per model, by visitor.
+
+    Returns each submission's rows with the visitor's blend. The blend is also
+    written as a submission, beside its correlation with each model.
+    """
+    base = out_dir or work_path(spark, "blend_files")
+    submissions = read_submissions(spark, folder)
+    blend = E.blend(submissions)
+    E.prediction_correlation(blend, submissions).write.mode("errorifexists").parquet(f"{base}/correlation")
+    write_submission_file(blend, f"{base}/submission")
+    return submissions.join(blend.withColumnRenamed(E.SCORE, "blend"), E.KEY).select("model", E.KEY, E.SCORE, "blend")

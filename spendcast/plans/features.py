@@ -18,7 +18,9 @@ from spendcast.operators import aggregate as A
 from spendcast.operators import encode as EN
 from spendcast.operators import features as FE
 from spendcast.operators import folds as FO
+from spendcast.operators import screening as SC
 from spendcast.plans.sessions import clean_sessions
+from spendcast.schema import CLEAN_SCHEMA
 from spendcast.session import work_path
 
 KEY = FE.KEY
@@ -29,6 +31,19 @@ def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_sessions(spark, data_dir)
 
 
+def session_table(spark: SparkSession, data_dir: str, numerics: list[str] = FE.FEATURE_NUMERICS) -> DataFrame:
+    """The columns that features are made of, written once.
+
+    Jobs over folds read the sessions at least twice, to find the windows and to fill them.
+    From here each cell is parsed once, and date filters reach the scan.
+    """
+    columns = dict.fromkeys([KEY, "visitId", "visitNumber", "date", *numerics, *FE.FEATURE_FACTORS])
+    sessions = clean_sessions(spark, data_dir).select(*columns)
+    path = work_path(spark, "sessions")
+    sessions.write.parquet(path)
+    return spark.read.schema(sessions.schema).parquet(path)
+
+
 def _windows(spark: SparkSession, sessions: DataFrame, folds: list[int] | None = None,
              spec: FO.FoldSpec = FO.FoldSpec()) -> tuple[list[Row], DataFrame]:
     rows = FO.collect_windows(sessions, spec)
@@ -50,7 +65,7 @@ def fold_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session row once per fold and role whose window contains it."""
-    sessions = _sessions(spark, data_dir)
+    sessions = session_table(spark, data_dir)
     _, windows = _windows(spark, sessions)
     return FO.assign_time_folds(sessions.select(KEY, "visitId", "date"), windows).select(
         "fold", "role", KEY, "visitId", "date"
@@ -85,7 +100,7 @@ def filter_date_window(spark: SparkSession, data_dir: str, start: str = "2024-11
 
 
 def _fold_one(spark: SparkSession, data_dir: str):
-    sessions = _sessions(spark, data_dir)
+    sessions = session_table(spark, data_dir)
     rows, windows = _windows(spark, sessions, folds=[1])
     return sessions, rows, windows
 
@@ -201,20 +216,20 @@ def write_keyed(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def build_fold_features(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Flagship: labelled feature rows per fold and cohort visitor, written by fold."""
-    feats = fold_features(spark, _sessions(spark, data_dir))
+    feats = fold_features(spark, session_table(spark, data_dir))
     return write_keyed(feats, out_path or work_path(spark, "fold_features"), ["fold"])
 
 
 def build_scoring_features(spark: SparkSession, data_dir: str, out_path: str | None = None,
                            end_date: str = FORECAST_END) -> DataFrame:
     """Unlabelled feature rows of the visitors to forecast, written sorted by visitor."""
-    feats = scoring_features(spark, _sessions(spark, data_dir), end_date)
+    feats = scoring_features(spark, session_table(spark, data_dir), end_date)
     return write_keyed(feats, out_path or work_path(spark, "scoring_features"))
 
 
 def fold_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fold's windows, cohort size, paying visitors and window row counts."""
-    sessions = _sessions(spark, data_dir)
+    sessions = session_table(spark, data_dir)
     rows, windows = _windows(spark, sessions)
     feats = FE.fold_features(_pruned(sessions, rows), windows, True, numerics=[], factors=[], stats=())
     sizes = feats.groupBy("fold").agg(F.count(F.lit(1)).alias("visitors"), F.count_if(F.col("target") > 0).alias("paying"))
@@ -228,7 +243,7 @@ def fold_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cohort_sizes(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct visitors per fold's feature and target window (HyperLogLog++)."""
-    sessions = _sessions(spark, data_dir)
+    sessions = session_table(spark, data_dir)
     _, windows = _windows(spark, sessions)
     tagged = FO.assign_time_folds(sessions.select(KEY, "date"), windows)
     est = tagged.groupBy("fold").agg(
@@ -325,19 +340,19 @@ MODE_COLUMNS = ["device_operatingSystem_mode", "geoNetwork_country_mode", "chann
 
 def label_encode_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring features' modes as codes in order of first appearance by visitor id."""
-    feats = scoring_features(spark, _sessions(spark, data_dir)).select(KEY, *MODE_COLUMNS)
+    feats = scoring_features(spark, session_table(spark, data_dir)).select(KEY, *MODE_COLUMNS)
     return EN.label_encode(feats, MODE_COLUMNS, [KEY]).select(KEY, *MODE_COLUMNS)
 
 
 def dummy_encode_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring features' modes as 0/1 indicator columns, first sorted level left out."""
-    feats = scoring_features(spark, _sessions(spark, data_dir)).select(KEY, *MODE_COLUMNS)
+    feats = scoring_features(spark, session_table(spark, data_dir)).select(KEY, *MODE_COLUMNS)
     return EN.dummy_encode(feats, MODE_COLUMNS)
 
 
 def encode_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold 2 (training), fold 1 (validation) and scoring rows encoded together."""
-    sessions = _sessions(spark, data_dir)
+    sessions = session_table(spark, data_dir)
     folds = fold_features(spark, sessions).where(F.col("fold").isin(1, 2))
     train_valid = folds.select(F.when(F.col("fold") == 2, 1).otherwise(0).cast("int").alias("split"), KEY, *MODE_COLUMNS)
     scoring = scoring_features(spark, sessions).select(F.lit(-1).cast("int").alias("split"), KEY, *MODE_COLUMNS)
@@ -348,7 +363,7 @@ def encode_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_by_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """1-based position of each scoring visitor in id text order."""
-    feats = scoring_features(spark, _sessions(spark, data_dir)).select(KEY)
+    feats = scoring_features(spark, session_table(spark, data_dir)).select(KEY)
     return EN.row_positions(feats, [KEY], "position").select(KEY, "position")
 
 
@@ -367,3 +382,27 @@ def revenue_by_channel_month(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(KEY).alias("visitors"),
         F.coalesce(F.sum(rev), F.lit(0)).cast("bigint").alias("revenue_sum"),
     )
+
+
+CANDIDATE_TYPES = ("bigint", "boolean")
+
+
+def screen_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features from every numeric session column, with the reason to drop each or its correlation with the target."""
+    numerics = [f.name for f in CLEAN_SCHEMA.fields if f.dataType.simpleString() in CANDIDATE_TYPES]
+    sessions = session_table(spark, data_dir, numerics)
+    rows, windows = _windows(spark, sessions)
+    feats = FE.fold_features(_pruned(sessions, rows), windows, numerics=numerics)
+    return SC.screen_features(feats, [c for c in feats.columns if c not in ("fold", KEY, "target")])
+
+
+def feature_drift_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each feature of every training fold differs from the rows to forecast."""
+    sessions = session_table(spark, data_dir)
+    training = write_keyed(fold_features(spark, sessions), work_path(spark, "fold_features"), ["fold"])
+    scoring = write_keyed(scoring_features(spark, sessions), work_path(spark, "scoring_features"))
+    folds = [row["fold"] for row in FO.fold_calendar(FO.daily_table(sessions)).select("fold").collect()]
+    if not folds:
+        return spark.createDataFrame([], "fold int, feature string, train_mean double, scoring_mean double, "
+                                         "train_null_share double, scoring_null_share double, level_shift double")
+    return SC.feature_drift(training, scoring, folds, [c for c in scoring.columns if c != KEY])

@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from spendcast.operators.features import FEATURE_NUMERICS
+from spendcast.schema import CLEAN_SCHEMA
+
 CLEAN_SESSIONS_SQL = (Path(__file__).with_name("clean_sessions.sql")).read_text()
 
 # The six rolling folds and, per fold, the earliest (m) and latest (a) session
@@ -611,6 +614,92 @@ FROM (SELECT DISTINCT fullVisitorId FROM forecasts) v LEFT JOIN b USING (fullVis
 """
 
 
+MERGED_SESSIONS_SQL = CLEAN_SESSIONS_SQL + """,
+parts AS (SELECT DISTINCT * FROM clean)
+SELECT fullVisitorId, visitId, visitStartTime, visitNumber, min(date) AS date, count(*) AS parts,
+       first(channelGrouping ORDER BY date, channelGrouping) AS channelGrouping,
+       CAST(coalesce(sum(totals_hits), 0) AS BIGINT) AS totals_hits,
+       CAST(coalesce(sum(totals_pageviews), 0) AS BIGINT) AS totals_pageviews,
+       CAST(coalesce(sum(totals_timeOnSite), 0) AS BIGINT) AS totals_timeOnSite,
+       CAST(coalesce(sum(totals_transactions), 0) AS BIGINT) AS totals_transactions,
+       CAST(coalesce(sum(totals_transactionRevenue), 0) AS BIGINT) AS totals_transactionRevenue
+FROM parts GROUP BY fullVisitorId, visitId, visitStartTime, visitNumber
+"""
+
+COHORT_LIFETIME_VALUE_SQL = CLEAN_SESSIONS_SQL + """,
+cohorts AS (
+    SELECT fullVisitorId, CAST(date_trunc('month', min(date)) AS DATE) AS cohort_month FROM clean GROUP BY 1
+),
+sizes AS (SELECT cohort_month, count(*) AS visitors FROM cohorts GROUP BY 1),
+grid AS (
+    SELECT cohort_month, visitors, CAST(unnest(generate_series(
+        CAST(cohort_month AS TIMESTAMP), (SELECT CAST(max(date) AS TIMESTAMP) FROM clean), INTERVAL 1 MONTH)) AS DATE) AS month
+    FROM sizes
+)
+SELECT g.cohort_month, CAST(date_diff('month', g.cohort_month, g.month) AS INTEGER) AS months_since, g.visitors,
+       count(DISTINCT c.fullVisitorId) FILTER (WHERE date_trunc('month', c.date) = g.month) AS active,
+       count(DISTINCT c.fullVisitorId) FILTER (
+           WHERE date_trunc('month', c.date) = g.month AND c.totals_transactionRevenue > 0) AS paying,
+       CAST(coalesce(sum(c.totals_transactionRevenue) FILTER (WHERE date_trunc('month', c.date) = g.month), 0) AS BIGINT)
+           AS revenue_sum,
+       coalesce(sum(c.totals_transactionRevenue) FILTER (WHERE date_trunc('month', c.date) <= g.month), 0) / g.visitors
+           AS value_per_visitor
+FROM grid g JOIN cohorts h USING (cohort_month) JOIN clean c USING (fullVisitorId)
+GROUP BY g.cohort_month, g.month, g.visitors
+"""
+
+
+def _screened_sql() -> str:
+    numerics = [f.name for f in CLEAN_SCHEMA.fields if f.dataType.simpleString() in ("bigint", "boolean")]
+    stats = ", ".join(f"avg(CAST({c} AS BIGINT)) AS {c}_mean, coalesce(sum(CAST({c} AS BIGINT)), 0) AS {c}_sum" for c in numerics)
+    modes = {f"{c}_mode": "VARCHAR" for c in ("device_operatingSystem", "geoNetwork_country", "channelGrouping")}
+    names = [f"{c}_{stat}" for c in numerics for stat in ("mean", "sum")] + ["num_visits", "recency", "frequency", *modes]
+    reports = " UNION ALL ".join(f"""
+SELECT fold, '{c}' AS feature,
+       CASE WHEN regexp_matches('{c}', 'visitNumber|fullVisitorId|visitId|visitStartTime') THEN 'name'
+            WHEN count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) = 1 THEN 'constant' END AS dropped_for,
+       {"NULL" if c in modes else f"""CASE WHEN dropped_for IS NULL AND min({c}) < max({c})
+            AND min(target) FILTER (WHERE {c} IS NOT NULL) < max(target) FILTER (WHERE {c} IS NOT NULL)
+            THEN corr({c}, target) END"""} AS target_correlation
+FROM candidates GROUP BY fold""" for c in names)
+    return CLEAN_SESSIONS_SQL + _used_sql(FOLD_WINDOWS_SQL) + f""",
+numbers AS (SELECT fold, fullVisitorId, {stats} FROM used GROUP BY ALL),
+features AS ({FOLD_FEATURES_SQL}),
+candidates AS (
+    SELECT n.*, f.num_visits, f.recency, f.frequency, {", ".join(f"f.{c}" for c in modes)}, f.target
+    FROM numbers n JOIN features f USING (fold, fullVisitorId)
+){reports}
+"""
+
+
+SCREENED_FEATURES_SQL = _screened_sql()
+
+
+def _drift_sql() -> str:
+    names = [f"{c}_{stat}" for c in FEATURE_NUMERICS for stat in ("mean", "sum")] + ["num_visits", "recency", "frequency"]
+    numbers = " UNION ALL ".join(f"""
+SELECT k.fold, '{c}' AS feature, avg(t.{c}) AS train_mean, (SELECT avg({c}) FROM scoring) AS scoring_mean,
+       avg(CASE WHEN t.{c} IS NULL THEN 1.0 ELSE 0.0 END) FILTER (WHERE t.fold IS NOT NULL) AS train_null_share,
+       (SELECT avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END) FROM scoring) AS scoring_null_share, NULL AS level_shift
+FROM calendar k LEFT JOIN training t USING (fold) GROUP BY k.fold""" for c in names)
+    texts = " UNION ALL ".join(f"""
+SELECT k.fold, '{c}' AS feature, NULL, NULL,
+       (SELECT avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END) FROM training t WHERE t.fold = k.fold),
+       (SELECT avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END) FROM scoring),
+       CASE WHEN (SELECT count(*) FROM training t WHERE t.fold = k.fold) > 0 AND (SELECT count(*) FROM scoring) > 0 THEN (
+           SELECT sum(abs((SELECT count(*) FROM training t WHERE t.fold = k.fold AND t.{c} IS NOT DISTINCT FROM v.v)
+                          / (SELECT count(*) FROM training t WHERE t.fold = k.fold)
+                          - (SELECT count(*) FROM scoring s WHERE s.{c} IS NOT DISTINCT FROM v.v)
+                          / (SELECT count(*) FROM scoring))) / 2
+           FROM (SELECT {c} AS v FROM training UNION SELECT {c} FROM scoring) v) END
+FROM calendar k""" for c in MODE_COLUMNS)
+    return (f"WITH calendar AS ({FOLD_CALENDAR_SQL}), training AS MATERIALIZED ({FOLD_FEATURES_SQL}), "
+            f"scoring AS MATERIALIZED ({SCORING_FEATURES_SQL}){numbers} UNION ALL {texts}")
+
+
+FEATURE_DRIFT_SQL = _drift_sql()
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL restating its result."""
     return {
@@ -662,4 +751,8 @@ def oracle_queries() -> dict[str, str]:
         "clip_predictions": CLIP_PREDICTIONS_SQL,
         "scoring_matrix": SCORING_MATRIX_SQL,
         "blend_weighted": BLEND_WEIGHTED_SQL,
+        "merge_split_sessions": MERGED_SESSIONS_SQL,
+        "cohort_lifetime_value": COHORT_LIFETIME_VALUE_SQL,
+        "screen_model_features": SCREENED_FEATURES_SQL,
+        "feature_drift_by_fold": FEATURE_DRIFT_SQL,
     }

@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 from spendcast import schema as S
 from spendcast.functions.json_cells import first_custom_dimension_sql, object_is_valid_sql, parse_object_sql, q
 from spendcast.operators import clean as C
+from spendcast.operators import visits as V
 from spendcast.session import work_path
 from spendcast.sources.clean_table import reload_clean_sessions, write_clean_sessions
-from spendcast.sources.exports import exports_in
+from spendcast.sources.exports import exports_in, read_exports, spread
 
 
 def parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def union_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = raw.selectExpr("*", f"{parse_object_sql('trafficSource', S.JSON_CELLS['trafficSource'])} AS _p_ts")
     return parsed.selectExpr(
         "export", "fullVisitorId", "visitId", "visitNumber", "visitStartTime", "date", "channelGrouping",
-        f"CASE WHEN {object_is_valid_sql('trafficSource', '_p_ts')} "
+        f"CASE WHEN {object_is_valid_sql('_p_ts')} "
         "THEN array_contains(json_object_keys(trafficSource), 'campaignCode') END AS has_campaign_code",
     )
 
@@ -183,6 +184,31 @@ def prepare_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+def prepare_csv_exports(spark: SparkSession, train_path: str, test_path: str, out_dir: str | None = None) -> DataFrame:
+    """The same sessions table from exports that arrive as CSV files.
+
+    Each path is a CSV file, a folder of them or a glob. Writes the clean and the
+    quarantine table under out_dir, as prepare_sessions does.
+    """
+    base = out_dir or work_path(spark, "prepared_csv")
+    raw = spread(read_exports(spark, train_path, test_path, "csv"))
+    return prepare_and_write(raw, f"{base}/clean_sessions", f"{base}/quarantine", f"{base}/stage")
+
+
+def merge_split_sessions(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Every session once, with its parts and repeated rows merged; written as a table."""
+    merged = V.merge_split_sessions(clean_sessions(spark, data_dir))
+    path = out_path or work_path(spark, "merged_sessions")
+    merged.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(merged.schema).parquet(path).select(
+        *V.SESSION_KEY, "date", "parts", "channelGrouping", *V.MERGED_SUMS)
+
+
+def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohorts of visitors by first month: who returns, who pays, and what they have spent since."""
+    return V.cohort_lifetime_value(clean_sessions(spark, data_dir))
+
+
 def reload_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare and write the clean table, then read it back as a later job would."""
     base = work_path(spark, "prepared")

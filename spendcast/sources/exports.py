@@ -18,16 +18,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """One export as rows of text and integers, ids kept as text.
+# How an unquoted empty CSV field is marked while reading; quoted ones are empty text.
+NO_VALUE = "\u0001"
+
+
+def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
+    """One export from headed CSV files, with columns found by their names.
 
-    fmt='csv' reads a headed CSV export whose JSON cells are quoted with
-    doubled quotes inside; the default escape character would split them.
+    Cells may hold commas, doubled quotes, backslashes and line breaks, and
+    come back as they were; "" is empty text and a bare empty field is NULL. The
+    files of one export must share their column order (other files are an
+    error). Cells with line breaks keep Spark from splitting a file, so
+    large exports should come as many files.
     """
-    reader = spark.read.schema(EXPORT_SCHEMA)
+    rows = spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False, quote='"', escape='"', multiLine=True,
+                          nullValue=NO_VALUE, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in EXPORT_SCHEMA.fields])
+
+
+def read_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """One export as rows of text and integers, ids kept as text."""
     if fmt == "csv":
-        return reader.csv(path, header=True, quote='"', escape='"', multiLine=False)
-    return reader.format(fmt).load(path)
+        return read_csv_export(spark, path)
+    return spark.read.schema(EXPORT_SCHEMA).format(fmt).load(path)
 
 
 def read_exports(spark: SparkSession, train_path: str, test_path: str, fmt: str = "parquet") -> DataFrame:

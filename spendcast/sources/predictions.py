@@ -6,7 +6,8 @@ Visitor ids are always read as text, so leading zeros survive a round trip.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,27 +24,22 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def scan_prediction_files(spark: SparkSession, paths: str | Sequence[str], schema: str,
-                          score_names: Sequence[str] = (SCORE, "PredictedLogRevenue")) -> DataFrame:
-    """Read one headed CSV per model; the model name is the file name without extension.
+def read_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """All submissions of a folder in one scan: model, fullVisitorId, predictedLogRevenue.
 
-    Every file is read in one distributed scan; the score column may be spelled
-    with either capitalisation.
+    A submission is a CSV file, or a folder of part files, and is named after
+    its model; .csv and a compression's ending are no part of the name. Headers
+    may be spelled in any case, but must name these two columns in this order.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(
-        list(paths) if not isinstance(paths, str) else paths
+    root = re.escape(unquote(re.sub(r"^\w+:/*", "", folder.rstrip("/"))).strip("/"))
+    rows = (
+        spark.read.schema(SUBMISSION_SCHEMA).option("header", True).option("enforceSchema", False)
+        .option("recursiveFileLookup", True).csv(folder)
     )
-    cols = {c.lower(): c for c in raw.columns}
-    wanted = [f.strip().split(" ") for f in schema.split(",")]
-    out = [F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1).alias("model")]
-    for name, dtype in wanted:
-        if name == "model":
-            continue
-        src = cols.get(name.lower())
-        if src is None and name in score_names:
-            src = next((cols[s.lower()] for s in score_names if s.lower() in cols), None)
-        out.append((F.col(f"`{src}`") if src else F.lit(None)).cast(dtype).alias(name))
-    return raw.select(*out)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    entry = F.regexp_extract(path, root + r"/+([^/]+)", 1)
+    return rows.select(
+        F.regexp_replace(entry, r"\.csv(\.[a-z0-9]+)?$", "").alias("model"), KEY, F.col(SCORE).cast("double").alias(SCORE))
 
 
 def write_submission(df: DataFrame, path: str, decimals: int = 8) -> DataFrame:
@@ -51,7 +47,7 @@ def write_submission(df: DataFrame, path: str, decimals: int = 8) -> DataFrame:
 
     The rows are sorted by id in parallel (a range shuffle); only the final,
     already sorted stream goes through the single writer the one-file format
-    needs. Scores are fixed-point text rounded half-up; NULL is an empty field.
+    needs. Scores are fixed-point text; NULL is an empty field.
     """
     text = df.select(KEY, format_score(F.col(SCORE), decimals).alias(SCORE))
     text.orderBy(KEY).coalesce(1).write.mode("errorifexists").option("header", True).csv(path)

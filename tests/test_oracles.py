@@ -59,6 +59,10 @@ JOBS = {
     "clip_predictions": ensembles.clip_predictions,
     "scoring_matrix": ensembles.scoring_matrix,
     "blend_weighted": ensembles.blend_weighted,
+    "merge_split_sessions": sessions.merge_split_sessions,
+    "cohort_lifetime_value": sessions.cohort_lifetime_value,
+    "screen_model_features": features.screen_model_features,
+    "feature_drift_by_fold": features.feature_drift_by_fold,
 }
 
 
