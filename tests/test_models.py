@@ -58,3 +58,21 @@ def test_first_trees_predict_as_a_shorter_fit(spark):
     cut = M.first_trees(long, 3)
     assert cut.treeWeights == short.treeWeights
     assert cut.transform(table).select("prediction").collect() == short.transform(table).select("prediction").collect()
+
+
+def test_fits_do_not_depend_on_partitioning(spark):
+    rows = spark.range(12_000).select(*[(F.xxhash64("id", F.lit(i)) % 1000 / 7).alias(f"x{i}") for i in range(3)])
+    rows = rows.withColumn("y", F.sin("x0") + F.col("x1") / 50)
+    spec = M.BoostSpec(max_rounds=8, patience=3, first_rounds=8)
+    found = []
+    for dealt in (rows.repartition(2), rows.repartition(7, "x2")):
+        fitted = M.fit_early_stopped(dealt, dealt.where("x2 > 0"), ["x0", "x1", "x2"], "y", spec)
+        found.append([row.pred for row in M.predict(fitted, rows, ["x0", "x1"]).orderBy("x0", "x1", "pred").collect()])
+    assert found[0] == found[1]
+
+
+def test_gains_are_the_error_that_splits_remove(spark):
+    # made-up rows that one split explains: tree 1 removes all error of the first round
+    rows = spark.createDataFrame([(float(i % 2), 4.0 * (i % 2)) for i in range(100)], "x double, y double")
+    fitted = M.fit_early_stopped(rows, rows, ["x"], "y", M.BoostSpec(max_rounds=1))
+    assert M.split_importances(fitted).first()["gain"] == pytest.approx(100 * 4.0)
