@@ -54,11 +54,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, masks: dict[str, tuple[
         .join(item_seeds, "hash")
         .select("text_key", "item_key", (F.col("at") - F.col("item_at")).alias("shift")).distinct(),
         "benchmark-hits")
+    # Written apart, so that Spark knows its size and leaves the texts in place while it is small.
+    hit = stored(hits.select(F.unhex("text_key").alias("hit")).distinct(), "benchmark-texts")
     agrees = F.expr("transform(item, (word, i) -> CASE WHEN i + shift >= 0 AND i + shift < size(tokens) "
                     "AND tokens[i + shift] = word THEN 1 ELSE 0 END)")
     window = f"least({span}, size(agree))"
     verified = stored(
-        texts.join(hits.select("text_key").distinct(), "text_key", "left_semi")
+        texts.join(hit, F.unhex("text_key") == F.col("hit"), "left_semi")
         .groupBy("text_key").agg(F.any_value("text").alias("text"))
         .select("text_key", words("text").alias("tokens"))
         .join(hits, "text_key")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import regex
@@ -91,6 +92,12 @@ class PrefixCounter:
         return tokens, fitting
 
 
+@lru_cache(maxsize=2)
+def counter_of(content: str) -> PrefixCounter:
+    """The counter of a Python worker, whose known pieces last from task to task."""
+    return PrefixCounter(content)
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, budget: int = 1024) -> DataFrame:
     """Tokens of every whole text of docs (doc_id, text), and how much of it fits a budget.
 
@@ -105,7 +112,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, budget: int = 1024) -> DataFra
 
     @F.pandas_udf("n_tokens long, fitting_bytes long")
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        counter = PrefixCounter(content.value)
+        counter = counter_of(content.value)
         for texts in batches:
             yield pd.DataFrame([counter.measure(text, budget) for text in texts],
                                columns=["n_tokens", "fitting_bytes"])

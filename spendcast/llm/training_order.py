@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import base64
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+import tiktoken
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from spendcast.llm.storage import stored
 from spendcast.session import work_path
 
+# How rank files cut a text into words, written without the steps back that slow it down.
+WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+
 
 def permuted(numbers: np.ndarray, size: int, key: int, rounds: int = 4) -> np.ndarray:
     """A keyed permutation of 0 .. size - 1: a Feistel network over the next even
@@ -37,84 +44,121 @@ def permuted(numbers: np.ndarray, size: int, key: int, rounds: int = 4) -> np.nd
     return values.astype(np.int64)
 
 
-def write_sequences(docs: DataFrame, tokenizer: str, path: str, length: int = 1024, per_shard: int = 4096,
-                    key: int = 42, end: str = "<|endoftext|>") -> DataFrame:
+@lru_cache(maxsize=2)
+def encoding_of(content: bytes) -> tiktoken.Encoding:
+    """The encoder of a Python worker, kept from task to task."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+
+def write_sequences(docs: DataFrame, ranks: str, path: str, length: int = 1024, per_shard: int = 4096,
+                    key: int = 42) -> DataFrame:
     """Write docs (doc_id, text) as token sequences and return where each document went.
 
-    Texts are encoded whole, each followed by the end token, joined in hash
-    order and cut every `length` tokens; the last sequence is filled with end
-    tokens. Sequence i goes to slot permuted(i). Slot s is record s % per_shard
+    Texts are encoded whole by a rank file, each followed by the end token, the
+    first id after the ranks. They are joined in the order of the table's partitions and
+    cut every `length` tokens; the last sequence is filled with end tokens.
+    Sequence i goes to slot permuted(i). Slot s is record s % per_shard
     of folder shard=(s // per_shard). A record is `length` little-endian 16-bit
     ids and a line feed, so reading can resume at any slot by its offset.
 
+    The texts are encoded twice, first to count and then to write: ids are moved
+    once, to their shard, and stored nowhere else. docs must therefore be a table
+    read from files, whose partitions are the same both times; a partition that
+    isn't stops the job. Rows that belong apart (copies, say) must be dealt before.
+
     Returns one row per document and sequence that it touches: doc_id, slot,
     shard, start (first token within the sequence) and n_tokens. Null and empty
-    texts consist of their end token. An empty table writes nothing.
+    texts consist of their end token. Repeated rows are written as often as they
+    occur; other columns play no part. An empty table writes nothing.
     """
     spark = docs.sparkSession
-    with open(tokenizer, encoding="utf-8") as file:
+    with open(ranks, "rb") as file:
         content = spark.sparkContext.broadcast(file.read())
-    stop = Tokenizer.from_file(tokenizer).token_to_id(end)
-
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        model = Tokenizer.from_str(content.value)
-        model.encode_special_tokens = True
-        for texts in batches:
-            yield pd.Series([np.array([*model.encode(text or "", add_special_tokens=False).ids, stop], "<u2").tobytes()
-                             for text in texts], dtype=object)
-
-    place = F.xxhash64(F.lit(key), "doc_id", "text")
-    tokens = stored(
-        docs.select("doc_id", place.alias("place"), F.shiftrightunsigned(place, 50).alias("range"),
-                    encode("text").alias("ids")).withColumn("n", (F.octet_length("ids") / 2).cast("long")), "tokens")
-    ranges = tokens.groupBy("range").agg(F.sum("n").alias("size"))
-    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = stored(ranges.select("range", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base")), "range-starts")
-    total = tokens.agg(F.sum("n")).first()[0] or 0
+    texts = docs.select("doc_id", "text")
+
+    def encoded(batch: pa.RecordBatch) -> list[np.ndarray]:
+        encoding = encoding_of(content.value)
+        return [np.array([*encoding.encode_ordinary(text or ""), encoding.n_vocab], "<u2")
+                for text in batch.column("text").to_pylist()]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            sizes = np.array([len(ids) for ids in encoded(batch)], np.int64)
+            ends = before + np.cumsum(sizes)
+            before = before + int(sizes.sum())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(np.full(len(sizes), part)), pa.array(ends - sizes), pa.array(sizes)],
+                ["doc_id", "part", "before", "n"])
+
+    kind = dict(docs.dtypes)["doc_id"]
+    placed = stored(texts.mapInArrow(count, f"doc_id {kind}, part long, before long, n long"), "token-counts")
+    bases, total = {}, 0
+    for row in placed.groupBy("part").agg(F.sum("n").alias("size")).orderBy("part").collect():
+        bases[row["part"]] = total, total + row["size"]
+        total += row["size"]
     sequences = -(-total // length)
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, end = bases.get(TaskContext.get().partitionId(), (0, 0))
+        rest = np.array([], "<u2")
+
+        def records(ids: np.ndarray, at: int) -> pa.RecordBatch:
+            """Ids from position `at` on, cut where sequences end."""
+            edges = np.unique([0, *range(length - at % length, len(ids), length), len(ids)])
+            slots = permuted((at + edges[:-1]) // length, sequences, key)
+            parts = [ids[i:j].tobytes() for i, j in zip(edges, edges[1:])]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(slots), pa.array((at + edges[:-1]) % length), pa.array(parts, pa.binary())], ["slot", "start", "part"])
+
+        for batch in batches:
+            ids = np.concatenate([rest, *encoded(batch)])
+            whole = max(0, len(ids) - (at + len(ids)) % length)
+            if whole:
+                yield records(ids[:whole], at)
+            at, rest = at + whole, ids[whole:]
+        if at + len(rest) != end:
+            raise RuntimeError("the table's partitions changed between counting and writing; run the job again")
+        if len(rest):
+            if end == total:
+                stop = encoding_of(content.value).n_vocab
+                rest = np.append(rest, np.full(-end % length, stop, "<u2"))
+            yield records(rest, at)
+
+    shards = max(1, -(-sequences // per_shard))
+    (
+        texts.mapInArrow(cut, "slot long, start long, part binary").withColumn("shard", F.expr(f"slot div {per_shard}"))
+        .repartition(shards, "shard").groupBy("shard", "slot")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "part"))).getField("part").alias("parts"))
+        .select("shard", "slot", F.array_join(F.transform("parts", lambda part: part.cast("string")), "").alias("record"))
+        .sortWithinPartitions("shard", "slot").drop("slot")
+        .write.partitionBy("shard").option("lineSep", "\n").text(f"{path}/sequences")
+    )
+    layout = {"length": length, "stride": 2 * length + 1, "sequences": sequences, "per_shard": per_shard, "key": key}
+    spark.createDataFrame([(json.dumps(layout),)], "value string").coalesce(1).write.text(f"{path}/layout")
+
     @F.pandas_udf("long")
     def slot_of(numbers: pd.Series) -> pd.Series:
         return pd.Series(permuted(numbers.to_numpy(), sequences, key))
 
-    inside = Window.partitionBy("range").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = (
-        tokens.withColumn("inside", F.coalesce(F.sum("n").over(inside), F.lit(0))).join(F.broadcast(starts), "range")
-        .withColumn("first", F.col("base") + F.col("inside"))
+    # One row per partition of docs.
+    starts = spark.createDataFrame([(part, start) for part, (start, _) in bases.items()], "part long, base long")
+    return (
+        placed.join(F.broadcast(starts), "part").withColumn("first", F.col("base") + F.col("before"))
         .withColumn("sequence", F.explode(F.expr(f"sequence(first div {length}, (first + n - 1) div {length})")))
         .withColumn("skip", F.greatest(F.lit(0), F.col("sequence") * length - F.col("first")))
         .withColumn("start", F.col("first") + F.col("skip") - F.col("sequence") * length)
         .withColumn("n_tokens", F.least(F.col("n") - F.col("skip"), length - F.col("start")))
         .withColumn("slot", slot_of("sequence")).withColumn("shard", F.expr(f"slot div {per_shard}"))
-        .select("doc_id", "slot", "shard", "start", "n_tokens",
-                F.expr("substring(ids, cast(skip * 2 + 1 AS int), cast(n_tokens * 2 AS int))").alias("part"))
-    )
-    pieces = stored(pieces, "pieces")
-    filler = int(stop).to_bytes(2, "little") * length
-
-    @F.pandas_udf("binary")
-    def joined(parts: pd.Series) -> pd.Series:
-        return pd.Series([(b"".join(row) + filler)[:2 * length] for row in parts], dtype=object)
-
-    shards = max(1, -(-sequences // per_shard))
-    (
-        pieces.repartition(shards, "shard").groupBy("shard", "slot")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "part"))).getField("part").alias("parts"))
-        .select("shard", "slot", joined("parts").cast("string").alias("record"))
-        .sortWithinPartitions("shard", "slot").drop("slot")
-        .write.partitionBy("shard").option("lineSep", "\n").text(f"{path}/sequences")
+        .select("doc_id", "slot", "shard", "start", "n_tokens")
     )
-    layout = {"length": length, "stride": 2 * length + 1, "sequences": sequences, "per_shard": per_shard, "key": key}
-    spark.createDataFrame([(json.dumps(layout),)], "value string").coalesce(1).write.text(f"{path}/layout")
-    return pieces.drop("part")
 
 
-def written_sequences(docs: DataFrame, vocabulary: str | None = None, path: str | None = None) -> DataFrame:
+def written_sequences(docs: DataFrame, ranks: str | None = None, path: str | None = None) -> DataFrame:
     """Write docs with the byte-level vocabulary of 50k tokens to a path, by default a new shared folder."""
-    tokenizer = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return write_sequences(docs, tokenizer, path or work_path(docs.sparkSession, "training-order"))
+    ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return write_sequences(docs, ranks, path or work_path(docs.sparkSession, "training-order"))
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,20 @@
 
 import gzip
 import itertools
+import json
 import os
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from spendcast.llm import decontaminate, html_text, language, near_duplicates, neighbours, token_counts, training_order, warc
 
 SCHEMA = "doc_id long, text string, lang string, source string, bands string, hash int"
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
+RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
 
 
 def prose(seed, words):
@@ -85,7 +88,6 @@ def test_short_passages_are_found_wherever_words_changed(spark):
 
 
 def test_prefix_counts_equal_encoding_each_prefix():
-    from tokenizers import Tokenizer
     model = Tokenizer.from_file(VOCABULARY)
     with open(VOCABULARY, encoding="utf-8") as file:
         counter = token_counts.PrefixCounter(file.read())
@@ -101,17 +103,30 @@ def test_slots_are_a_permutation(size):
 
 
 def test_written_sequences_read_back(spark, tmp_path):
-    from tokenizers import Tokenizer
-    texts = {i: prose(i, 50 * i) for i in range(1, 6)} | {6: None, 7: ""}
-    docs = documents(spark, texts.items())
-    where = training_order.write_sequences(docs, VOCABULARY, str(tmp_path / "out"), length=64, per_shard=10).collect()
+    texts = {i: prose(i, 50 * i) for i in range(1, 6)} | {6: None, 7: "", 8: "don't\n\n  <|endoftext|> 日本 é \n", 9: "  "}
+    docs = documents(spark, [*texts.items(), (3, texts[3])])
+    where = training_order.write_sequences(docs, RANKS, str(tmp_path / "out"), length=64, per_shard=10).collect()
     record = np.dtype([("ids", "<u2", 64), ("end", "u1")])
     shards = {int(p.name[6:]): np.fromfile(next(p.glob("part-*")), record) for p in (tmp_path / "out/sequences").glob("shard=*")}
+    layout = json.loads(next((tmp_path / "out/layout").glob("part-*")).read_text())
+    slots = training_order.permuted(np.arange(layout["sequences"]), layout["sequences"], layout["key"])
+    stream = np.concatenate([shards[slot // 10]["ids"][slot % 10] for slot in slots])
     model = Tokenizer.from_file(VOCABULARY)
-    for doc_id, text in texts.items():
-        parts = {tuple(shards[r.shard][r.slot % 10]["ids"][r.start:r.start + r.n_tokens]) for r in where if r.doc_id == doc_id}
-        ids = [*model.encode(text or "").ids, 50256]
-        assert sum(map(len, parts)) == len(ids) and set(itertools.chain(*parts)) == set(ids)
+    model.encode_special_tokens = True
+    want = {doc_id: [*model.encode(text or "").ids, 50256] for doc_id, text in texts.items()}
+    position = {slot: i * 64 for i, slot in enumerate(slots)}
+    pieces = sorted((position[row.slot] + row.start, row.doc_id, row.n_tokens) for row in where)
+    at, found = 0, {}
+    for start, doc_id, n in pieces:
+        assert start == at
+        found.setdefault(doc_id, []).extend(stream[start:start + n].tolist())
+        at += n
+    assert found == want | {3: want[3] * 2}
+    assert set(stream[at:].tolist()) <= {50256} and len(stream) - at < 64
+
+
+def test_an_empty_table_writes_no_sequence(spark, tmp_path):
+    assert training_order.write_sequences(documents(spark, []), RANKS, str(tmp_path / "out")).count() == 0
 
 
 def test_archive_round_trip_and_salvage(spark, tmp_path):
