@@ -15,7 +15,8 @@ from spendcast.llm.training_order import written_sequences
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
-    return judged(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).where("keep").select(*docs.columns)
+    rows = docs.select("doc_id", "text", "source", "lang", F.struct(*docs.columns).alias("row"))
+    return judged(rows, spark.read.parquet(f"{sf_dir}/labels.parquet"), ["row"]).where("keep").select("row.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,16 +30,27 @@ def keep_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as its source's target asks; the one at the cut ends at its last word taken."""
-    key = F.struct("doc_id", F.md5(F.col("text").cast("binary")).alias("text_key"))
-    taken = mix_sources(docs.select(key.alias("doc_id"), "source", "text")).where("taken > 0").select(
-        F.col("doc_id").alias("_key"), "size", "taken")
-    repeated = docs.withColumn("_key", key).join(taken, "_key").withColumn(
-        "_left", F.explode(F.expr("transform(sequence(0, (taken - 1) div size), i -> taken - i * size)")))
-    words = F.split(F.trim("text"), r"[\x20\x09-\x0D]+")
-    text = F.when(F.col("_left") >= F.col("size"), F.col("text")).otherwise(
-        F.array_join(F.slice(words, F.lit(1), F.col("_left").cast("int")), " "))
-    return repeated.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Each document as often as its source's target asks; the one at the cut ends at its last word taken.
+
+    Equal rows share one key, and together give the words that all of them are to
+    give. Copies are dealt by hash, so that they don't follow each other.
+    """
+    key = F.struct("doc_id", "source", F.md5(F.col("text").cast("binary")).alias("text_key"))
+    taken = (
+        mix_sources(docs.select(key.alias("doc_id"), "source", "text")).where("taken > 0")
+        .groupBy(F.col("doc_id").alias("_key")).agg(F.any_value("size").alias("_size"), F.sum("taken").alias("_taken"))
+    )
+    rows = docs.select(key.alias("_key"), F.struct(*docs.columns).alias("_row")).dropDuplicates(["_key"])
+    copies = rows.join(taken, "_key").withColumn("_left", F.explode(F.expr(
+        "transform(sequence(0, (_taken - 1) div _size), i -> _taken - i * _size)")))
+    place = F.xxhash64("_key", "_left")
+    # Each word with the white space before it.
+    words = F.regexp_extract_all("_row.text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    text = F.when(F.col("_left") >= F.col("_size"), F.col("_row.text")).otherwise(
+        F.array_join(F.slice(words, F.lit(1), F.col("_left").cast("int")), ""))
+    mixed = copies.repartition(place).sortWithinPartitions(place).select("_row.*", text.alias("_text"))
+    changed = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
+    return mixed.select(*[changed.get(name, F.col(name)).alias(name) for name in docs.columns])
 
 
 def write_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

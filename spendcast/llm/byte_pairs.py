@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # How rank files of this kind cut a text into words before merging bytes.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-MOST_CACHED = 1_000_000
+MOST_CACHED = 500_000
 NONE = 1 << 40  # above every rank
 
 
