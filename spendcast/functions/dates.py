@@ -23,6 +23,15 @@ def parse_session_date(text: str) -> Column:
     return F.expr(parse_session_date_sql(text))
 
 
+def date_text_between(text: str, start: str, end: str) -> Column:
+    """Whether date text, in either form, may lie between two yyyy-MM-dd dates.
+
+    Plain text comparisons, so a file scan can skip what lies outside. The text still has to be parsed.
+    """
+    c = F.col(text)
+    return c.between(start, end) | c.between(start.replace("-", ""), end.replace("-", ""))
+
+
 def day_of_week(date: Column) -> Column:
     """Weekday number with Monday = 0 and Sunday = 6."""
     return F.weekday(date)

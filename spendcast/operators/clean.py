@@ -25,6 +25,7 @@ from spendcast.functions.json_cells import (
     parse_object_sql,
     q,
 )
+from spendcast.session import written
 
 REASON_ORDER = ["date", "device", "geoNetwork", "totals", "trafficSource", "customDimensions"]
 
@@ -261,23 +262,24 @@ def _variant_kind(value: Column) -> Column:
     )
 
 
-def json_key_paths(df: DataFrame, cells: Iterable[str], max_depth: int = 4) -> DataFrame:
+def json_key_paths(df: DataFrame, cells: Iterable[str], depth: int = 4) -> DataFrame:
     """Leaf paths of JSON object cells with their value type and how many cells hold them.
 
     One pass: each valid object cell is turned into (key, value) rows, and
-    nested objects are opened level by level in the same chain of generators,
-    down to max_depth levels. json_type is the one type of all non-null
+    nested objects are opened level by level in the same chain of generators.
+    Only if objects are nested deeper than `depth` is it done again, twice as deep. json_type is the one type of all non-null
     values, 'mixed' for several, 'null' when every value is JSON null.
     """
     stacked = df.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("cell"), F.col(c).alias("text")) for c in cells])
         ).alias("c")
-    ).select("c.cell", F.try_parse_json(F.trim(F.col("c.text"))).alias("v"), F.trim(F.col("c.text")).alias("t"))
-    rows = stacked.where(F.col("t").startswith("{") & F.col("t").endswith("}")).select(
+    ).select("c.cell", "c.text").withColumn("_p", F.expr(parse_object_sql("text", T.StructType([]))))
+    objects = stacked.where(object_is_valid_sql("_p")).select("cell", F.try_parse_json("text").alias("v"))
+    rows = objects.select(
         "cell", F.explode(F.map_entries(F.try_variant_get(F.col("v"), "$", "map<string,variant>"))).alias("e")
     ).select("cell", F.col("e.key").alias("path"), F.col("e.value").alias("value"))
-    for _ in range(max_depth - 1):
+    for _ in range(depth - 1):
         obj = F.try_variant_get(F.col("value"), "$", "map<string,variant>")
         children = F.transform(
             F.map_entries(obj),
@@ -289,7 +291,10 @@ def json_key_paths(df: DataFrame, cells: Iterable[str], max_depth: int = 4) -> D
         )
     typed = rows.select("cell", "path", _variant_kind(F.col("value")).alias("kind"))
     types = F.array_sort(F.collect_set("kind"))
-    return typed.groupBy("cell", "path").agg(types.alias("_types"), F.count(F.lit(1)).alias("rows")).select(
+    found = written(typed.groupBy("cell", "path").agg(types.alias("_types"), F.count(F.lit(1)).alias("rows")), "json-keys")
+    if not found.where(F.array_contains("_types", "object")).isEmpty():
+        return json_key_paths(df, cells, 2 * depth)
+    return found.select(
         "cell",
         "path",
         F.when(F.size("_types") == 0, "null").when(F.size("_types") == 1, F.col("_types")[0]).otherwise("mixed").alias(

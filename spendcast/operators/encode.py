@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcast.session import checkpoint_root
+from spendcast.session import checkpoint_root, written
 
 LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's index in a partition in its low 33 bits
 
@@ -79,8 +79,12 @@ def first_appearance_codes(df: DataFrame, columns: Sequence[str], order: Sequenc
 
 
 def apply_codes(df: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each column by its code; NULL becomes -1. Rows never multiply."""
-    out = df
+    """Replace each column by its code; NULL becomes -1. Rows never multiply.
+
+    The dictionary is written first. While it is small, Spark then sends it to
+    the rows, and a level that most rows share needs no shuffle.
+    """
+    out, codes = df, written(codes, "codes")
     for c in columns:
         d = codes.where(F.col("column") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}"))
         out = out.join(d, out[c].cast("string") == d[f"_v_{c}"], "left")
@@ -93,40 +97,26 @@ def label_encode(df: DataFrame, columns: Sequence[str], order: Sequence[Column |
     return apply_codes(df, first_appearance_codes(df, columns, order), columns)
 
 
-def encode_splits(parts: Sequence[tuple[int, DataFrame]], columns: Sequence[str], key: str = "fullVisitorId") -> DataFrame:
-    """Tag each part with its split number, encode all parts together, keep the tag.
-
-    Rows are ordered by split descending, then key as text, so training rows
-    (1) come first, then validation (0), then scoring (-1); a level gets the
-    same code in every split.
-    """
-    tagged = None
-    for split, part in parts:
-        p = part.withColumn("split", F.lit(split).cast("int"))
-        tagged = p if tagged is None else tagged.unionByName(p, allowMissingColumns=True)
-    return label_encode(tagged, columns, [(-F.col("split")).alias("neg_split"), F.col(key)])
-
-
-def dummy_levels(df: DataFrame, columns: Sequence[str], max_levels: int = 1000) -> dict[str, list[str]]:
+def dummy_levels(df: DataFrame, columns: Sequence[str], max_levels: int | None = None) -> dict[str, list[str]]:
     """Sorted distinct non-NULL levels per column, brought to the driver.
 
-    The output schema needs them; more than max_levels levels in a column
-    stops with an error rather than silently dropping any.
+    The output schema needs them, one column each. With max_levels, a column of
+    more levels stops with an error rather than silently dropping any.
     """
     stacked = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns]))
     ).select("col.column", "col.value").where(F.col("value").isNotNull()).distinct()
-    counts = {r["column"]: r["n"] for r in stacked.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_many = {c: n for c, n in counts.items() if n > max_levels}
-    if too_many:
-        raise ValueError(f"too many levels for indicator columns: {too_many}")
+    if max_levels is not None:
+        counts = stacked.groupBy("column").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_levels).collect()
+        if counts:
+            raise ValueError(f"too many levels for indicator columns: {dict(map(tuple, counts))}")
     levels: dict[str, list[str]] = {c: [] for c in columns}
     for r in stacked.collect():
         levels[r["column"]].append(r["value"])
     return {c: sorted(v) for c, v in levels.items()}
 
 
-def dummy_encode(df: DataFrame, columns: Sequence[str], max_levels: int = 1000) -> DataFrame:
+def dummy_encode(df: DataFrame, columns: Sequence[str], max_levels: int | None = None) -> DataFrame:
     """Replace each column by 0/1 columns <col>_<level>, leaving out its first sorted level.
 
     NULL gives 0 in every indicator of its column.

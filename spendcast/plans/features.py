@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.functions.dates import calendar_features as calendar_cols
+from spendcast.functions.dates import date_text_between
 from spendcast.functions.dates import day_of_week as weekday
 from spendcast.functions.dates import months_to_end as bucket
 from spendcast.operators import aggregate as A
@@ -19,9 +20,11 @@ from spendcast.operators import encode as EN
 from spendcast.operators import features as FE
 from spendcast.operators import folds as FO
 from spendcast.operators import screening as SC
+from spendcast.operators.clean import clean_sessions as clean_sessions_of
 from spendcast.plans.sessions import clean_sessions
 from spendcast.schema import CLEAN_SCHEMA
-from spendcast.session import work_path
+from spendcast.session import work_path, written
+from spendcast.sources.exports import exports_in
 
 KEY = FE.KEY
 FORECAST_END = "2026-01-01"
@@ -38,10 +41,7 @@ def session_table(spark: SparkSession, data_dir: str, numerics: list[str] = FE.F
     From here each cell is parsed once, and date filters reach the scan.
     """
     columns = dict.fromkeys([KEY, "visitId", "visitNumber", "date", *numerics, *FE.FEATURE_FACTORS])
-    sessions = clean_sessions(spark, data_dir).select(*columns)
-    path = work_path(spark, "sessions")
-    sessions.write.parquet(path)
-    return spark.read.schema(sessions.schema).parquet(path)
+    return written(clean_sessions(spark, data_dir).select(*columns), "sessions")
 
 
 def _windows(spark: SparkSession, sessions: DataFrame, folds: list[int] | None = None,
@@ -93,8 +93,9 @@ def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_date_window(spark: SparkSession, data_dir: str, start: str = "2024-11-29",
                        end: str = "2025-05-15") -> DataFrame:
-    """Sessions dated inside [start, end]."""
-    return FO.filter_date_window(_sessions(spark, data_dir), start, end).select(
+    """Sessions dated inside [start, end]; the bounds reach the scan of the exports' date text."""
+    raw = exports_in(spark, data_dir).where(date_text_between("date", start, end))
+    return FO.filter_date_window(clean_sessions_of(raw), start, end).select(
         KEY, "visitId", "visitNumber", "date", "totals_transactionRevenue"
     )
 

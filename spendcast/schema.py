@@ -146,9 +146,7 @@ FILL_TRUE = ["trafficSource_adwordsClickInfo_isVideoAd"]
 FILL_FALSE = ["trafficSource_isTrueDirect"]
 
 # Placeholder texts that stand for an unknown value, per column; a whole-value,
-# case-sensitive match becomes 'NA'. The last two rules name columns the
-# flattened table does not have, so they never fire (geoNetwork_city keeps
-# '(not set)'); they are kept so the preset states the full rule set.
+# case-sensitive match becomes 'NA'. geoNetwork_city keeps '(not set)'.
 DEMO = "not available in demo dataset"
 PLACEHOLDERS = {
     "socialEngagementType": ["Not Socially Engaged"],
@@ -175,8 +173,6 @@ PLACEHOLDERS = {
     "trafficSource_adwordsClickInfo_criteriaParameters": [DEMO],
     "trafficSource_campaign": ["(not set)"],
     "trafficSource_keyword": ["(not provided)", "(not set)"],
-    "networkDomain": ["(not set)"],
-    "city": ["(not set)"],
 }
 
 # The twelve counters that become 64-bit integers; totals_hits and

@@ -191,6 +191,7 @@ def test_json_key_discovery_reports_types_and_counts(spark):
         ('{"a": "2", "n": {}}',),
         ('{"a": "1", "b"',),
         ('{"a": 1} trailing',),
+        ('{"a": 1} {"b": 2}',),
     ]
     df = spark.createDataFrame(rows, "c string")
     got = {(r["path"]): (r["json_type"], r["rows"]) for r in C.json_key_paths(df, ["c"]).collect()}
@@ -217,3 +218,24 @@ def test_blend_weights_have_the_lowest_error(spark):
     assert error <= best + 1e-9 and error == pytest.approx(np.sqrt(np.mean((sides @ list(weights.values()) - real) ** 2)))
     assert equal == pytest.approx(np.sqrt(np.mean((sides.mean(axis=1) - real) ** 2)))
     assert E.fit_blend_weights(oof.where("fold > 1")) == ({"a": 0.25, "b": 0.25, "c": 0.25, "d": 0.25}, 0, None, None)
+
+
+def test_json_keys_are_found_at_any_depth(spark):
+    deep = '{"k": ' * 11 + "1" + "}" * 11
+    found = C.json_key_paths(spark.createDataFrame([(deep,), ('{"a": {}}',)], "c string"), ["c"]).collect()
+    assert [(row.path, row.json_type, row.rows) for row in found] == [(".".join("k" * 11), "number", 1)]
+
+
+def test_date_bounds_reach_the_scan(spark, tmp_path):
+    days = ["20240105", "2024-01-05", "20231231", "20240201", "2024-02-01", None, "x"]
+    spark.createDataFrame([(day,) for day in days], "date string").write.parquet(str(tmp_path / "t"))
+    kept = spark.read.parquet(str(tmp_path / "t")).where(D.date_text_between("date", "2024-01-01", "2024-01-31"))
+    assert sorted(row.date for row in kept.collect()) == ["2024-01-05", "20240105"]
+    assert "PushedFilters: [Or(" in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_any_number_of_levels_can_be_indicated(spark):
+    table = spark.range(1200).select(F.format_string("%04d", "id").alias("x"))
+    assert len(EN.dummy_encode(table, ["x"]).columns) == 1199
+    with pytest.raises(ValueError, match="1200"):
+        EN.dummy_encode(table, ["x"], max_levels=1000)
