@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -75,17 +76,17 @@ def write_sequences(docs: DataFrame, ranks: str, path: str, length: int = 1024,
     spark = docs.sparkSession
     with open(ranks, "rb") as file:
         content = spark.sparkContext.broadcast(file.read())
+    end_token = len(content.value.splitlines())
     texts = docs.select("doc_id", "text")
 
-    def encoded(batch: pa.RecordBatch) -> list[np.ndarray]:
+    def encoded(batch: pa.RecordBatch) -> Iterator[list[int]]:
         encoding = encoding_of(content.value)
-        return [np.array([*encoding.encode_ordinary(text or ""), encoding.n_vocab], "<u2")
-                for text in batch.column("text").to_pylist()]
+        return (encoding.encode_ordinary(text or "") for text in batch.column("text").to_pylist())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            sizes = np.array([len(ids) for ids in encoded(batch)], np.int64)
+            sizes = np.array([len(ids) + 1 for ids in encoded(batch)], np.int64)
             ends = before + np.cumsum(sizes)
             before = before + int(sizes.sum())
             yield pa.RecordBatch.from_arrays(
@@ -113,7 +114,11 @@ def write_sequences(docs: DataFrame, ranks: str, path: str, length: int = 1024,
                 [pa.array(slots), pa.array((at + edges[:-1]) % length), pa.array(parts, pa.binary())], ["slot", "start", "part"])
 
         for batch in batches:
-            ids = np.concatenate([rest, *encoded(batch)])
+            joined = array("H", rest.tobytes())
+            for found in encoded(batch):
+                joined.extend(found)
+                joined.append(end_token)
+            ids = np.frombuffer(joined, np.uint16).astype("<u2", copy=False)
             whole = max(0, len(ids) - (at + len(ids)) % length)
             if whole:
                 yield records(ids[:whole], at)
@@ -122,8 +127,7 @@ def write_sequences(docs: DataFrame, ranks: str, path: str, length: int = 1024,
             raise RuntimeError("the table's partitions changed between counting and writing; run the job again")
         if len(rest):
             if end == total:
-                stop = encoding_of(content.value).n_vocab
-                rest = np.append(rest, np.full(-end % length, stop, "<u2"))
+                rest = np.append(rest, np.full(-end % length, end_token, "<u2"))
             yield records(rest, at)
 
     shards = max(1, -(-sequences // per_shard))
