@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from spendcast.session import work_path
 
 
-def stored(table: DataFrame, name: str) -> DataFrame:
+def stored(table: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write a table to the shared work folder and read it back.
 
     Joins with the result know its real size, so Spark broadcasts it only when
     it is small enough.
     """
     path = work_path(table.sparkSession, name)
-    table.write.parquet(path)
+    table.write.option("compression", compression).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)

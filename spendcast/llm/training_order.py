@@ -63,10 +63,8 @@ def write_sequences(docs: DataFrame, ranks: str, path: str, length: int = 1024,
     of folder shard=(s // per_shard). A record is `length` little-endian 16-bit
     ids and a line feed, so reading can resume at any slot by its offset.
 
-    The texts are encoded twice, first to count and then to write: ids are moved
-    once, to their shard, and stored nowhere else. docs must therefore be a table
-    read from files, whose partitions are the same both times; a partition that
-    isn't stops the job. Rows that belong apart (copies, say) must be dealt before.
+    Ids are written once, in the order of the partitions, and then move once, to their shard.
+    Rows that belong apart (copies, say) must be dealt before.
 
     Returns one row per document and sequence that it touches: doc_id, slot,
     shard, start (first token within the sequence) and n_tokens. Null and empty
@@ -79,84 +77,59 @@ def write_sequences(docs: DataFrame, ranks: str, path: str, length: int = 1024,
     end_token = len(content.value.splitlines())
     texts = docs.select("doc_id", "text")
 
-    def encoded(batch: pa.RecordBatch) -> Iterator[list[int]]:
-        encoding = encoding_of(content.value)
-        return (encoding.encode_ordinary(text or "") for text in batch.column("text").to_pylist())
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before = TaskContext.get().partitionId(), 0
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding, part, before = encoding_of(content.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            sizes = np.array([len(ids) + 1 for ids in encoded(batch)], np.int64)
-            ends = before + np.cumsum(sizes)
-            before = before + int(sizes.sum())
+            found = [array("H", encoding.encode_ordinary(text or "")) for text in batch.column("text").to_pylist()]
+            for ids in found:
+                ids.append(end_token)
+            sizes = np.array([len(ids) for ids in found], np.int64)
+            starts = before + np.cumsum(sizes) - sizes
+            before += int(sizes.sum())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.full(len(sizes), part)), pa.array(ends - sizes), pa.array(sizes)],
-                ["doc_id", "part", "before", "n"])
+                [batch.column("doc_id"), pa.array(np.full(len(sizes), part)), pa.array(starts), pa.array(sizes),
+                 pa.array([np.frombuffer(ids, np.uint16).astype("<u2", copy=False).tobytes() for ids in found], pa.binary())],
+                ["doc_id", "part", "before", "n", "ids"])
 
     kind = dict(docs.dtypes)["doc_id"]
-    placed = stored(texts.mapInArrow(count, f"doc_id {kind}, part long, before long, n long"), "token-counts")
-    bases, total = {}, 0
-    for row in placed.groupBy("part").agg(F.sum("n").alias("size")).orderBy("part").collect():
-        bases[row["part"]] = total, total + row["size"]
+    encoded = stored(texts.mapInArrow(encode, f"doc_id {kind}, part long, before long, n long, ids binary"), "token-ids", "zstd")
+    starts, total = [], 0
+    for row in encoded.groupBy("part").agg(F.sum("n").alias("size")).orderBy("part").collect():
+        starts.append((row["part"], total))
         total += row["size"]
     sequences = -(-total // length)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, end = bases.get(TaskContext.get().partitionId(), (0, 0))
-        rest = np.array([], "<u2")
+    @F.pandas_udf("long")
+    def slot_of(numbers: pd.Series) -> pd.Series:
+        return pd.Series(permuted(numbers.to_numpy(), sequences, key))
 
-        def records(ids: np.ndarray, at: int) -> pa.RecordBatch:
-            """Ids from position `at` on, cut where sequences end."""
-            edges = np.unique([0, *range(length - at % length, len(ids), length), len(ids)])
-            slots = permuted((at + edges[:-1]) // length, sequences, key)
-            parts = [ids[i:j].tobytes() for i, j in zip(edges, edges[1:])]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(slots), pa.array((at + edges[:-1]) % length), pa.array(parts, pa.binary())], ["slot", "start", "part"])
+    # One row per partition of docs.
+    bases = spark.createDataFrame(starts, "part long, base long")
+    placed = encoded.join(F.broadcast(bases), "part").withColumn("first", F.col("base") + F.col("before"))
 
-        for batch in batches:
-            joined = array("H", rest.tobytes())
-            for found in encoded(batch):
-                joined.extend(found)
-                joined.append(end_token)
-            ids = np.frombuffer(joined, np.uint16).astype("<u2", copy=False)
-            whole = max(0, len(ids) - (at + len(ids)) % length)
-            if whole:
-                yield records(ids[:whole], at)
-            at, rest = at + whole, ids[whole:]
-        if at + len(rest) != end:
-            raise RuntimeError("the table's partitions changed between counting and writing; run the job again")
-        if len(rest):
-            if end == total:
-                rest = np.append(rest, np.full(-end % length, end_token, "<u2"))
-            yield records(rest, at)
+    def pieces(ids: str) -> DataFrame:
+        """Every document's share of each sequence that it touches, with the ids if asked for."""
+        return placed.select("doc_id", F.explode(F.expr(
+            f"transform(sequence(first div {length}, (first + n - 1) div {length}), s -> named_struct('sequence', s, "
+            f"'start', greatest(0, first - s * {length}), 'n_tokens', least({length}, first + n - s * {length}) "
+            f"- greatest(0, first - s * {length}){ids}))")).alias("piece")).select("doc_id", "piece.*").withColumn(
+            "slot", slot_of("sequence")).withColumn("shard", F.expr(f"slot div {per_shard}"))
 
     shards = max(1, -(-sequences // per_shard))
+    cut = (f", 'ids', substring(ids, cast(2 * greatest(0, s * {length} - first) + 1 AS int), "
+           f"cast(2 * (least({length}, first + n - s * {length}) - greatest(0, first - s * {length})) AS int))")
+    filler = end_token.to_bytes(2, "little").hex()
     (
-        texts.mapInArrow(cut, "slot long, start long, part binary").withColumn("shard", F.expr(f"slot div {per_shard}"))
-        .repartition(shards, "shard").groupBy("shard", "slot")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "part"))).getField("part").alias("parts"))
-        .select("shard", "slot", F.array_join(F.transform("parts", lambda part: part.cast("string")), "").alias("record"))
+        pieces(cut).select("shard", "slot", "start", "ids").repartition(shards, "shard").groupBy("shard", "slot")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "ids"))).getField("ids").alias("parts"))
+        .withColumn("joined", F.array_join(F.transform("parts", lambda part: part.cast("string")), "").cast("binary"))
+        .select("shard", "slot", F.expr(f"rpad(joined, {2 * length}, X'{filler}')").cast("string").alias("record"))
         .sortWithinPartitions("shard", "slot").drop("slot")
         .write.partitionBy("shard").option("lineSep", "\n").text(f"{path}/sequences")
     )
     layout = {"length": length, "stride": 2 * length + 1, "sequences": sequences, "per_shard": per_shard, "key": key}
     spark.createDataFrame([(json.dumps(layout),)], "value string").coalesce(1).write.text(f"{path}/layout")
-
-    @F.pandas_udf("long")
-    def slot_of(numbers: pd.Series) -> pd.Series:
-        return pd.Series(permuted(numbers.to_numpy(), sequences, key))
-
-    # One row per partition of docs.
-    starts = spark.createDataFrame([(part, start) for part, (start, _) in bases.items()], "part long, base long")
-    return (
-        placed.join(F.broadcast(starts), "part").withColumn("first", F.col("base") + F.col("before"))
-        .withColumn("sequence", F.explode(F.expr(f"sequence(first div {length}, (first + n - 1) div {length})")))
-        .withColumn("skip", F.greatest(F.lit(0), F.col("sequence") * length - F.col("first")))
-        .withColumn("start", F.col("first") + F.col("skip") - F.col("sequence") * length)
-        .withColumn("n_tokens", F.least(F.col("n") - F.col("skip"), length - F.col("start")))
-        .withColumn("slot", slot_of("sequence")).withColumn("shard", F.expr(f"slot div {per_shard}"))
-        .select("doc_id", "slot", "shard", "start", "n_tokens")
-    )
+    return pieces("").select("doc_id", "slot", "shard", "start", "n_tokens")
 
 
 def written_sequences(docs: DataFrame, ranks: str | None = None, path: str | None = None) -> DataFrame:
