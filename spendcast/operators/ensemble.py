@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendcast.operators.encode import row_positions
+
 KEY = "fullVisitorId"
 SCORE = "predictedLogRevenue"
 
@@ -211,6 +213,30 @@ def rank_base_models(oof: DataFrame) -> DataFrame:
     return per_model.withColumn("rank", F.row_number().over(Window.orderBy("rmse", "model")).cast("int"))
 
 
+def revenue_capture_curve(oof: DataFrame) -> DataFrame:
+    """Share of the later revenue that the visitors with the highest predictions bring, percent by percent.
+
+    Per model and fold, visitors are ranked by prediction (ties by id). Percent p holds the
+    ranks up to p % of them; revenue_share counts it and all lower percents.
+
+    A model's fold may hold much of the table, so ranks come from positions in one sort over
+    all tasks, less where the model's fold starts.
+    """
+    group = ["model", "fold"]
+    rows = scored_oof(oof).select(*group, KEY, "pred", "real")
+    placed = row_positions(rows, [*group, F.desc("pred"), KEY], "position")
+    sizes = placed.groupBy(*group).agg(F.count("*").alias("n"), F.min("position").alias("start"))
+    ranked = placed.join(sizes, group).withColumn(
+        "percent", F.expr("cast((100 * (position - start + 1) + n - 1) div n AS int)"))
+    percents = ranked.groupBy(*group, "percent").agg(
+        F.count("*").alias("visitors"), F.count_if(F.col("real") > 0).alias("buyers"), F.avg("pred").alias("mean_pred"),
+        F.avg("real").alias("mean_real"), F.sum(F.expm1("real")).alias("revenue"))
+    by_percent = Window.partitionBy(*group).orderBy("percent")
+    total = F.sum("revenue").over(by_percent.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    so_far = F.sum("revenue").over(by_percent.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return percents.withColumn("revenue_share", F.try_divide(so_far, total))
+
+
 def pearson(x: Column, y: Column) -> Column:
     """Sample covariance over the product of sample deviations; NULL, never an
     error, for fewer than two pairs or a constant side."""

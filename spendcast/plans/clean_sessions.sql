@@ -3,9 +3,9 @@
 -- placeholder texts replaced by 'NA', counters as BIGINT. Used as the base of
 -- the reference queries that compare the Spark jobs with DuckDB.
 WITH raw AS (
-    SELECT 'train' AS export, * EXCLUDE (hits) FROM visits_train
+    SELECT 'train' AS export, * FROM visits_train
     UNION ALL BY NAME
-    SELECT 'test' AS export, * EXCLUDE (hits) FROM visits_test
+    SELECT 'test' AS export, * FROM visits_test
 ),
 checked AS (
     SELECT *,

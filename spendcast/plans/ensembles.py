@@ -54,6 +54,11 @@ def rank_base_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revenue_capture_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of later revenue the top percents of visitors by forecast bring, to size a campaign's audience."""
+    return E.revenue_capture_curve(oof_preds(spark, data_dir))
+
+
 def clip_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast scores with negatives set to zero."""
     return E.clip_predictions(forecasts(spark, data_dir)).select("model", "fold", E.KEY, E.SCORE)

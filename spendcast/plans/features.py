@@ -19,9 +19,10 @@ from spendcast.operators import aggregate as A
 from spendcast.operators import encode as EN
 from spendcast.operators import features as FE
 from spendcast.operators import folds as FO
+from spendcast.operators import hits as H
 from spendcast.operators import screening as SC
 from spendcast.operators.clean import clean_sessions as clean_sessions_of
-from spendcast.plans.sessions import clean_sessions
+from spendcast.plans.sessions import clean_sessions, parsed_exports
 from spendcast.schema import CLEAN_SCHEMA
 from spendcast.session import work_path, written
 from spendcast.sources.exports import exports_in
@@ -228,6 +229,15 @@ def build_scoring_features(spark: SparkSession, data_dir: str, out_path: str | N
     return write_keyed(feats, out_path or work_path(spark, "scoring_features"))
 
 
+def build_hit_features(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Features from the page hits per fold and cohort visitor, written by fold to join the feature table."""
+    parsed = parsed_exports(spark, data_dir).where(F.col("reason").isNull())
+    sessions = written(H.hit_summaries(parsed.select(KEY, F.col("_date").alias("date"), "hits")), "hits")
+    rows, windows = _windows(spark, sessions)
+    feats = H.hit_features(_pruned(sessions, rows, with_target=False), windows)
+    return write_keyed(feats, out_path or work_path(spark, "hit_features"), ["fold"])
+
+
 def fold_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fold's windows, cohort size, paying visitors and window row counts."""
     sessions = session_table(spark, data_dir)

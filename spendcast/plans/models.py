@@ -117,6 +117,45 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return preds.select(KEY, "pred", "real", F.lit(fitted.best_round).cast("int").alias("best_round"))
 
 
+def backtest(folds: DataFrame, replayed: Iterable[int] = (1, 2, 3), spec: M.BoostSpec = M.BoostSpec()) -> DataFrame | None:
+    """Forecasts of past folds by models that only saw what was known on their day.
+
+    Fold k is forecast by a model trained on fold k + 3 and stopped on fold k + 2, whose target windows
+    both close before fold k's feature window does. Folds that lack one of the three are left out;
+    None if all are. train_mean is the mean target of the training fold, the plainest forecast.
+    """
+    means = {row["fold"]: row["mean"] for row in folds.groupBy("fold").agg(F.avg("target").alias("mean")).collect()}
+    replayed = [k for k in replayed if {k, k + 2, k + 3} <= means.keys()]
+    if not replayed:
+        return None
+
+    def fit(k: int) -> DataFrame:
+        fitted, coded = fit_fold(folds, k + 3, k + 2, folds.where(F.col("fold") == k), spec)
+        scored = M.predict(fitted, coded.where("split = -1"), ["fold", KEY, F.col("target").alias("real")])
+        return scored.withColumns({"pred": E.clip(F.col("pred")), "train_mean": F.lit(means[k + 3])})
+
+    return union(side_by_side(fit, replayed))
+
+
+def backtest_errors(forecasts: DataFrame) -> DataFrame:
+    """RMSE of a backtest per fold and pooled (fold NULL), beside always forecasting 0 and the training mean."""
+    real = F.col("real")
+    return forecasts.rollup("fold").agg(
+        F.count("*").alias("n"), E.rmse(F.col("pred"), real).alias("rmse"), E.rmse(F.lit(0.0), real).alias("rmse_of_zero"),
+        E.rmse(F.col("train_mean"), real).alias("rmse_of_train_mean"))
+
+
+def backtest_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the forecasts of folds 1 to 3 as they could have been made; rows and error report are written."""
+    base = out_dir or work_path(spark, "backtest")
+    forecasts = backtest(PF.build_fold_features(spark, data_dir))
+    if forecasts is None:
+        forecasts = spark.createDataFrame([], f"fold int, {KEY} string, real double, pred double, train_mean double")
+    forecasts = _write_back(forecasts, f"{base}/forecasts")
+    _write_back(backtest_errors(forecasts), f"{base}/rmse")
+    return forecasts.select("fold", KEY, "pred", "real")
+
+
 def _write_back(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -626,6 +626,78 @@ SELECT fullVisitorId, visitId, visitStartTime, visitNumber, min(date) AS date, c
 FROM parts GROUP BY fullVisitorId, visitId, visitStartTime, visitNumber
 """
 
+# Every purchase is joined with all of its visitor's sessions up to it.
+ATTRIBUTED_REVENUE_SQL = f"""
+WITH merged AS (SELECT *, row_number() OVER (PARTITION BY fullVisitorId ORDER BY visitStartTime, visitNumber, visitId) AS pos,
+                       totals_transactionRevenue AS revenue FROM ({MERGED_SESSIONS_SQL})),
+paths AS (
+    SELECT p.fullVisitorId, p.pos, p.revenue, s.channelGrouping, s.pos AS s_pos
+    FROM merged p JOIN merged s ON s.fullVisitorId = p.fullVisitorId AND s.pos <= p.pos WHERE p.revenue > 0
+),
+touches AS (
+    SELECT revenue, first(channelGrouping ORDER BY s_pos) AS first_touch,
+           coalesce(last(channelGrouping ORDER BY s_pos) FILTER (WHERE channelGrouping <> 'Direct'), 'Direct') AS last_touch
+    FROM paths GROUP BY fullVisitorId, pos, revenue
+),
+own AS (
+    SELECT channelGrouping, count(*) FILTER (WHERE revenue > 0) AS purchases,
+           coalesce(sum(revenue) FILTER (WHERE revenue > 0), 0) AS own_revenue FROM merged GROUP BY 1
+)
+SELECT channelGrouping, purchases, CAST(own_revenue AS BIGINT) AS own_revenue,
+       CAST(coalesce((SELECT sum(revenue) FROM touches WHERE last_touch = channelGrouping), 0) AS BIGINT) AS last_touch_revenue,
+       CAST(coalesce((SELECT sum(revenue) FROM touches WHERE first_touch = channelGrouping), 0) AS BIGINT) AS first_touch_revenue,
+       CAST(coalesce((SELECT sum(p.revenue / p.pos) FROM paths p WHERE p.channelGrouping = own.channelGrouping), 0) AS DOUBLE)
+           AS shared_revenue
+FROM own
+"""
+
+REVENUE_CAPTURE_SQL = f"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY model, fold ORDER BY pred DESC, fullVisitorId) AS r,
+           count(*) OVER (PARTITION BY model, fold) AS n
+    FROM {DISTINCT_OOF} WHERE pred IS NOT NULL
+),
+percents AS (
+    SELECT model, fold, CAST((100 * r + n - 1) // n AS INTEGER) AS percent, count(*) AS visitors,
+           count(*) FILTER (WHERE real > 0) AS buyers, avg(pred) AS mean_pred, avg(real) AS mean_real,
+           sum(exp(real) - 1) AS revenue
+    FROM ranked GROUP BY ALL
+)
+SELECT *, sum(revenue) OVER (PARTITION BY model, fold ORDER BY percent)
+          / nullif(sum(revenue) OVER (PARTITION BY model, fold), 0) AS revenue_share
+FROM percents
+"""
+
+# The valid rows with their hits cell in place of the cleaned columns.
+HIT_FEATURES_SQL = CLEAN_SESSIONS_SQL.partition("clean AS (")[0] + """clean AS (
+    SELECT fullVisitorId, d AS date, CASE WHEN json_valid(hits) AND json_type(hits) = 'ARRAY' AND coalesce(list_bool_and(
+        list_transform(CAST(hits AS JSON[]), lambda e: json_type(e) = 'OBJECT')), true) THEN CAST(hits AS JSON[]) END AS h
+    FROM valid
+)""" + _used_sql(FOLD_WINDOWS_SQL) + """,
+numbered AS (SELECT *, row_number() OVER () AS id FROM used),
+hit AS (
+    SELECT fold, fullVisitorId, pos, json_extract_string(e, '$.isInteraction') AS interaction,
+           json_extract_string(e, '$.eCommerceAction.action_type') AS action, json_extract_string(e, '$.page.pagePath') AS path
+    FROM (SELECT fold, fullVisitorId, unnest(h) AS e, generate_subscripts(h, 1) AS pos FROM numbered)
+),
+landed AS (
+    SELECT fold, fullVisitorId, first(path ORDER BY n DESC, path) AS landing_page_mode
+    FROM (SELECT fold, fullVisitorId, path, count(*) AS n FROM hit WHERE pos = 1 AND path IS NOT NULL GROUP BY ALL) GROUP BY ALL
+),
+counted AS (
+    SELECT fold, fullVisitorId, count(*) AS hits_read, count(*) FILTER (WHERE interaction = 'true') AS interactions,
+           count(*) FILTER (WHERE action = '2') AS detail_views, count(*) FILTER (WHERE action = '3') AS basket_adds,
+           count(*) FILTER (WHERE action = '5') AS checkouts, count(*) FILTER (WHERE action = '6') AS purchases,
+           count(DISTINCT path) AS distinct_pages
+    FROM hit GROUP BY ALL
+)
+SELECT fold, fullVisitorId, unread_sessions, coalesce(hits_read, 0) AS hits_read, coalesce(interactions, 0) AS interactions,
+       coalesce(detail_views, 0) AS detail_views, coalesce(basket_adds, 0) AS basket_adds, coalesce(checkouts, 0) AS checkouts,
+       coalesce(purchases, 0) AS purchases, coalesce(distinct_pages, 0) AS distinct_pages, landing_page_mode
+FROM (SELECT fold, fullVisitorId, count(*) FILTER (WHERE h IS NULL) AS unread_sessions FROM used GROUP BY ALL)
+LEFT JOIN counted USING (fold, fullVisitorId) LEFT JOIN landed USING (fold, fullVisitorId)
+"""
+
 COHORT_LIFETIME_VALUE_SQL = CLEAN_SESSIONS_SQL + """,
 cohorts AS (
     SELECT fullVisitorId, CAST(date_trunc('month', min(date)) AS DATE) AS cohort_month FROM clean GROUP BY 1
@@ -752,6 +824,9 @@ def oracle_queries() -> dict[str, str]:
         "scoring_matrix": SCORING_MATRIX_SQL,
         "blend_weighted": BLEND_WEIGHTED_SQL,
         "merge_split_sessions": MERGED_SESSIONS_SQL,
+        "attribute_revenue_to_channels": ATTRIBUTED_REVENUE_SQL,
+        "revenue_capture_curve": REVENUE_CAPTURE_SQL,
+        "build_hit_features": HIT_FEATURES_SQL,
         "cohort_lifetime_value": COHORT_LIFETIME_VALUE_SQL,
         "screen_model_features": SCREENED_FEATURES_SQL,
         "feature_drift_by_fold": FEATURE_DRIFT_SQL,

@@ -16,7 +16,7 @@ from spendcast import schema as S
 from spendcast.functions.json_cells import first_custom_dimension_sql, object_is_valid_sql, parse_object_sql, q
 from spendcast.operators import clean as C
 from spendcast.operators import visits as V
-from spendcast.session import work_path
+from spendcast.session import work_path, written
 from spendcast.sources.clean_table import reload_clean_sessions, write_clean_sessions
 from spendcast.sources.exports import exports_in, read_exports, spread
 
@@ -204,6 +204,11 @@ def merge_split_sessions(spark: SparkSession, data_dir: str, out_path: str | Non
         *V.SESSION_KEY, "date", "parts", "channelGrouping", *V.MERGED_SUMS)
 
 
+def attribute_revenue_to_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and revenue per channel, credited by own session, last touch, first touch and equal shares."""
+    return V.attribute_revenue(written(V.merge_split_sessions(clean_sessions(spark, data_dir)), "merged_sessions"))
+
+
 def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohorts of visitors by first month: who returns, who pays, and what they have spent since."""
     return V.cohort_lifetime_value(clean_sessions(spark, data_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendcast.operators import model as M
 from spendcast.operators.ensemble import oof_matrix
+from spendcast.plans.models import MODES, backtest, backtest_errors
 
 
 def test_patience_rule_picks_the_best_round():
@@ -76,3 +77,22 @@ def test_gains_are_the_error_that_splits_remove(spark):
     rows = spark.createDataFrame([(float(i % 2), 4.0 * (i % 2)) for i in range(100)], "x double, y double")
     fitted = M.fit_early_stopped(rows, rows, ["x"], "y", M.BoostSpec(max_rounds=1))
     assert M.split_importances(fitted).first()["gain"] == pytest.approx(100 * 4.0)
+
+
+def test_backtest_forecasts_only_folds_with_all_three_parts(spark):
+    # made-up folds 1 to 5: hits give the target; fold 3 would need fold 6
+    rows = spark.range(1500).select(
+        (F.col("id") % 5 + 1).cast("int").alias("fold"), F.col("id").cast("string").alias("fullVisitorId"),
+        (F.col("id") % 7).alias("hits"), *[F.lit("x").alias(c) for c in MODES])
+    rows = rows.withColumn("target", F.when(F.col("hits") > 3, F.col("hits")).otherwise(0).cast("double"))
+    spec = M.BoostSpec(max_rounds=60, patience=60, first_rounds=60, learning_rate=0.2)
+    found = backtest(rows, spec=spec)
+    assert {(r.fold, r["count"]) for r in found.groupBy("fold").count().collect()} == {(1, 300), (2, 300)}
+    assert found.where("pred IS NULL OR pred < 0").isEmpty()
+    errors = {r.fold: r for r in backtest_errors(found).collect()}
+    assert errors.keys() == {1, 2, None} and errors[None].n == 600
+    assert errors[None].rmse < errors[None].rmse_of_train_mean < errors[None].rmse_of_zero
+    assert backtest(rows.where("fold < 4")) is None
+    # later targets of the replayed fold do not reach its forecast
+    changed = backtest(rows.withColumn("target", F.when(F.col("fold") == 1, 9.0).otherwise(F.col("target"))), [1], spec)
+    assert changed.select("fullVisitorId", "pred").exceptAll(found.where("fold = 1").select("fullVisitorId", "pred")).isEmpty()

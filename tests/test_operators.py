@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spendcast import schema as S
 from spendcast.functions import dates as D
 from spendcast.functions import json_cells as J
+from spendcast.operators.hits import hit_summaries
 from spendcast.operators import aggregate as A
 from spendcast.operators import clean as C
 from spendcast.operators import encode as EN
@@ -239,3 +240,17 @@ def test_any_number_of_levels_can_be_indicated(spark):
     assert len(EN.dummy_encode(table, ["x"]).columns) == 1199
     with pytest.raises(ValueError, match="1200"):
         EN.dummy_encode(table, ["x"], max_levels=1000)
+
+
+def test_hits_cells_count_only_if_they_are_one_list_of_objects(spark):
+    # made-up cells of one visitor
+    hit = '{"page": {"pagePath": "/a"}, "isInteraction": "true", "eCommerceAction": {"action_type": 6}}'
+    cells = {"good": f"[{hit}, {hit}]", "spaced": f" [ {hit} ]\n", "empty": "[]", "null": None, "cut": f"[{hit}, {{", "number": "[5]",
+             "object": hit, "trailing": f"[{hit}] x", "two": f"[{hit}],[{hit}]", "null hit": "[null]", "blank": "",
+             "bare page": '[{"page": "/a"}]', "no path": '[{"page": {}}, ' + hit + "]"}
+    rows = spark.createDataFrame(list(cells.items()), "fullVisitorId string, hits string").withColumn("date", F.current_date())
+    found = {r.fullVisitorId: r for r in hit_summaries(rows).collect()}
+    read = {name: r.hits_read for name, r in found.items() if not r.unread}
+    assert read == {"good": 2, "spaced": 1, "empty": 0, "bare page": 1, "no path": 2}
+    assert (found["good"].interactions, found["good"].purchases, found["good"].paths, found["good"].landing) == (2, 2, ["/a"], "/a")
+    assert (found["no path"].landing, found["no path"].paths) == (None, ["/a"])

@@ -60,6 +60,9 @@ JOBS = {
     "scoring_matrix": ensembles.scoring_matrix,
     "blend_weighted": ensembles.blend_weighted,
     "merge_split_sessions": sessions.merge_split_sessions,
+    "attribute_revenue_to_channels": sessions.attribute_revenue_to_channels,
+    "build_hit_features": features.build_hit_features,
+    "revenue_capture_curve": ensembles.revenue_capture_curve,
     "cohort_lifetime_value": sessions.cohort_lifetime_value,
     "screen_model_features": features.screen_model_features,
     "feature_drift_by_fold": features.feature_drift_by_fold,
@@ -71,7 +74,8 @@ JOBS = {
 def test_job_matches_reference_sql(spark, request, name, folder):
     path = request.getfixturevalue(folder)
     df = JOBS[name](spark, path)
-    assert_same(df, duckdb_over(path), oracle_queries()[name])
+    # Revenue credited in fractions adds up to ten digits before the point.
+    assert_same(df, duckdb_over(path), oracle_queries()[name], places=2 if name == "attribute_revenue_to_channels" else 6)
 
 
 def test_every_row_is_clean_or_quarantined_once(spark, sf001):
