@@ -45,6 +45,7 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 100, file_byte
         line("WARC-Record-ID", F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
         line("WARC-Date", F.lit("1970-01-01T00:00:00Z")), line("WARC-Target-URI", F.col("url")),
         line("WARC-Refers-To", F.lit("<urn:page:"), F.when(revisit, F.col("original").cast("string")), F.lit(">")),
+        line("WARC-Profile", F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         line("WARC-Payload-Digest", F.lit("sha256:"), F.col("digest")),
         line("X-Payload-Length", F.col("size").cast("string")),
         line("Content-Type", F.lit("application/http; msgtype=response")),
@@ -88,6 +89,15 @@ def parse(data: bytes, at: int) -> tuple[dict, int]:
             "payload": payload}, end + 4
 
 
+def unpacked(data: bytes, at: int, piece: int = 1 << 16) -> tuple[bytes, int, bool]:
+    """What the gzip member at `at` holds, where it ends, and whether it is whole. Reads no more than a piece beyond it."""
+    member, parts = zlib.decompressobj(31), []
+    while at < len(data) and not member.eof:
+        parts.append(member.decompress(data[at:at + piece]))
+        at = min(at + piece, len(data))
+    return b"".join(parts), at - len(member.unused_data), member.eof
+
+
 def salvage(data: bytes) -> Iterator[dict]:
     """All sound records of an archive, and a row with gap_start, gap_end and problem per damaged stretch.
 
@@ -98,12 +108,11 @@ def salvage(data: bytes) -> Iterator[dict]:
     while at < len(data):
         try:
             if data.startswith(MEMBER, at):
-                member = zlib.decompressobj(31)
-                content = member.decompress(data[at:])
-                if not member.eof:
+                content, end, whole = unpacked(data, at)
+                if not whole:
                     yield from (row for row in salvage(content) if "problem" not in row)
                     raise ValueError("cut gzip member")
-                found, end = list(salvage(content)), len(data) - len(member.unused_data)
+                found = list(salvage(content))
                 if any("problem" in row for row in found):
                     found = [row | {"gap_start": at, "gap_end": end} if "problem" in row else row for row in found]
             elif VERSION.match(data, at):

@@ -195,3 +195,14 @@ def test_text_outside_blocks_and_after_an_open_head_is_found(spark):
             (first, [first]), ("Hello <b>world</b>", ["Hello world"]),
             (f"<body><nav>{menu}</nav><article><p>{first}</p><p>{last}</p></article>Copyright Example</body>", [first, last])]:
         assert html_text.main_text(html, trees).split("\n\n") == want
+
+
+def test_compressed_records_are_read_across_pieces():
+    # made-up records, some longer than the pieces that the reader unpacks
+    def member(i: int, size: int) -> bytes:
+        body = np.random.default_rng(i).bytes(size)
+        head = f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:{i}>\r\nContent-Length: {size}\r\n\r\n"
+        return gzip.compress(head.encode() + body + b"\r\n\r\n")
+
+    found = list(warc.salvage(b"".join(member(i, size) for i, size in enumerate([10, 200_000, 0, 65_536, 3]))))
+    assert [(r["page_id"], r["payload_bytes"]) for r in found] == [(0, 10), (1, 200_000), (2, 0), (3, 65_536), (4, 3)]
