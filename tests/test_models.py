@@ -96,3 +96,19 @@ def test_backtest_forecasts_only_folds_with_all_three_parts(spark):
     # later targets of the replayed fold do not reach its forecast
     changed = backtest(rows.withColumn("target", F.when(F.col("fold") == 1, 9.0).otherwise(F.col("target"))), [1], spec)
     assert changed.select("fullVisitorId", "pred").exceptAll(found.where("fold = 1").select("fullVisitorId", "pred")).isEmpty()
+
+
+def test_trees_are_the_same_from_one_task_or_several(spark):
+    # made-up rows; with 100 rows to a task, the tasks must add up what they see
+    rows = spark.range(400).select(*[(F.xxhash64("id", F.lit(i)) % 50).cast("double").alias(f"x{i}") for i in range(3)])
+    rows = rows.withColumn("y", F.col("x0") / 7 + F.sin("x1"))
+    alone, shared = (M.fit_early_stopped(rows.where("x2 > 0"), rows.where("x2 <= 0"), ["x0", "x1"], "y", M.BoostSpec(
+        max_rounds=2, rows_per_partition=size)) for size in (1000, 100))
+    assert alone.curve == shared.curve and alone.model.trees == shared.model.trees
+
+
+def test_a_fit_ends_with_its_patience(spark, planted):
+    # the validation target is the opposite of what the training rows teach, so no round after the first helps
+    spec = M.BoostSpec(patience=5, first_rounds=10)
+    fitted = M.fit_early_stopped(planted, planted.withColumn("y", -F.col("y")), ["x1", "x2"], "y", spec)
+    assert fitted.best_round == 1 and len(fitted.curve) == 10
