@@ -254,3 +254,13 @@ def test_hits_cells_count_only_if_they_are_one_list_of_objects(spark):
     assert read == {"good": 2, "spaced": 1, "empty": 0, "bare page": 1, "no path": 2}
     assert (found["good"].interactions, found["good"].purchases, found["good"].paths, found["good"].landing) == (2, 2, ["/a"], "/a")
     assert (found["no path"].landing, found["no path"].paths) == (None, ["/a"])
+
+
+def test_json_keys_with_odd_names_and_lists(spark):
+    # made-up cells whose keys look like parts of a schema text; what a list holds is not opened
+    cells = ['{"a: STRING, b": 1, "e`f>": null, "OBJECT<": {"STRING": true}, "l": [{"z": 1}, {"z": "x"}], "after": "y"}'] * 3
+    found = C.json_key_paths(spark.createDataFrame([(c,) for c in cells], "c string"), ["c"])
+    assert {(r.path, r.json_type, r.rows) for r in found.collect()} == {
+        ("a: STRING, b", "number", 3), ("e`f>", "null", 3), ("OBJECT<.STRING", "boolean", 3), ("l", "array", 3), ("after", "string", 3)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1  # values are not opened row by row
