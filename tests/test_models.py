@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,3 +113,15 @@ def test_a_fit_ends_with_its_patience(spark, planted):
     spec = M.BoostSpec(patience=5, first_rounds=10)
     fitted = M.fit_early_stopped(planted, planted.withColumn("y", -F.col("y")), ["x1", "x2"], "y", spec)
     assert fitted.best_round == 1 and len(fitted.curve) == 10
+
+
+def test_levels_of_spread_rows_cost_no_fixed_second(spark):
+    # made-up rows, 100 to a task; 25 trees of three levels are also enough for guesses to be kept on the way
+    rows = spark.range(400).select(*[(F.xxhash64("id", F.lit(i)) % 50).cast("double").alias(f"x{i}") for i in range(3)])
+    rows = rows.withColumn("y", F.col("x0") / 7 + F.sin("x1"))
+    sides = rows.where("x2 > 0"), rows.where("x2 <= 0"), ["x0", "x1"], "y"
+    alone = M.fit_early_stopped(*sides, M.BoostSpec(max_rounds=25))
+    start = time.monotonic()
+    spread = M.fit_early_stopped(*sides, M.BoostSpec(max_rounds=25, rows_per_partition=100))
+    assert time.monotonic() - start < 50
+    assert spread.curve == alone.curve and spread.model.trees == alone.model.trees
