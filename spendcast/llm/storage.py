@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.session import work_path
 
@@ -16,3 +19,18 @@ def stored(table: DataFrame, name: str, compression: str = "snappy") -> DataFram
     path = work_path(table.sparkSession, name)
     table.write.option("compression", compression).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each query as soon as it ends, not when the driver next collects garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.llm.storage import stored
+from spendcast.llm.storage import brief_shuffles, stored
 from spendcast.session import work_path
 
 # How rank files cut a text into words, written without the steps back that slow it down.
@@ -53,7 +53,7 @@ def encoding_of(content: bytes) -> tiktoken.Encoding:
 
 
 def write_sequences(docs: DataFrame, ranks: str, path: str, length: int = 1024, per_shard: int = 4096,
-                    key: int = 42) -> DataFrame:
+                    key: int = 42, turns: int = 4) -> DataFrame:
     """Write docs (doc_id, text) as token sequences and return where each document went.
 
     Texts are encoded whole by a rank file, each followed by the end token, the
@@ -64,7 +64,8 @@ def write_sequences(docs: DataFrame, ranks: str, path: str, length: int = 1024,
     ids and a line feed, so reading can resume at any slot by its offset.
 
     Ids are written once, in the order of the partitions, and then move once, to their shard.
-    Rows that belong apart (copies, say) must be dealt before.
+    The shards are written in up to `turns` turns, so that only a part of the ids is on
+    the way at a time. Rows that belong apart (copies, say) must be dealt before.
 
     Returns one row per document and sequence that it touches: doc_id, slot,
     shard, start (first token within the sequence) and n_tokens. Null and empty
@@ -119,14 +120,19 @@ def write_sequences(docs: DataFrame, ranks: str, path: str, length: int = 1024,
     cut = (f", 'ids', substring(ids, cast(2 * greatest(0, s * {length} - first) + 1 AS int), "
            f"cast(2 * (least({length}, first + n - s * {length}) - greatest(0, first - s * {length})) AS int))")
     filler = end_token.to_bytes(2, "little").hex()
-    (
-        pieces(cut).select("shard", "slot", "start", "ids").repartition(shards, "shard").groupBy("shard", "slot")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "ids"))).getField("ids").alias("parts"))
-        .withColumn("joined", F.array_join(F.transform("parts", lambda part: part.cast("string")), "").cast("binary"))
-        .select("shard", "slot", F.expr(f"rpad(joined, {2 * length}, X'{filler}')").cast("string").alias("record"))
-        .sortWithinPartitions("shard", "slot").drop("slot")
-        .write.partitionBy("shard").option("lineSep", "\n").text(f"{path}/sequences")
-    )
+    turns = min(turns, shards)
+    with brief_shuffles(spark):
+        for turn in range(turns):
+            (
+                pieces(cut).where(F.col("shard") % turns == turn).select("shard", "slot", "start", "ids")
+                .repartition(-(-shards // turns), "shard").groupBy("shard", "slot")
+                .agg(F.sort_array(F.collect_list(F.struct("start", "ids"))).getField("ids").alias("parts"))
+                .withColumn("joined", F.array_join(F.transform("parts", lambda part: part.cast("string")), "").cast("binary"))
+                .select("shard", "slot", F.expr(f"rpad(joined, {2 * length}, X'{filler}')").cast("string").alias("record"))
+                .sortWithinPartitions("shard", "slot").drop("slot")
+                .write.mode("append" if turn else "errorifexists").partitionBy("shard").option("lineSep", "\n")
+                .text(f"{path}/sequences")
+            )
     layout = {"length": length, "stride": 2 * length + 1, "sequences": sequences, "per_shard": per_shard, "key": key}
     spark.createDataFrame([(json.dumps(layout),)], "value string").coalesce(1).write.text(f"{path}/layout")
     return pieces("").select("doc_id", "slot", "shard", "start", "n_tokens")

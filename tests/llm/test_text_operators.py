@@ -5,6 +5,7 @@ import itertools
 import json
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -125,6 +126,25 @@ def test_written_sequences_read_back(spark, tmp_path):
     assert set(stream[at:].tolist()) <= {50256} and len(stream) - at < 64
 
 
+def test_shards_are_written_in_turns_that_leave_no_shuffle_files(spark, tmp_path):
+    def shuffled() -> set[str]:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.endswith(".data")}
+
+    docs, before = documents(spark, [(i, prose(i, 200)) for i in range(40)]).repartition(3).checkpoint(), shuffled()
+    shards = []
+    for turns in (1, 3):
+        path = tmp_path / f"{turns}"
+        training_order.write_sequences(docs, RANKS, str(path), length=64, per_shard=10, turns=turns)
+        shards.append({p.name: next(p.glob("part-*")).read_bytes() for p in (path / "sequences").glob("shard=*")})
+    assert len(shards[0]) > 3 and shards[0] == shards[1]
+    # Spark removes the files of an ended query in the background; small ones of the totals may stay.
+    end = time.monotonic() + 10
+    while len(left := shuffled() - before) > 2 and time.monotonic() < end:
+        time.sleep(0.1)
+    assert len(left) <= 2
+
+
 def test_an_empty_table_writes_no_sequence(spark, tmp_path):
     assert training_order.write_sequences(documents(spark, []), RANKS, str(tmp_path / "out")).count() == 0
 
