@@ -83,7 +83,7 @@ def score_documents(docs: DataFrame, model: PipelineModel | None, site: Column,
     else:
         judged_texts = model.transform(described(placed)).withColumn(
             "p_text", F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), vector_to_array("q_probability")[1])))
-    scored = stored(judged_texts.select(*names, "q_site", "q_path", "p_text"), "scores")
+    scored = stored(judged_texts.select(*names, "q_site", "q_path", "p_text"), "scores", "zstd")
     paths = stored(scored.groupBy("q_site", "q_path").agg(F.sum("p_text").alias("clean"), F.count("*").alias("n")), "paths")
     total = paths.agg((F.sum("clean") + 1) / (F.sum("n") + 2)).first()[0]
     overall = F.lit(0.5 if total is None else total)
