@@ -62,6 +62,26 @@ def test_first_trees_predict_as_a_shorter_fit(spark):
     assert cut.transform(table).select("prediction").collect() == short.transform(table).select("prediction").collect()
 
 
+def test_cut_points_of_many_features_take_little_longer_than_of_few(spark):
+    rows = spark.range(200).select("id")
+
+    def seconds(n_features: int) -> float:
+        table = rows.select(F.array(*[(F.col("id") * (i % 100 + 1) % 101).cast("double") for i in range(n_features)]).alias(M.FEATURES))
+        table, start = table.checkpoint(), time.monotonic()
+        cuts = M.cut_points(table, n_features, 32)
+        assert len(cuts) == n_features and all(1 < len(cut) < 32 for cut in cuts)
+        return time.monotonic() - start
+
+    seconds(3)  # starts the workers
+    assert seconds(150) < 8 * seconds(3) + 1
+
+
+def test_cut_points_give_common_values_a_threshold_of_their_own(spark):
+    rows = [([0.0 if i < 60 else float(i), 7.0],) for i in range(100)]
+    often, single = M.cut_points(spark.createDataFrame(rows, "features array<double>"), 2, 5)
+    assert often.tolist() == [0.0, 69.75, 79.5, 89.25] and single.tolist() == [7.0]
+
+
 def test_fits_do_not_depend_on_partitioning(spark):
     rows = spark.range(12_000).select(*[(F.xxhash64("id", F.lit(i)) % 1000 / 7).alias(f"x{i}") for i in range(3)])
     rows = rows.withColumn("y", F.sin("x0") + F.col("x1") / 50)
