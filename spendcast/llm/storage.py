@@ -14,10 +14,11 @@ def stored(table: DataFrame, name: str, compression: str = "snappy") -> DataFram
     """Write a table to the shared work folder and read it back.
 
     Joins with the result know its real size, so Spark broadcasts it only when
-    it is small enough.
+    it is small enough. Shuffle files of the work go once the table is written.
     """
     path = work_path(table.sparkSession, name)
-    table.write.option("compression", compression).parquet(path)
+    with brief_shuffles(table.sparkSession):
+        table.write.option("compression", compression).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

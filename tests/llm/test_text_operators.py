@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spendcast.llm import decontaminate, html_text, language, near_duplicates, neighbours, token_counts, training_order, warc
+from spendcast.llm import decontaminate, html_text, language, near_duplicates, neighbours, storage, token_counts, training_order, warc
 
 SCHEMA = "doc_id long, text string, lang string, source string, bands string, hash int"
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -126,23 +126,36 @@ def test_written_sequences_read_back(spark, tmp_path):
     assert set(stream[at:].tolist()) <= {50256} and len(stream) - at < 64
 
 
-def test_shards_are_written_in_turns_that_leave_no_shuffle_files(spark, tmp_path):
-    def shuffled() -> set[str]:
-        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
-        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.endswith(".data")}
+def shuffled(spark) -> set[str]:
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.endswith(".data")}
+
+
+def shuffle_files_left(spark, before: set[str], allowed: int = 0) -> int:
+    """New shuffle files, once Spark has removed those of ended queries in the background."""
+    end = time.monotonic() + 10
+    while len(left := shuffled(spark) - before) > allowed and time.monotonic() < end:
+        time.sleep(0.1)
+    return len(left)
+
 
-    docs, before = documents(spark, [(i, prose(i, 200)) for i in range(40)]).repartition(3).checkpoint(), shuffled()
+def test_shards_are_written_in_turns_that_leave_no_shuffle_files(spark, tmp_path):
+    docs, before = documents(spark, [(i, prose(i, 200)) for i in range(40)]).repartition(3).checkpoint(), shuffled(spark)
     shards = []
     for turns in (1, 3):
         path = tmp_path / f"{turns}"
         training_order.write_sequences(docs, RANKS, str(path), length=64, per_shard=10, turns=turns)
         shards.append({p.name: next(p.glob("part-*")).read_bytes() for p in (path / "sequences").glob("shard=*")})
     assert len(shards[0]) > 3 and shards[0] == shards[1]
-    # Spark removes the files of an ended query in the background; small ones of the totals may stay.
-    end = time.monotonic() + 10
-    while len(left := shuffled() - before) > 2 and time.monotonic() < end:
-        time.sleep(0.1)
-    assert len(left) <= 2
+    # Small files of the totals may stay.
+    assert shuffle_files_left(spark, before, 2) <= 2
+
+
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    rows = spark.range(100).repartition(3).checkpoint()
+    before = shuffled(spark)
+    assert storage.stored(rows.groupBy(F.col("id") % 7).count(), "counts").count() == 7
+    assert shuffle_files_left(spark, before, 1) <= 1
 
 
 def test_an_empty_table_writes_no_sequence(spark, tmp_path):
