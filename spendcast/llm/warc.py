@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.llm.storage import stored
+from spendcast.llm.storage import brief_shuffles, stored
 from spendcast.session import work_path
 
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
@@ -21,12 +21,13 @@ RECORD = ("page_id long, url string, record_type string, refers_to long, payload
           "payload binary, file string, gap_start long, gap_end long, problem string")
 
 
-def write_archive(pages: DataFrame, path: str, least_bytes: int = 100, file_bytes: int = 32 << 20) -> None:
+def write_archive(pages: DataFrame, path: str, least_bytes: int = 100, file_bytes: int = 32 << 20, turns: int = 4) -> None:
     """Write one record per row of pages (page_id, url, html) to uncompressed WARC files.
 
     Of equal payloads of at least `least_bytes`, the one with the smallest
     page_id is written in full, the others as revisits of it. Null html is an
     empty payload. Rows that repeat the smallest page_id are written in full too.
+    The records are written in turns, so that only a part of them is in a shuffle at a time.
     """
     body = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", F.regexp_replace("url", r"[\r\n]", "").alias("url"), body.alias("html"),
@@ -50,10 +51,13 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 100, file_byte
         line("X-Payload-Length", F.col("size").cast("string")),
         line("Content-Type", F.lit("application/http; msgtype=response")),
         line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block)
-    total = pages.agg(F.sum("size")).first()[0] or 0
-    files = max(1, -(-total // file_bytes))
-    pages.join(groups, "digest", "left").select(record.alias("value")).repartition(files).write.option(
-        "lineSep", "\r\n\r\n").text(path)
+    turn_of = F.pmod(F.xxhash64("page_id", "url"), F.lit(turns))
+    with brief_shuffles(pages.sparkSession):
+        total = pages.agg(F.sum("size")).first()[0] or 0
+        files = max(1, -(-total // (turns * file_bytes)))
+        for turn in range(turns):
+            pages.where(turn_of == turn).join(groups, "digest", "left").select(record.alias("value")).repartition(files).write.mode(
+                "append" if turn else "errorifexists").option("lineSep", "\r\n\r\n").text(path)
 
 
 def parse(data: bytes, at: int) -> tuple[dict, int]:

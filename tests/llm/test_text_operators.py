@@ -158,6 +158,18 @@ def test_a_stored_table_leaves_no_shuffle_files(spark):
     assert shuffle_files_left(spark, before, 1) <= 1
 
 
+def test_archives_are_written_in_turns_that_leave_no_shuffle_files(spark, tmp_path):
+    rows = [(i % 50 or None, f"u{i % 9}", prose(i % 30, 40)) for i in range(100)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3).checkpoint()
+    before, found = shuffled(spark), []
+    for turns in (1, 3):
+        warc.write_archive(pages, str(tmp_path / f"{turns}"), turns=turns)
+        left = shuffle_files_left(spark, before)
+        found.append(sorted(map(str, warc.read_archive(spark, str(tmp_path / f"{turns}")).drop("file").collect())))
+        assert left == 0 and len(found[-1]) == 100
+    assert found[0] == found[1]
+
+
 def test_an_empty_table_writes_no_sequence(spark, tmp_path):
     assert training_order.write_sequences(documents(spark, []), RANKS, str(tmp_path / "out")).count() == 0
 
